@@ -55,3 +55,17 @@ def url_host(c: Column | str) -> Column:
 
 def digits_only(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"[^0-9]", "")
+
+
+# DuckDB spelling of the silver country normalisation, for SQL oracles: fill
+# NULL, trim U+0020, then upper-case the first character of each
+# space-separated word and lower-case the rest.
+def title_case_sql(expr: str) -> str:
+    return (
+        f"array_to_string(list_transform(string_split(lower(trim({expr}, ' ')), ' '), "
+        f"lambda w: upper(w[1:1]) || w[2:]), ' ')"
+    )
+
+
+def normalise_country_sql(expr: str = "country") -> str:
+    return title_case_sql(f"coalesce({expr}, '')")

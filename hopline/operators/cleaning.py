@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hopline.functions.text import normalise_country, title_case, trim_spaces
+from hopline.functions.text import normalise_country, normalise_country_sql, title_case, title_case_sql, trim_spaces
 from hopline.sources.tables import brewery_records
 from hopline.spec import BREWERIES, PipelineSpec
 
@@ -152,3 +152,45 @@ def run_partition_key_copy(spark: SparkSession, root: str) -> DataFrame:
     return partition_key_copy(clean_records(brewery_records(spark, root))).select(
         "id_brewery", "country", "country_value"
     )
+
+
+# ---- SQL statements of the same results (DuckDB), used as test oracles -----
+
+_MAPPED = ", ".join(
+    f"{s} AS {t}" if s != t else s for s, t in BREWERIES.column_map
+)
+
+
+def _filled(c: str) -> str:
+    if c == "country":
+        return f"{normalise_country_sql('country')} AS country"
+    if c in BREWERIES.numeric_fill_columns:
+        return f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END AS {c}"
+    return f"coalesce({c}, '') AS {c}"
+
+
+SELECT_RENAME_SQL = f"SELECT {_MAPPED} FROM brewery_records"
+
+DROP_DUPLICATE_ROWS_SQL = f"SELECT DISTINCT {_MAPPED} FROM brewery_records"
+
+FILL_NULL_STRINGS_SQL = (
+    "SELECT "
+    + ", ".join(c if c in BREWERIES.numeric_fill_columns else f"coalesce({c}, '') AS {c}" for c in BREWERIES.silver_columns)
+    + f" FROM ({SELECT_RENAME_SQL})"
+)
+
+FILL_NULL_NUMERIC_SQL = (
+    "SELECT id, CASE WHEN longitude IS NULL OR isnan(longitude) THEN 0.0 ELSE longitude END AS longitude, "
+    "CASE WHEN latitude IS NULL OR isnan(latitude) THEN 0.0 ELSE latitude END AS latitude FROM brewery_records"
+)
+
+TRIM_SPACES_SQL = "SELECT id, country AS country_raw, trim(country, ' ') AS country FROM brewery_records"
+
+TITLE_CASE_SQL = f"SELECT id, country AS country_raw, {title_case_sql('country')} AS country FROM brewery_records"
+
+SILVER_ROWS_SQL = (
+    "SELECT " + ", ".join(_filled(c) for c in BREWERIES.silver_columns) + f", {normalise_country_sql('country')} AS country_value"
+    f" FROM ({DROP_DUPLICATE_ROWS_SQL})"
+)
+
+PARTITION_KEY_COPY_SQL = f"SELECT id_brewery, country, country_value FROM ({SILVER_ROWS_SQL})"

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopline import session as S
+from hopline.operators.cleaning import SILVER_ROWS_SQL
 from hopline.spec import BREWERIES, GOLD_COUNT, GOLD_KEYS, PipelineSpec
 
 
@@ -173,3 +174,76 @@ def conflicting_ids(silver: DataFrame) -> DataFrame:
         .where(F.col("silver_rows") > 1)
     )
 
+
+
+# ---- SQL statements of the same results (DuckDB), used as test oracles -----
+
+# The documented brewery type codes, in display order.
+DOCUMENTED_TYPES = ("micro", "nano", "regional", "brewpub", "large", "planning", "bar", "contract", "proprietor", "closed")
+
+_KEYS = "country, state_province, city, brewery_type"
+
+GOLD_COUNTS_SQL = (
+    f"SELECT {_KEYS}, count(*) AS total_breweries FROM ({SILVER_ROWS_SQL}) GROUP BY {_KEYS}"
+)
+
+GOLD_JOB_SQL = f"SELECT *, country AS country_value FROM ({GOLD_COUNTS_SQL})"
+
+MULTI_KEY_SORT_SQL = (
+    f"SELECT row_number() OVER (ORDER BY {_KEYS}) AS position, {_KEYS}, total_breweries FROM ({GOLD_COUNTS_SQL})"
+)
+
+GOLD_ROLLUP_SQL = (
+    "SELECT (CAST(country IS NOT NULL AS INT) + CAST(state_province IS NOT NULL AS INT) + "
+    "CAST(city IS NOT NULL AS INT) + CAST(brewery_type IS NOT NULL AS INT)) AS level, "
+    f"{_KEYS}, CAST(count(*) AS BIGINT) AS total_breweries FROM ({SILVER_ROWS_SQL}) GROUP BY ROLLUP ({_KEYS})"
+)
+
+COUNTRY_TYPE_PIVOT_SQL = (
+    "SELECT country, "
+    + ", ".join(f"count_if(brewery_type = '{t}') AS {t}" for t in DOCUMENTED_TYPES)
+    + ", count_if(brewery_type NOT IN ("
+    + ", ".join(f"'{t}'" for t in DOCUMENTED_TYPES)
+    + f")) AS other, count(*) AS total FROM ({SILVER_ROWS_SQL}) GROUP BY country"
+)
+
+TYPE_SHARE_BY_COUNTRY_SQL = f"""
+WITH s AS ({SILVER_ROWS_SQL}),
+t AS (SELECT country, brewery_type, count(DISTINCT id_brewery) AS breweries FROM s GROUP BY ALL),
+c AS (SELECT country, count(DISTINCT id_brewery) AS ids FROM s GROUP BY ALL)
+SELECT t.country, t.brewery_type, t.breweries, t.breweries / c.ids AS share FROM t JOIN c USING (country)
+"""
+
+TOP_CITIES_PER_COUNTRY_SQL = f"""
+WITH c AS (SELECT country, state_province, city, count(DISTINCT id_brewery) AS breweries
+           FROM ({SILVER_ROWS_SQL}) GROUP BY ALL),
+r AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY country ORDER BY breweries DESC) AS INT) AS rank FROM c)
+SELECT * FROM r WHERE rank <= 5
+"""
+
+TYPE_RANK_PER_STATE_SQL = f"""
+WITH g AS (SELECT country, state_province, brewery_type, CAST(sum(total_breweries) AS BIGINT) AS total_breweries
+           FROM ({GOLD_COUNTS_SQL}) GROUP BY ALL)
+SELECT country, state_province, brewery_type, total_breweries,
+       CAST(rank() OVER (PARTITION BY country, state_province ORDER BY total_breweries DESC) AS INT) AS rank,
+       total_breweries / sum(total_breweries) OVER (PARTITION BY country, state_province) AS share
+FROM g
+"""
+
+BREWERIES_WITHOUT_CONTACT_SQL = (
+    f"SELECT DISTINCT id_brewery, name, country, city FROM ({SILVER_ROWS_SQL}) WHERE phone = '' AND website_url = ''"
+)
+
+CONFLICTING_IDS_SQL = (
+    "SELECT id_brewery, count(*) AS silver_rows, count(DISTINCT name) AS distinct_names, "
+    f"count(DISTINCT brewery_type) AS distinct_types FROM ({SILVER_ROWS_SQL}) GROUP BY id_brewery HAVING count(*) > 1"
+)
+
+GOLD_RECONCILIATION_SQL = f"""
+WITH s AS (SELECT country, count(*) AS silver_rows FROM ({SILVER_ROWS_SQL}) GROUP BY ALL),
+g AS (SELECT country, CAST(sum(total_breweries) AS BIGINT) AS gold_total, count(*) AS gold_groups
+      FROM ({GOLD_COUNTS_SQL}) GROUP BY ALL)
+SELECT country, silver_rows, gold_total, gold_groups, silver_rows = gold_total AS matches FROM s JOIN g USING (country)
+"""
+
+GOLD_FOR_COUNTRY_SQL = f"SELECT {_KEYS}, total_breweries FROM ({GOLD_COUNTS_SQL}) WHERE country = 'Norvania'"

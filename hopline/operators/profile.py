@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hopline.functions.text import digits_only, is_blank, normalise_country, url_host
+from hopline.functions.text import digits_only, is_blank, normalise_country, normalise_country_sql, url_host
 
 
 def country_spelling_variants(records: DataFrame) -> DataFrame:
@@ -235,3 +235,120 @@ def duplicate_row_report(records: DataFrame) -> DataFrame:
         F.coalesce("near_repeats", F.lit(0)).cast("bigint").alias("near_repeats"),
     )
 
+
+
+# ---- SQL statements of the same results (DuckDB), used as test oracles -----
+
+_COUNTRY = normalise_country_sql("country")
+
+COUNTRY_SPELLING_VARIANTS_SQL = (
+    f"SELECT country AS country_raw, {_COUNTRY} AS country, count(*) AS row_count FROM brewery_records GROUP BY country"
+)
+
+RAW_GROUP_COUNT_SQL = (
+    "SELECT country, state_province, city, brewery_type, count(*) AS total_breweries "
+    "FROM brewery_records GROUP BY ALL"
+)
+
+COORDINATE_QUALITY_SQL = f"""
+WITH r AS (
+  SELECT {_COUNTRY} AS country,
+         latitude IS NULL OR longitude IS NULL AS missing,
+         coalesce(isnan(latitude), false) OR coalesce(isnan(longitude), false) AS nan,
+         coalesce(latitude = 0.0 AND longitude = 0.0, false) AS zero,
+         latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+           AND (latitude < -90 OR latitude > 90 OR longitude < -180 OR longitude > 180) AS out_of_range
+  FROM brewery_records)
+SELECT country, count(*) AS row_count, count_if(missing) AS missing, count_if(nan) AS nan, count_if(zero) AS zero,
+       count_if(out_of_range) AS out_of_range,
+       count_if(NOT missing AND NOT nan AND NOT zero AND NOT out_of_range) AS usable
+FROM r GROUP BY country
+"""
+
+HOT_KEY_SKEW_REPORT_SQL = f"""
+WITH g AS (SELECT {_COUNTRY} AS country, state_province, count(*) AS row_count FROM brewery_records GROUP BY ALL)
+SELECT country, state_province, row_count, row_count / sum(row_count) OVER () AS share,
+       CAST(row_number() OVER (ORDER BY row_count DESC, country ASC NULLS FIRST, state_province ASC NULLS FIRST) AS INT) AS rank
+FROM g
+"""
+
+PHONE_NORMALIZE_SQL = """
+SELECT id, phone AS phone_raw, regexp_replace(phone, '[^0-9]', '', 'g') AS digits,
+       length(regexp_replace(phone, '[^0-9]', '', 'g')) = 10 AS valid,
+       starts_with(ltrim(phone, ' '), '+') AS international
+FROM (SELECT DISTINCT id, phone FROM brewery_records WHERE phone IS NOT NULL)
+"""
+
+WEBSITE_DOMAIN_COUNTS_SQL = f"""
+WITH h AS (
+  SELECT regexp_replace(lower(regexp_extract(website_url, '://([^/:?#]*)', 1)), '^www\\.', '') AS host, id,
+         {_COUNTRY} AS country
+  FROM brewery_records WHERE website_url LIKE '%://%')
+SELECT host, count(DISTINCT id) AS breweries, count(DISTINCT country) AS countries FROM h WHERE host <> '' GROUP BY host
+"""
+
+NAME_TOKEN_FREQUENCY_SQL = """
+WITH p AS (SELECT DISTINCT id, name FROM brewery_records WHERE name IS NOT NULL),
+t AS (SELECT id, unnest(regexp_extract_all(lower(name), '[\\p{L}\\p{Nd}]+')) AS token FROM p)
+SELECT token, count(DISTINCT id) AS breweries, count(*) AS occurrences FROM t GROUP BY token
+"""
+
+UNKNOWN_BREWERY_TYPES_SQL = """
+SELECT r.brewery_type, count(*) AS row_count, count(DISTINCT r.id) AS ids,
+       coalesce(lower(r.brewery_type) IN (SELECT brewery_type FROM brewery_types), false) AS lower_known
+FROM brewery_records r
+WHERE r.brewery_type IS NULL OR r.brewery_type NOT IN (SELECT brewery_type FROM brewery_types)
+GROUP BY r.brewery_type
+"""
+
+FIRST_LAST_SEEN_SQL = """
+SELECT id, min(landed_day) AS first_seen, max(landed_day) AS last_seen, count(DISTINCT landed_day) AS days_seen,
+       count(*) AS row_count
+FROM brewery_records GROUP BY id
+"""
+
+DAILY_COUNTRY_COUNTS_SQL = f"""
+SELECT landed_day, {_COUNTRY} AS country, count(DISTINCT id) AS breweries, count(*) AS row_count
+FROM brewery_records GROUP BY ALL
+"""
+
+NEW_BREWERIES_RUNNING_TOTAL_SQL = """
+WITH f AS (SELECT id, min(landed_day) AS d FROM brewery_records GROUP BY id),
+days AS (SELECT DISTINCT landed_day FROM brewery_records),
+n AS (SELECT days.landed_day, count(f.id) AS new_ids FROM days LEFT JOIN f ON f.d = days.landed_day GROUP BY ALL)
+SELECT landed_day, new_ids, CAST(sum(new_ids) OVER (ORDER BY landed_day) AS BIGINT) AS cumulative_ids FROM n
+"""
+
+MISSING_RUN_DAYS_SQL = """
+WITH days AS (SELECT DISTINCT landed_day FROM brewery_records),
+cal AS (SELECT CAST(unnest(generate_series(min(landed_day), max(landed_day), INTERVAL 1 DAY)) AS DATE) AS day FROM days)
+SELECT day, (SELECT max(landed_day) FROM days WHERE landed_day < day) AS previous_landed,
+       (SELECT min(landed_day) FROM days WHERE landed_day > day) AS next_landed
+FROM cal WHERE day NOT IN (SELECT landed_day FROM days)
+"""
+
+_STRING_COLUMNS = (
+    "id", "address_1", "address_2", "address_3", "brewery_type", "city", "country", "name", "phone",
+    "postal_code", "state", "state_province", "street", "updated_at", "website_url",
+)
+
+TEXT_LENGTH_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(max(length({c})) AS INT) AS max_chars, "
+    f"count_if(length({c}) > 255) AS over_255, count_if(regexp_matches({c}, '[^\\x00-\\x7F]')) AS non_ascii "
+    "FROM brewery_records"
+    for c in _STRING_COLUMNS
+)
+
+DUPLICATE_ROW_REPORT_SQL = f"""
+WITH exact AS (SELECT DISTINCT * FROM brewery_records),
+per AS (SELECT landed_day, count(*) AS row_count FROM brewery_records GROUP BY ALL),
+d AS (SELECT landed_day, count(*) AS distinct_rows FROM exact GROUP BY ALL),
+f AS (SELECT landed_day, count(*) AS filled_rows FROM (
+        SELECT DISTINCT {", ".join(f"coalesce({c}, '') AS {c}" if c in _STRING_COLUMNS else c for c in (
+            "id", "address_1", "address_2", "address_3", "brewery_type", "city", "country", "latitude", "longitude",
+            "name", "phone", "postal_code", "state", "state_province", "street", "tags", "updated_at", "website_url",
+            "landed_day"))} FROM exact) GROUP BY ALL)
+SELECT landed_day, row_count, distinct_rows, row_count - distinct_rows AS repeated_rows,
+       distinct_rows - filled_rows AS near_repeats
+FROM per JOIN d USING (landed_day) JOIN f USING (landed_day)
+"""
