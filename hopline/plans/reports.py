@@ -10,13 +10,25 @@ write the layers under the session's checkpoint folder first.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hopline.operators import geo, history, metrics, profile
+from hopline.operators import geo, history, landing_files, metrics, pagelog, paging, profile
 from hopline.operators.cleaning import silver_rows
-from hopline.plans import layers
+from hopline.plans import landing, layers
 from hopline.session import scratch_path
-from hopline.sources.tables import brewery_records, brewery_types, table_path
+from hopline.sources.files import write_parquet
+from hopline.sources.tables import (
+    brewery_feeds,
+    brewery_pages,
+    brewery_records,
+    brewery_types,
+    landing_lines,
+    table_path,
+)
+
+log = logging.getLogger(__name__)
 
 
 def _records(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
@@ -214,3 +226,85 @@ def coordinate_outliers(spark: SparkSession, root: str) -> DataFrame:
 def geo_kmeans_clusters(spark: SparkSession, root: str) -> DataFrame:
     return geo.geo_kmeans_clusters(_locations(spark, root))
 
+
+
+# ---- the API page log -------------------------------------------------------
+
+_LOG_COLUMNS = ["fetch_id", "feed_id", "run_day", "attempt", "page", "status", "body"]
+
+
+def _pages(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    return brewery_pages(spark, root, [*_LOG_COLUMNS, *extra])
+
+
+def run_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return pagelog.run_outcomes(_pages(spark, root, ("fetched_at",)))
+
+
+def feed_error_rates(spark: SparkSession, root: str) -> DataFrame:
+    return pagelog.feed_error_rates(_pages(spark, root), brewery_feeds(spark, root))
+
+
+def api_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return pagelog.api_latency_percentiles(brewery_pages(spark, root, ["fetch_id", "feed_id", "status", "latency_ms"]))
+
+
+def late_page_report(spark: SparkSession, root: str) -> DataFrame:
+    cols = ["fetch_id", "feed_id", "run_day", "fetched_at", "stored_at"]
+    return pagelog.late_page_report(brewery_pages(spark, root, cols))
+
+
+def page_size_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return pagelog.page_size_histogram(_pages(spark, root), brewery_feeds(spark, root))
+
+
+def pages_past_stop(spark: SparkSession, root: str) -> DataFrame:
+    return pagelog.pages_past_stop(_pages(spark, root))
+
+
+def extraction_throughput(spark: SparkSession, root: str) -> DataFrame:
+    return pagelog.extraction_throughput(_pages(spark, root, ("fetched_at",)))
+
+
+def page_log_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return pagelog.page_log_gaps(_pages(spark, root))
+
+
+def paged_api_scan(spark: SparkSession, root: str) -> DataFrame:
+    return pagelog.logged_page_requests(_pages(spark, root), brewery_feeds(spark, root))
+
+
+def duplicate_records_across_pages(spark: SparkSession, root: str) -> DataFrame:
+    recs = paging.landing_records(_pages(spark, root))
+    return pagelog.duplicate_records_across_pages(recs)
+
+
+# ---- landing files ----------------------------------------------------------
+
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return landing_lines(spark, root)
+
+
+def corrupt_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined landing lines, written to their own table and read back."""
+    out = scratch_path(spark, "quarantine")
+    write_parquet(landing_files.quarantine(_lines(spark, root)), out)
+    return spark.read.parquet(out)
+
+
+def json_multiline_scan(spark: SparkSession, root: str) -> DataFrame:
+    rows, skipped = landing_files.multiline_scan(_lines(spark, root))
+    for r in skipped.orderBy("file_path").limit(100).collect():
+        log.warning("skipped landing file that is not one JSON array: %s", r.file_path)
+    return rows
+
+
+def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    return landing_files.schema_drift(_lines(spark, root))
+
+
+def bronze_job(spark: SparkSession, root: str) -> DataFrame:
+    return landing.bronze_job(
+        spark, _lines(spark, root), scratch_path(spark, "bronze"), scratch_path(spark, "quarantine")
+    )
