@@ -113,3 +113,12 @@ def run_gold_job(spark: SparkSession, root: str) -> DataFrame:
     silver_job(spark, table_path(root, "brewery_records"), silver)
     gold_job(spark, silver, gold)
     return restore_partition_copy(read_gold(spark, gold))
+
+
+def partition_report(spark: SparkSession, path: str, spec: PipelineSpec = BREWERIES) -> DataFrame:
+    """Rows per partition folder of a table partitioned by the country copy;
+    the default partition (country '') reports as NULL."""
+    table = read_partitioned(spark, path, SILVER_SCHEMA)
+    return table.groupBy(F.col(spec.partition_column).alias("partition_value")).agg(
+        F.count(F.lit(1)).alias("row_count")
+    )

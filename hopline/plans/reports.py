@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopline.operators import geo, history, landing_files, metrics, pagelog, paging, profile
 from hopline.operators.cleaning import silver_rows
-from hopline.plans import landing, layers
+from hopline.plans import landing, layers, refresh
 from hopline.session import scratch_path
-from hopline.sources.files import write_parquet
+from hopline.sources.files import preview, read_json, read_parquet, write_json_lines, write_parquet
+from hopline.spec import GOLD_COUNT, GOLD_KEYS
 from hopline.sources.tables import (
     brewery_feeds,
     brewery_pages,
@@ -308,3 +309,47 @@ def bronze_job(spark: SparkSession, root: str) -> DataFrame:
     return landing.bronze_job(
         spark, _lines(spark, root), scratch_path(spark, "bronze"), scratch_path(spark, "quarantine")
     )
+
+
+# ---- storage round trips ----------------------------------------------------
+
+
+def json_landing_sink(spark: SparkSession, root: str) -> DataFrame:
+    """brewery_records written as a JSON Lines snapshot (null fields kept)
+    into a new folder, then read back with the table's own schema."""
+    records = _records(spark, root)
+    out = f"{scratch_path(spark, 'json-snapshot')}/records"
+    write_json_lines(records, out)
+    return read_json(spark, out, schema=records.schema, multiline=False)
+
+
+def parquet_scan(spark: SparkSession, root: str) -> DataFrame:
+    return read_parquet(spark, table_path(root, "brewery_records"), ["id", "country", "state_province", "city", "brewery_type"])
+
+
+def partitioned_parquet_scan(spark: SparkSession, root: str) -> DataFrame:
+    """silver_job's table read back; country_value comes from folder names
+    with a declared string type, NULL for the default partition."""
+    out = scratch_path(spark, "silver")
+    layers.silver_job(spark, table_path(root, "brewery_records"), out)
+    return layers.read_silver(spark, out)
+
+
+def preview_limit(spark: SparkSession, root: str) -> DataFrame:
+    cols = ["id", "country", "state_province", "city", "brewery_type", "landed_day"]
+    return preview(_records(spark, root, cols), 20, order_by=["landed_day", "id", "country", "state_province", "city", "brewery_type"])
+
+
+# ---- refresh jobs -------------------------------------------------------------
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """All four layers rebuilt from the stored page log under a new folder."""
+    paths = refresh.LayerPaths.under(scratch_path(spark, "refresh"))
+    gold = refresh.full_refresh(spark, _pages(spark, root), paths)
+    return gold.select(*GOLD_KEYS, GOLD_COUNT)
+
+
+def incremental_gold(spark: SparkSession, root: str) -> DataFrame:
+    paths = refresh.LayerPaths.under(scratch_path(spark, "incremental"))
+    return refresh.incremental_gold(spark, _records(spark, root), paths)
