@@ -14,12 +14,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopline.operators import geo, history, landing_files, metrics, pagelog, paging, profile
+from hopline.operators import geo, history, landing_files, matching, metrics, pagelog, paging, profile, sketches
 from hopline.operators.cleaning import silver_rows
 from hopline.plans import landing, layers, refresh
 from hopline.session import scratch_path
 from hopline.sources.files import preview, read_json, read_parquet, write_json_lines, write_parquet
 from hopline.spec import GOLD_COUNT, GOLD_KEYS
+from hopline.streaming import jobs as streams
 from hopline.sources.tables import (
     brewery_feeds,
     brewery_pages,
@@ -353,3 +354,51 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
 def incremental_gold(spark: SparkSession, root: str) -> DataFrame:
     paths = refresh.LayerPaths.under(scratch_path(spark, "incremental"))
     return refresh.incremental_gold(spark, _records(spark, root), paths)
+
+
+# ---- sketches and duplicate listings ------------------------------------------
+
+
+def approx_distinct_ids_per_country(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_ids_per_country(_records(spark, root, ["id", "country"]))
+
+
+def approx_ids_per_state_per_day(spark: SparkSession, root: str) -> DataFrame:
+    cols = ["id", "landed_day", "country", "state_province"]
+    return sketches.approx_ids_per_state_per_day(_records(spark, root, cols))
+
+
+def near_duplicate_breweries(spark: SparkSession, root: str) -> DataFrame:
+    return matching.near_duplicate_pairs(_records(spark, root, ["id", "name", "city", "country"]))
+
+
+def duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return matching.duplicate_clusters(_records(spark, root, ["id", "name", "city", "country"]))
+
+
+# ---- streaming ------------------------------------------------------------------
+
+
+def _stream_input(spark: SparkSession, root: str, name: str) -> streams.StreamSource:
+    schema = spark.read.parquet(table_path(root, name)).schema
+    return streams.StreamSource(root, schema, glob=f"{name}.parquet")
+
+
+def stream_dedup_records(spark: SparkSession, root: str) -> DataFrame:
+    src = _stream_input(spark, root, "brewery_records")
+    return streams.stream_dedup_records(spark, src, streams.StreamPaths.under(scratch_path(spark, "stream-dedup")))
+
+
+def stream_gold_counts(spark: SparkSession, root: str) -> DataFrame:
+    src = _stream_input(spark, root, "brewery_records")
+    return streams.stream_gold_counts(spark, src, streams.StreamPaths.under(scratch_path(spark, "stream-gold")))
+
+
+def stream_page_landing(spark: SparkSession, root: str) -> DataFrame:
+    src = _stream_input(spark, root, "brewery_pages")
+    return streams.stream_page_landing(spark, src, streams.StreamPaths.under(scratch_path(spark, "stream-landing")))
+
+
+def stream_page_windows(spark: SparkSession, root: str) -> DataFrame:
+    src = _stream_input(spark, root, "brewery_pages")
+    return streams.stream_page_windows(spark, src, streams.StreamPaths.under(scratch_path(spark, "stream-windows")))

@@ -22,7 +22,8 @@ from hopline import session as S
 
 log = logging.getLogger(__name__)
 
-def _swap_in(spark: SparkSession, staged: str, target: str) -> None:
+
+def swap_in(spark: SparkSession, staged: str, target: str) -> None:
     """Move a fully written staging folder into place of ``target``."""
     displaced = None
     if S.path_exists(spark, target):
@@ -55,7 +56,7 @@ def write_parquet(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(dest)
     if staged:
-        _swap_in(spark, dest, path)
+        swap_in(spark, dest, path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -97,7 +98,7 @@ def write_json_lines(df: DataFrame, path: str, staged: bool = True) -> None:
     dest = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}" if staged else path
     df.write.mode("overwrite").option("ignoreNullFields", "false").option("encoding", "UTF-8").json(dest)
     if staged:
-        _swap_in(spark, dest, path)
+        swap_in(spark, dest, path)
 
 
 def read_json(
