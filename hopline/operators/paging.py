@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hopline.functions import json as J
 from hopline.sources.tables import brewery_feeds, brewery_pages
+from hopline.spec import API_FIELDS
 
 ATTEMPT_KEY = ["feed_id", "run_day", "attempt"]
 RUN_KEY = ["feed_id", "run_day"]
@@ -165,3 +166,79 @@ def run_landing_records(spark: SparkSession, root: str) -> DataFrame:
 
 def feeds(spark: SparkSession, root: str) -> DataFrame:
     return brewery_feeds(spark, root)
+
+
+# ---- SQL statements of the same results (DuckDB), used as test oracles -----
+
+# Body kind and element count of each distinct response, then the response
+# with the lowest fetch_id for each page of an attempt.
+PAGE_FACTS_SQL = """
+WITH f AS (
+  SELECT DISTINCT ON (fetch_id) fetch_id, feed_id, run_day, attempt, page, status, body,
+    CASE
+      WHEN NOT json_valid(body) THEN 'invalid'
+      WHEN json_type(body) = 'ARRAY' AND json_array_length(body) = 0 THEN 'empty'
+      WHEN json_type(body) = 'ARRAY' AND list_bool_and(list_transform(
+        CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]') END,
+        lambda x: json_type(x) = 'OBJECT')) THEN 'records'
+      WHEN json_type(body) = 'ARRAY' THEN 'mixed_array'
+      WHEN json_type(body) = 'NULL' THEN 'empty'
+      WHEN json_type(body) = 'OBJECT' AND len(json_keys(CASE WHEN json_valid(body) THEN body END)) = 0 THEN 'empty'
+      WHEN json_type(body) = 'OBJECT' THEN 'object'
+      ELSE 'scalar'
+    END AS kind,
+    CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN json_array_length(CASE WHEN json_valid(body) THEN body END) END AS elements
+  FROM brewery_pages ORDER BY fetch_id),
+p AS (
+  SELECT feed_id, run_day, attempt, page, min(fetch_id) AS fetch_id
+  FROM f WHERE page >= 1 GROUP BY ALL),
+pf AS (SELECT f.* FROM f JOIN p USING (fetch_id))
+"""
+
+# The stop page is the least page number from 1 that is not an accepted
+# records page, looked for among 1 .. the greatest logged page.
+_CUTOFF_CTES = """,
+tops AS (SELECT feed_id, run_day, attempt, max(page) AS top FROM pf GROUP BY ALL),
+cand AS (SELECT feed_id, run_day, attempt, unnest(generate_series(1, top)) AS page FROM tops),
+stops AS (
+  SELECT c.feed_id, c.run_day, c.attempt, min(c.page) AS stop_page
+  FROM cand c LEFT JOIN pf ON pf.feed_id = c.feed_id AND pf.run_day = c.run_day AND pf.attempt = c.attempt
+    AND pf.page = c.page
+  WHERE pf.page IS NULL OR NOT (pf.status = 200 AND pf.kind = 'records')
+  GROUP BY ALL),
+cut AS (
+  SELECT t.feed_id, t.run_day, t.attempt, s.stop_page,
+    CASE WHEN s.stop_page IS NULL THEN 'open'
+         WHEN x.status = 200 AND x.kind = 'empty' THEN 'ok' ELSE 'failed' END AS outcome,
+    CAST(coalesce(s.stop_page - 1, t.top) AS BIGINT) AS kept_pages
+  FROM tops t LEFT JOIN stops s USING (feed_id, run_day, attempt)
+  LEFT JOIN pf x ON x.feed_id = t.feed_id AND x.run_day = t.run_day AND x.attempt = t.attempt AND x.page = s.stop_page)
+"""
+
+PAGE_CUTOFF_SQL = PAGE_FACTS_SQL + _CUTOFF_CTES + "SELECT * FROM cut"
+
+_COORD = "CASE WHEN regexp_matches(json_extract_string(el, '$.{f}'), '^\\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\\s*$') THEN CAST(trim(json_extract_string(el, '$.{f}')) AS DOUBLE) END AS {f}"
+
+LANDING_RECORDS_SQL = PAGE_FACTS_SQL + _CUTOFF_CTES + """,
+landed AS (SELECT feed_id, run_day, max(attempt) AS attempt FROM cut WHERE outcome = 'ok' GROUP BY ALL),
+acc AS (
+  SELECT pf.* FROM pf JOIN landed USING (feed_id, run_day, attempt)
+  JOIN cut USING (feed_id, run_day, attempt) WHERE pf.page < cut.stop_page),
+el AS (
+  SELECT feed_id, run_day, page, u.el, u.pos
+  FROM acc, unnest(json_extract(acc.body, '$[*]')) WITH ORDINALITY AS u(el, pos))
+SELECT feed_id, run_day, page, CAST(pos AS INT) AS pos, """ + ", ".join(
+    _COORD.format(f=f) if f in ("longitude", "latitude") else f"json_extract_string(el, '$.{f}') AS {f}"
+    for f in API_FIELDS
+) + " FROM el"
+
+JSON_PAGE_FLATTEN_SQL = """
+WITH f AS (SELECT DISTINCT ON (fetch_id) fetch_id, body FROM brewery_pages WHERE status = 200 ORDER BY fetch_id),
+a AS (SELECT fetch_id, body FROM f WHERE json_valid(body) AND json_type(body) = 'ARRAY'),
+e AS (SELECT fetch_id, u.el, u.pos FROM a, unnest(json_extract(CASE WHEN json_valid(a.body) THEN a.body END, '$[*]')) WITH ORDINALITY AS u(el, pos))
+SELECT fetch_id, CAST(pos AS INT) AS pos, json_type(el) = 'OBJECT' AS is_object,
+  CASE WHEN json_type(el) = 'OBJECT' AND json_type(json_extract(el, '$.id')) = 'VARCHAR' THEN json_extract_string(el, '$.id') END AS id,
+  CASE WHEN json_type(el) = 'OBJECT' AND json_type(json_extract(el, '$.name')) = 'VARCHAR' THEN json_extract_string(el, '$.name') END AS name,
+  CASE WHEN json_type(el) = 'OBJECT' AND json_type(json_extract(el, '$.country')) = 'VARCHAR' THEN json_extract_string(el, '$.country') END AS country
+FROM e
+"""

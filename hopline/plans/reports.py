@@ -14,7 +14,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopline.operators import geo, history, landing_files, matching, metrics, pagelog, paging, profile, sketches
+from pyspark.sql import functions as F
+
+from hopline.functions.geo import haversine_km
+from hopline.operators import geo, history, landing_files, learning, matching, metrics, pagelog, paging, profile, sketches
 from hopline.operators.cleaning import silver_rows
 from hopline.plans import landing, layers, refresh
 from hopline.session import scratch_path
@@ -402,3 +405,29 @@ def stream_page_landing(spark: SparkSession, root: str) -> DataFrame:
 def stream_page_windows(spark: SparkSession, root: str) -> DataFrame:
     src = _stream_input(spark, root, "brewery_pages")
     return streams.stream_page_windows(spark, src, streams.StreamPaths.under(scratch_path(spark, "stream-windows")))
+
+
+# ---- models ---------------------------------------------------------------------
+
+
+def brewery_type_classifier(spark: SparkSession, root: str) -> DataFrame:
+    cols = ["id", "name", "website_url", "country", "state_province", "city", "brewery_type"]
+    result = learning.brewery_type_classifier(_records(spark, root, cols), brewery_types(spark, root))
+    log.info("type classifier held-out accuracy %s on %d listings", result.held_out_accuracy, result.held_out_rows)
+    return result.predictions
+
+
+def duplicate_listing_matcher(spark: SparkSession, root: str) -> DataFrame:
+    records = _records(spark, root)
+    near = matching.near_duplicate_pairs(records).select("id_a", "id_b")
+    close = geo.breweries_within_radius(geo.brewery_locations(records))
+    candidates = near.unionByName(close.select("id_a", "id_b")).distinct()
+    locs = geo.brewery_locations(records)
+    la = locs.select(F.col("id").alias("id_a"), F.col("latitude").alias("lat_a"), F.col("longitude").alias("lon_a"))
+    lb = locs.select(F.col("id").alias("id_b"), F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b"))
+    dist = candidates.join(la, "id_a").join(lb, "id_b").select(
+        "id_a", "id_b", haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b")).alias("distance_km")
+    )
+    result = learning.duplicate_listing_matcher(records, candidates, dist)
+    log.info("listing matcher held-out accuracy %s on %d pairs", result.held_out_accuracy, result.held_out_rows)
+    return result.predictions
