@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from hopline.functions import json as J
 from hopline.operators.paging import (
+    PAGE_CUTOFF_CTES_SQL,
+    LANDING_RECORDS_SQL,
+    PAGE_FACTS_SQL,
     ATTEMPT_KEY,
     RUN_KEY,
     accepted_pages,
@@ -247,3 +250,104 @@ def duplicate_records_across_pages(landed: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_set("page")).alias("pages"))
         .where(F.col("copies") > 1)
     )
+
+
+# ---- SQL statements of the same results (DuckDB), used as test oracles -----
+
+LANDED_CTES_SQL = PAGE_CUTOFF_CTES_SQL + """,
+landed AS (SELECT feed_id, run_day, max(attempt) AS attempt FROM cut WHERE outcome = 'ok' GROUP BY ALL),
+acc AS (
+  SELECT pf.* FROM pf JOIN landed USING (feed_id, run_day, attempt)
+  JOIN cut USING (feed_id, run_day, attempt) WHERE pf.page < cut.stop_page)
+"""
+
+RUN_OUTCOMES_SQL = PAGE_FACTS_SQL + LANDED_CTES_SQL + """,
+runs AS (
+  SELECT feed_id, run_day, CAST(count(DISTINCT attempt) AS INT) AS attempts, min(fetched_at) AS first_fetch,
+         max(fetched_at) AS last_fetch
+  FROM brewery_pages GROUP BY ALL),
+fails AS (SELECT feed_id, run_day, CAST(count_if(outcome <> 'ok') AS INT) AS failed_attempts FROM cut GROUP BY ALL),
+recs AS (SELECT feed_id, run_day, CAST(sum(elements) AS BIGINT) AS records FROM acc GROUP BY ALL)
+SELECT r.feed_id, r.run_day, r.attempts, l.attempt IS NOT NULL AS landed, l.attempt AS landed_attempt,
+       coalesce(x.records, 0) AS records, f.failed_attempts, r.first_fetch, r.last_fetch
+FROM runs r JOIN fails f USING (feed_id, run_day) LEFT JOIN landed l USING (feed_id, run_day)
+LEFT JOIN recs x USING (feed_id, run_day)
+"""
+
+FEED_ERROR_RATES_SQL = PAGE_FACTS_SQL + """
+, per AS (
+  SELECT feed_id, count(*) AS responses, count_if(status <> 200) AS http_errors,
+         count_if(status = 200 AND kind IN ('invalid', 'object')) AS bad_bodies,
+         count_if(status = 200 AND kind = 'empty') AS empty_pages
+  FROM f GROUP BY feed_id)
+SELECT b.feed_id, b.feed_name, coalesce(responses, 0) AS responses, coalesce(http_errors, 0) AS http_errors,
+       coalesce(bad_bodies, 0) AS bad_bodies, coalesce(empty_pages, 0) AS empty_pages,
+       CASE WHEN coalesce(responses, 0) > 0 THEN (http_errors + bad_bodies) / responses END AS error_share
+FROM brewery_feeds b LEFT JOIN per USING (feed_id)
+"""
+
+LATE_PAGE_REPORT_SQL = """
+WITH f AS (SELECT DISTINCT ON (fetch_id) * FROM brewery_pages ORDER BY fetch_id)
+SELECT feed_id, run_day, count(*) AS responses,
+       count_if(epoch_us(stored_at) - epoch_us(fetched_at) > 3600000000) AS late,
+       CAST(floor(max(epoch_us(stored_at) - epoch_us(fetched_at)) / 1000000) AS BIGINT) AS max_delay_s,
+       count_if(stored_at > CAST(run_day + INTERVAL 1 DAY + INTERVAL 4 HOUR AS TIMESTAMPTZ)) AS late_after_next_run
+FROM f GROUP BY ALL
+"""
+
+PAGE_SIZE_HISTOGRAM_SQL = PAGE_FACTS_SQL + LANDED_CTES_SQL + """
+SELECT acc.feed_id, CAST(elements AS INT) AS records_on_page, count(*) AS pages, elements < b.per_page AS short
+FROM acc JOIN brewery_feeds b USING (feed_id) GROUP BY ALL
+"""
+
+PAGES_PAST_STOP_SQL = PAGE_FACTS_SQL + PAGE_CUTOFF_CTES_SQL + """,
+past AS (SELECT f.* FROM f JOIN cut USING (feed_id, run_day, attempt) WHERE cut.stop_page IS NOT NULL AND f.page > cut.stop_page)
+SELECT s.feed_id, count(past.fetch_id) AS past_stop, CAST(coalesce(sum(past.elements), 0) AS BIGINT) AS past_stop_records,
+       count_if(past.status <> 200) AS past_stop_errors
+FROM (SELECT DISTINCT feed_id FROM brewery_pages) s LEFT JOIN past USING (feed_id) GROUP BY s.feed_id
+"""
+
+EXTRACTION_THROUGHPUT_SQL = PAGE_FACTS_SQL + LANDED_CTES_SQL + """,
+used AS (
+  SELECT pf.*, cut.stop_page, bp.fetched_at FROM pf JOIN landed USING (feed_id, run_day, attempt)
+  JOIN cut USING (feed_id, run_day, attempt)
+  JOIN (SELECT DISTINCT ON (fetch_id) fetch_id, fetched_at FROM brewery_pages ORDER BY fetch_id) bp USING (fetch_id)
+  WHERE pf.page <= cut.stop_page)
+SELECT feed_id, run_day, CAST(coalesce(sum(elements) FILTER (WHERE page < stop_page), 0) AS BIGINT) AS records,
+       count(*) AS requests, (epoch_us(max(fetched_at)) - epoch_us(min(fetched_at))) / 1e6 AS seconds,
+       CASE WHEN epoch_us(max(fetched_at)) > epoch_us(min(fetched_at))
+            THEN coalesce(sum(elements) FILTER (WHERE page < stop_page), 0) / ((epoch_us(max(fetched_at)) - epoch_us(min(fetched_at))) / 1e6) END AS records_per_s
+FROM used GROUP BY ALL
+"""
+
+PAGE_LOG_GAPS_SQL = PAGE_FACTS_SQL + """,
+tops AS (
+  SELECT feed_id, run_day, attempt, coalesce(min(page) FILTER (WHERE status <> 200 OR kind = 'empty'), max(page)) AS top
+  FROM f GROUP BY ALL),
+logged AS (SELECT feed_id, run_day, attempt, page, count(*) AS n FROM f GROUP BY ALL),
+miss AS (
+  SELECT t.feed_id, t.run_day, t.attempt, list_sort(list(g.page)) AS missing_pages
+  FROM tops t, LATERAL (SELECT unnest(generate_series(1, t.top)) AS page) g
+  WHERE NOT EXISTS (SELECT 1 FROM logged l WHERE l.feed_id = t.feed_id AND l.run_day = t.run_day
+                    AND l.attempt = t.attempt AND l.page = g.page)
+  GROUP BY ALL),
+rep AS (
+  SELECT l.feed_id, l.run_day, l.attempt, list_sort(list(l.page)) AS repeated_pages
+  FROM logged l JOIN tops t USING (feed_id, run_day, attempt) WHERE l.n > 1 AND l.page BETWEEN 1 AND t.top GROUP BY ALL)
+SELECT feed_id, run_day, attempt, coalesce(missing_pages, []) AS missing_pages, coalesce(repeated_pages, []) AS repeated_pages
+FROM miss FULL OUTER JOIN rep USING (feed_id, run_day, attempt)
+"""
+
+DUPLICATE_RECORDS_ACROSS_PAGES_SQL = f"""
+WITH l AS ({LANDING_RECORDS_SQL})
+SELECT feed_id, run_day, id, count(*) AS copies, list_sort(list(DISTINCT page)) AS pages
+FROM l WHERE id IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+"""
+
+PAGED_API_SCAN_SQL = PAGE_FACTS_SQL + PAGE_CUTOFF_CTES_SQL + """,
+req AS (SELECT feed_id, run_day, attempt, unnest(generate_series(1, coalesce(stop_page, kept_pages + 1))) AS page FROM cut)
+SELECT r.feed_id, r.run_day, r.attempt, r.page,
+       regexp_replace(regexp_replace(b.url_template, '[{][}]', CAST(r.page AS VARCHAR)), '[{][}]', CAST(b.per_page AS VARCHAR)) AS url,
+       coalesce(pf.status, 404) AS status, coalesce(pf.body, '') AS body
+FROM req r LEFT JOIN pf USING (feed_id, run_day, attempt, page) LEFT JOIN brewery_feeds b USING (feed_id)
+"""

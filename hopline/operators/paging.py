@@ -197,7 +197,7 @@ pf AS (SELECT f.* FROM f JOIN p USING (fetch_id))
 
 # The stop page is the least page number from 1 that is not an accepted
 # records page, looked for among 1 .. the greatest logged page.
-_CUTOFF_CTES = """,
+PAGE_CUTOFF_CTES_SQL = """,
 tops AS (SELECT feed_id, run_day, attempt, max(page) AS top FROM pf GROUP BY ALL),
 cand AS (SELECT feed_id, run_day, attempt, unnest(generate_series(1, top)) AS page FROM tops),
 stops AS (
@@ -215,11 +215,11 @@ cut AS (
   LEFT JOIN pf x ON x.feed_id = t.feed_id AND x.run_day = t.run_day AND x.attempt = t.attempt AND x.page = s.stop_page)
 """
 
-PAGE_CUTOFF_SQL = PAGE_FACTS_SQL + _CUTOFF_CTES + "SELECT * FROM cut"
+PAGE_CUTOFF_SQL = PAGE_FACTS_SQL + PAGE_CUTOFF_CTES_SQL + "SELECT * FROM cut"
 
 _COORD = "CASE WHEN regexp_matches(json_extract_string(el, '$.{f}'), '^\\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\\s*$') THEN CAST(trim(json_extract_string(el, '$.{f}')) AS DOUBLE) END AS {f}"
 
-LANDING_RECORDS_SQL = PAGE_FACTS_SQL + _CUTOFF_CTES + """,
+LANDING_RECORDS_SQL = PAGE_FACTS_SQL + PAGE_CUTOFF_CTES_SQL + """,
 landed AS (SELECT feed_id, run_day, max(attempt) AS attempt FROM cut WHERE outcome = 'ok' GROUP BY ALL),
 acc AS (
   SELECT pf.* FROM pf JOIN landed USING (feed_id, run_day, attempt)
