@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from hopline import session as S
 from hopline.functions.geo import EARTH_RADIUS_KM, chord_for_km, haversine_km, unit_vector, usable_location
-from hopline.functions.text import normalise_country
+from hopline.functions.text import normalise_country, normalise_country_sql
 
 # Grid levels for the nearest-neighbour search: cube edges from about 10 m
 # (as a chord on the unit sphere) growing 4x per level until one cell holds
@@ -317,3 +317,70 @@ def geo_kmeans_clusters(locations: DataFrame, k: int = 8, seed: int = 7, max_ite
         ),
     )
 
+
+
+# ---- SQL statements of the same results (DuckDB), used as test oracles -----
+
+def _haversine_sql(a: str, b: str) -> str:
+    return (
+        f"2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians({b}.latitude) - radians({a}.latitude)) / 2), 2) + "
+        f"cos(radians({a}.latitude)) * cos(radians({b}.latitude)) * "
+        f"pow(sin((radians({b}.longitude) - radians({a}.longitude)) / 2), 2))))"
+    )
+
+
+BREWERY_LOCATIONS_SQL = """
+WITH u AS (
+  SELECT id, landed_day, latitude, longitude FROM brewery_records
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+    AND NOT (latitude = 0 AND longitude = 0) AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_day DESC, latitude, longitude) AS rk FROM u)
+SELECT id, latitude, longitude, landed_day AS as_of FROM r WHERE rk = 1
+"""
+
+GEO_GRID_DENSITY_SQL = f"""
+SELECT CAST(floor(latitude) AS INT) AS lat_cell, CAST(floor(longitude) AS INT) AS lon_cell, count(*) AS breweries
+FROM ({BREWERY_LOCATIONS_SQL}) GROUP BY ALL
+"""
+
+# Brute force over all pairs of located ids: only for small test tables.
+NEAREST_BREWERY_SQL = f"""
+WITH l AS ({BREWERY_LOCATIONS_SQL}),
+d AS (SELECT a.id, b.id AS nearest_id, {_haversine_sql('a', 'b')} AS distance_km FROM l a JOIN l b ON a.id <> b.id),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY distance_km, nearest_id) AS rk FROM d)
+SELECT id, nearest_id, distance_km FROM r WHERE rk = 1
+"""
+
+BREWERIES_WITHIN_RADIUS_SQL = f"""
+WITH l AS ({BREWERY_LOCATIONS_SQL})
+SELECT a.id AS id_a, b.id AS id_b, {_haversine_sql('a', 'b')} AS distance_km
+FROM l a JOIN l b ON a.id < b.id WHERE {_haversine_sql('a', 'b')} <= 0.1
+"""
+
+_PLACES_SQL = f"""
+p1 AS (
+  SELECT id, landed_day, min(({normalise_country_sql('country')}, coalesce(state_province, ''), coalesce(city, ''))) AS p
+  FROM brewery_records GROUP BY ALL),
+places AS (SELECT id, arg_max(p, landed_day) AS p FROM p1 GROUP BY id),
+l AS ({BREWERY_LOCATIONS_SQL}),
+centres AS (
+  SELECT places.p, avg(l.latitude) AS c_lat, avg(l.longitude) AS c_lon, count(*) AS located
+  FROM places JOIN l USING (id) GROUP BY places.p)
+"""
+
+IMPUTE_COORDINATES_CITY_MEAN_SQL = f"""
+WITH {_PLACES_SQL}
+SELECT places.id, coalesce(l.latitude, c.c_lat) AS latitude, coalesce(l.longitude, c.c_lon) AS longitude,
+       l.id IS NULL AND c.c_lat IS NOT NULL AS imputed
+FROM places LEFT JOIN l USING (id) LEFT JOIN centres c ON c.p = places.p
+"""
+
+COORDINATE_OUTLIERS_SQL = f"""
+WITH {_PLACES_SQL},
+x AS (
+  SELECT l.id, places.p, l.latitude, l.longitude, c.c_lat, c.c_lon
+  FROM l JOIN places USING (id) JOIN centres c ON c.p = places.p WHERE c.located >= 3),
+d AS (SELECT id, p, {_haversine_sql('x', 'ctr')} AS distance_km
+      FROM x, LATERAL (SELECT x.c_lat AS latitude, x.c_lon AS longitude) ctr)
+SELECT id, p[1] AS country, p[2] AS state_province, p[3] AS city, distance_km FROM d WHERE distance_km > 100
+"""

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopline.functions.text import normalise_country
-from hopline.operators.cleaning import cleaned_row_values, silver_rows
+from hopline.functions.text import normalise_country, normalise_country_sql
+from hopline.operators.cleaning import SILVER_ROWS_SQL, cleaned_row_values, silver_rows
 from hopline.spec import BREWERIES
 
 _SILVER_COLS = BREWERIES.silver_columns
@@ -186,3 +186,84 @@ def silver_upsert_merge(records: DataFrame) -> DataFrame:
     )
     best = cleaned.groupBy("id_brewery").agg(pick.alias("m"))
     return best.select(*[F.col(f"m.row.{c}").alias(c) for c in _SILVER_COLS], F.col("m.landed_day").alias("last_seen"))
+
+
+# ---- SQL statements of the same results (DuckDB), used as test oracles -----
+
+_NORM_COUNTRY = normalise_country_sql("country")
+_CLEAN = ", ".join(
+    f"{_NORM_COUNTRY} AS country" if c == "country"
+    else f"CASE WHEN {c} IS NULL OR isnan({c}) OR {c} = 0 THEN 0.0 ELSE {c} END AS {c}" if c in ("longitude", "latitude")
+    else f"coalesce({c}, '') AS {c}"
+    for c in _VALUE_COLS
+)
+_DAYS = "days AS (SELECT landed_day, row_number() OVER (ORDER BY landed_day) AS n FROM (SELECT DISTINCT landed_day FROM brewery_records))"
+
+REMOVED_BREWERIES_SQL = f"""
+WITH per AS (SELECT id, max(landed_day) AS last_seen FROM brewery_records GROUP BY id)
+SELECT per.id, per.last_seen,
+  (SELECT max({_NORM_COUNTRY}) FROM brewery_records r WHERE r.id = per.id AND r.landed_day = per.last_seen) AS last_country
+FROM per WHERE per.last_seen < (SELECT max(landed_day) FROM brewery_records)
+"""
+
+LATEST_SNAPSHOT_SILVER_SQL = SILVER_ROWS_SQL.replace(
+    "FROM brewery_records",
+    "FROM (SELECT * FROM brewery_records WHERE landed_day = (SELECT max(landed_day) FROM brewery_records))",
+)
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH c AS (SELECT DISTINCT coalesce(id, '') AS id, landed_day, {_CLEAN} FROM brewery_records),
+s AS (SELECT id, landed_day, list_sort(list(({", ".join(_VALUE_COLS)}))) AS st FROM c GROUP BY ALL),
+{_DAYS},
+sd AS (SELECT s.*, days.n FROM s JOIN days USING (landed_day)),
+j AS (
+  SELECT coalesce(a.n, b.n + 1) AS n, coalesce(a.id, b.id) AS id, a.st AS cur, b.st AS prev
+  FROM sd a FULL OUTER JOIN sd b ON a.id = b.id AND a.n = b.n + 1)
+SELECT days.landed_day, j.id,
+  CASE WHEN prev IS NULL THEN 'added' WHEN cur IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM j JOIN days USING (n)
+WHERE j.n > 1 AND (prev IS NULL OR cur IS NULL OR cur <> prev)
+"""
+
+ATTRIBUTE_CHANGE_COUNTS_SQL = f"""
+WITH c AS (SELECT id, landed_day, {_CLEAN} FROM brewery_records),
+v AS ({" UNION ALL ".join(f"SELECT '{col}' AS column_name, id, landed_day, CAST({col} AS VARCHAR) AS value FROM c" for col in _VALUE_COLS)}),
+s AS (SELECT column_name, id, landed_day, list_sort(list(DISTINCT value)) AS vals FROM v GROUP BY ALL),
+{_DAYS},
+sd AS (SELECT s.*, days.n FROM s JOIN days USING (landed_day)),
+ch AS (
+  SELECT a.column_name, a.id FROM sd a JOIN sd b ON a.column_name = b.column_name AND a.id = b.id AND a.n = b.n + 1
+  WHERE a.vals <> b.vals),
+names AS (SELECT unnest([{", ".join(f"'{col}'" for col in _VALUE_COLS)}]) AS column_name)
+SELECT names.column_name, count(ch.id) AS changes, count(DISTINCT ch.id) AS ids_changed
+FROM names LEFT JOIN ch USING (column_name) GROUP BY names.column_name
+"""
+
+BREWERY_HISTORY_SCD2_SQL = f"""
+WITH {_DAYS},
+v AS (
+  SELECT id, landed_day,
+    max((coalesce(name, ''), coalesce(brewery_type, ''), coalesce(phone, ''), coalesce(website_url, ''))) AS v
+  FROM brewery_records GROUP BY ALL),
+x AS (SELECT v.*, days.n FROM v JOIN days USING (landed_day)),
+g AS (SELECT *, n - row_number() OVER (PARTITION BY id, v ORDER BY n) AS grp FROM x),
+isl AS (SELECT id, v, grp, min(n) AS first_n, min(landed_day) AS valid_from, max(landed_day) AS valid_to FROM g GROUP BY ALL)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY first_n) AS INT) AS version_no, valid_from, valid_to,
+  valid_to = (SELECT max(landed_day) FROM brewery_records) AS is_current,
+  v[1] AS name, v[2] AS brewery_type, v[3] AS phone, v[4] AS website_url
+FROM isl
+"""
+
+SILVER_UPSERT_MERGE_SQL = f"""
+WITH c AS (
+  SELECT id AS id_brewery, {", ".join(
+      f"{_NORM_COUNTRY} AS country" if col == "country"
+      else f"CASE WHEN {col} IS NULL OR isnan({col}) THEN 0.0 ELSE {col} END AS {col}" if col in ("longitude", "latitude")
+      else f"coalesce({col}, '') AS {col}" for col in _VALUE_COLS)}, updated_at, landed_day
+  FROM brewery_records),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY id_brewery ORDER BY landed_day DESC, updated_at DESC NULLS LAST,
+    name DESC, street DESC, {", ".join(f"{col} DESC" for col in _SILVER_COLS)}) AS rk
+  FROM c)
+SELECT {", ".join(_SILVER_COLS)}, landed_day AS last_seen FROM r WHERE rk = 1
+"""

@@ -111,3 +111,30 @@ def duplicate_clusters(records: DataFrame) -> DataFrame:
     comp = connected_components(star_edges(records))
     sizes = comp.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "cluster_id").where(F.col("cluster_size") >= 2).select("id", "cluster_id", "cluster_size")
+
+
+# ---- SQL statements of the same results (DuckDB), used as test oracles -----
+
+def _form_sql(c: str) -> str:
+    return f"lower(trim(regexp_replace(coalesce({c}, ''), '[\\s\\p{{Z}}]+', ' ', 'g'), ' '))"
+
+
+_SIGNATURES_SQL = (
+    f"SELECT DISTINCT id, {_form_sql('name')} AS nf, {_form_sql('city')} AS cf, {_form_sql('country')} AS kf "
+    "FROM brewery_records"
+)
+
+NEAR_DUPLICATE_BREWERIES_SQL = f"""
+WITH s AS ({_SIGNATURES_SQL})
+SELECT a.id AS id_a, b.id AS id_b, min(a.nf) AS name_key
+FROM s a JOIN s b ON a.nf = b.nf AND a.cf = b.cf AND a.kf = b.kf AND a.id < b.id WHERE a.nf <> ''
+GROUP BY ALL
+"""
+
+DUPLICATE_CLUSTERS_SQL = f"""
+WITH RECURSIVE p AS ({NEAR_DUPLICATE_BREWERIES_SQL}),
+e AS (SELECT id_a AS a, id_b AS b FROM p UNION SELECT id_b, id_a FROM p),
+cc(id, label) AS (SELECT a, a FROM e UNION SELECT e.b, cc.label FROM cc JOIN e ON cc.id = e.a),
+lab AS (SELECT id, min(label) AS cluster_id FROM cc GROUP BY id)
+SELECT id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM lab
+"""

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopline import session as S
-from hopline.operators.cleaning import silver_rows
-from hopline.operators.paging import RUN_KEY
+from hopline.operators.cleaning import SILVER_ROWS_SQL, silver_rows
+from hopline.operators.paging import LANDING_RECORDS_SQL, RUN_KEY
 from hopline.plans import landing, layers
 from hopline.sources.files import overwrite_partitions, write_parquet
 from hopline.spec import API_FIELDS, BREWERIES
@@ -165,3 +165,17 @@ def incremental_gold(spark: SparkSession, records: DataFrame, paths: LayerPaths)
     gold = layers.read_gold(spark, paths.gold)
     return gold.select(*spec.group_keys, spec.count_column)
 
+
+
+# ---- SQL statement of the same result (DuckDB), used as a test oracle -------
+
+FULL_REFRESH_SQL = (
+    "SELECT country, state_province, city, brewery_type, count(*) AS total_breweries FROM ("
+    + SILVER_ROWS_SQL.replace(
+        "FROM brewery_records",
+        f"""FROM (WITH l AS ({LANDING_RECORDS_SQL}),
+        latest AS (SELECT feed_id, max(run_day) AS run_day FROM l GROUP BY feed_id)
+        SELECT l.* FROM l JOIN latest USING (feed_id, run_day))""",
+    )
+    + ") GROUP BY ALL"
+)
