@@ -1,8 +1,9 @@
 """Models trained and applied with Spark ML on the bronze history.
 
 * ``brewery_type_classifier``: learns the documented brewery type from the
-  words of the name, the website host and the place, then predicts it for
-  listings whose type is missing or not a documented code.
+  words of the name, the website host and the place (multinomial naive
+  Bayes over hashed tokens), then predicts it for listings whose type is
+  missing or not a documented code.
 * ``duplicate_listing_matcher``: scores candidate pairs of listings (shared
   normalised signature, or within 100 m) for being the same place.  The
   tables carry no labelled pairs, so labels are derived with Spark from
@@ -18,7 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -32,6 +33,7 @@ class ModelResult:
     predictions: DataFrame
     held_out_accuracy: float | None
     held_out_rows: int
+    baseline_accuracy: float | None = None
 
 
 def _held_out(key: F.Column) -> F.Column:
@@ -60,10 +62,12 @@ def brewery_type_classifier(records: DataFrame, types: DataFrame) -> ModelResult
     data = _type_features(known)
     train, test = data.where(~_held_out(F.col("id"))), data.where(_held_out(F.col("id")))
     indexer = StringIndexer(inputCol="brewery_type", outputCol="label", handleInvalid="keep").fit(train)
+    # Multinomial naive Bayes: one distributed pass of token counts per type,
+    # and it falls back to the class prior when the words carry no signal.
     pipe = Pipeline(
         stages=[
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 16),
-            LogisticRegression(maxIter=50, regParam=0.01, family="multinomial"),
+            HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 14),
+            NaiveBayes(smoothing=1.0, modelType="multinomial"),
         ]
     )
     model = pipe.fit(indexer.transform(train))
@@ -72,6 +76,8 @@ def brewery_type_classifier(records: DataFrame, types: DataFrame) -> ModelResult
     acc_row = scored_test.agg(
         F.avg((F.col("predicted_type") == F.col("brewery_type")).cast("double")), F.count(F.lit(1))
     ).first()
+    top = test.groupBy("brewery_type").count().orderBy(F.desc("count")).first()
+    baseline = top["count"] / acc_row[1] if top and acc_row[1] else None
     preds = to_label.transform(model.transform(_type_features(unknown)))
     out = preds.select(
         "id",
@@ -80,7 +86,7 @@ def brewery_type_classifier(records: DataFrame, types: DataFrame) -> ModelResult
         "predicted_type",
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )
-    return ModelResult(out, acc_row[0], int(acc_row[1]))
+    return ModelResult(out, acc_row[0], int(acc_row[1]), baseline)
 
 
 def _listing_attributes(records: DataFrame) -> DataFrame:
