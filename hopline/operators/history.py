@@ -81,38 +81,28 @@ def snapshot_diff(records: DataFrame) -> DataFrame:
 
 def attribute_change_counts(records: DataFrame) -> DataFrame:
     """Per silver column: changes of its value set between consecutive landed
-    days where the id is present on both, and the ids with any change."""
+    days where the id is present on both, and the ids with any change.
+
+    One aggregation builds, per (id, day), the sorted set of each column's
+    values; one join pairs each day with the previous landed day; the
+    comparison of all columns happens on that joined row, and only the final
+    counts are unpivoted."""
     days = landed_days(records)
     cleaned = _cleaned(records).withColumnRenamed("id_brewery", "id")
-    # Unpivot to (id, day, column, value) with values kept typed as text of
-    # their silver form; coordinates compare as numbers via a canonical text.
-    value_exprs = []
-    for c in _VALUE_COLS:
-        v = F.col(c)
-        if c in BREWERIES.numeric_fill_columns:
-            v = F.when(F.col(c) == 0.0, F.lit(0.0)).otherwise(F.col(c)).cast("string")
-        value_exprs.append(F.struct(F.lit(c).alias("column_name"), v.alias("value")))
-    long = cleaned.select("id", "landed_day", F.explode(F.array(*value_exprs)).alias("kv")).select(
-        "id", "landed_day", "kv.column_name", "kv.value"
-    )
-    sets = (
-        long.distinct()
-        .groupBy("id", "landed_day", "column_name")
-        .agg(F.array_sort(F.collect_list("value")).alias("vals"))
-        .join(days, "landed_day")
-    )
-    prev = sets.select("id", "column_name", (F.col("day_no") + 1).alias("day_no"), F.col("vals").alias("prev"))
-    pairs = sets.join(prev, ["id", "column_name", "day_no"])
-    changed = pairs.where(F.col("vals") != F.col("prev"))
-    per_id = changed.groupBy("column_name", "id").agg(F.count(F.lit(1)).alias("n"))
-    counts = per_id.groupBy("column_name").agg(
-        F.sum("n").cast("bigint").alias("changes"), F.count(F.lit(1)).alias("ids_changed")
+    sets = cleaned.groupBy("id", "landed_day").agg(
+        *[F.array_sort(F.collect_set(c)).alias(c) for c in _VALUE_COLS]
+    ).join(days, "landed_day")
+    prev = sets.select("id", (F.col("day_no") + 1).alias("day_no"), *[F.col(c).alias(f"p_{c}") for c in _VALUE_COLS])
+    pairs = sets.join(prev, ["id", "day_no"])
+    flags = pairs.select("id", *[(F.col(c) != F.col(f"p_{c}")).cast("int").alias(c) for c in _VALUE_COLS])
+    per_id = flags.groupBy("id").agg(*[F.sum(c).alias(c) for c in _VALUE_COLS])
+    counts = per_id.agg(
+        *[F.sum(c).alias(f"{c}__changes") for c in _VALUE_COLS],
+        *[F.count_if(F.col(c) > 0).alias(f"{c}__ids") for c in _VALUE_COLS],
     )
-    names = records.sparkSession.createDataFrame([(c,) for c in _VALUE_COLS], "column_name string")
-    return names.join(counts, "column_name", "left").select(
-        "column_name",
-        F.coalesce("changes", F.lit(0)).cast("bigint").alias("changes"),
-        F.coalesce("ids_changed", F.lit(0)).cast("bigint").alias("ids_changed"),
+    stack = ", ".join(f"'{c}', coalesce(`{c}__changes`, 0), `{c}__ids`" for c in _VALUE_COLS)
+    return counts.selectExpr(f"stack({len(_VALUE_COLS)}, {stack}) as (column_name, changes, ids_changed)").select(
+        "column_name", F.col("changes").cast("bigint").alias("changes"), F.col("ids_changed").cast("bigint").alias("ids_changed")
     )
 
 

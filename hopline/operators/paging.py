@@ -111,16 +111,20 @@ def decode_records(bodies: DataFrame, keep: list[str]) -> DataFrame:
     return exploded.select(*keep, (F.col("pos0") + 1).cast("int").alias("pos"), *J.api_record_columns(F.col("el")))
 
 
+def records_of_pages(pages_log: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Decode the bodies of the ``accepted`` pages (fetch_id, feed_id,
+    run_day, page) into records.  Only these bodies are parsed a second time."""
+    keys = accepted.select("fetch_id", "feed_id", "run_day", "page")
+    bodies = unique_fetches(pages_log.select("fetch_id", "body")).join(keys, "fetch_id")
+    return decode_records(bodies, ["feed_id", "run_day", "page"])
+
+
 def landing_records(pages_log: DataFrame) -> DataFrame:
     """The records of every landed run: one row per element of the accepted
     pages of its landed attempt, duplicates kept."""
-    meta = page_metadata(pages_log)
-    per_page = attempt_pages(meta)
+    per_page = attempt_pages(page_metadata(pages_log))
     landed = landed_attempts(page_cutoff(per_page))
-    accepted = accepted_pages(per_page, landed).select("fetch_id", "feed_id", "run_day", "page")
-    bodies = unique_fetches(pages_log.select("fetch_id", "body")).join(accepted, "fetch_id")
-    recs = decode_records(bodies, ["feed_id", "run_day", "page"])
-    return recs
+    return records_of_pages(pages_log, accepted_pages(per_page, landed))
 
 
 def json_page_flatten(pages_log: DataFrame) -> DataFrame:

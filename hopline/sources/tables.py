@@ -20,12 +20,25 @@ def read_table(
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session's task
+    slots (one small file, one row group) over all of them, so per-row
+    parsing runs in parallel.  A large input already arrives in many splits
+    and is returned unchanged, adding no shuffle."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def brewery_records(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
     return read_table(spark, root, "brewery_records", columns)
 
 
 def brewery_pages(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
-    return read_table(spark, root, "brewery_pages", columns)
+    df = read_table(spark, root, "brewery_pages", columns)
+    # Bodies are parsed row by row: make sure every task slot shares the work.
+    return spread(df) if "body" in df.columns else df
 
 
 def brewery_feeds(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -37,4 +50,4 @@ def brewery_types(spark: SparkSession, root: str, columns: Sequence[str] | None
 
 
 def landing_lines(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
-    return read_table(spark, root, "landing_lines", columns)
+    return spread(read_table(spark, root, "landing_lines", columns))
