@@ -60,23 +60,34 @@ def day_states(records: DataFrame) -> DataFrame:
 
 
 def snapshot_diff(records: DataFrame) -> DataFrame:
-    """Per landed day, ids added, removed or changed against the previous landed day."""
+    """Per landed day, ids added, removed or changed against the previous
+    landed day.  One window per id over the days it is present: a gap
+    before a present day means 'added', a gap after it means 'removed' on the
+    next landed day, and consecutive days with different states 'changed'."""
     days = landed_days(records)
+    last_no = days.agg(F.max("day_no")).first()[0]
     states = day_states(records).join(days, "landed_day")
-    cur = states.select("id", "day_no", "landed_day", F.col("state").alias("cur"))
-    prev = states.select("id", (F.col("day_no") + 1).alias("day_no"), F.col("state").alias("prev"))
-    both = cur.join(prev, ["id", "day_no"], "full_outer")
-    both = both.join(days.select("day_no", F.col("landed_day").alias("_day")), "day_no")
-    change = (
-        F.when(F.col("prev").isNull(), F.lit("added"))
-        .when(F.col("cur").isNull(), F.lit("removed"))
-        .when(F.col("cur") != F.col("prev"), F.lit("changed"))
+    w = Window.partitionBy("id").orderBy("day_no")
+    marked = states.select(
+        "id",
+        "day_no",
+        "state",
+        F.lag("day_no").over(w).alias("prev_no"),
+        F.lag("state").over(w).alias("prev_state"),
+        F.lead("day_no").over(w).alias("next_no"),
     )
-    return (
-        both.where(F.col("day_no") > 1)
-        .select(F.col("_day").alias("landed_day"), "id", change.alias("change"))
-        .where(F.col("change").isNotNull())
+    added_or_changed = marked.where(F.col("day_no") > 1).select(
+        "id",
+        "day_no",
+        F.when(F.col("prev_no").isNull() | (F.col("prev_no") != F.col("day_no") - 1), F.lit("added"))
+        .when(F.col("prev_state") != F.col("state"), F.lit("changed"))
+        .alias("change"),
     )
+    removed = marked.where(
+        (F.col("day_no") < F.lit(last_no)) & (F.col("next_no").isNull() | (F.col("next_no") != F.col("day_no") + 1))
+    ).select("id", (F.col("day_no") + 1).alias("day_no"), F.lit("removed").alias("change"))
+    changes = added_or_changed.where(F.col("change").isNotNull()).unionByName(removed)
+    return changes.join(days, "day_no").select("landed_day", "id", "change")
 
 
 def attribute_change_counts(records: DataFrame) -> DataFrame:

@@ -25,8 +25,11 @@ RUN_KEY = ["feed_id", "run_day"]
 
 
 def unique_fetches(pages: DataFrame) -> DataFrame:
-    """One row per fetch_id: rows logged twice with one fetch_id are copies."""
-    return pages.dropDuplicates(["fetch_id"])
+    """One row per fetch_id.  Rows logged twice with one fetch_id are exact
+    copies, so a distinct over the projected columns removes them; that runs
+    as a hash aggregate (partial, then final), where a drop of duplicates by
+    key would sort whole bodies."""
+    return pages.distinct()
 
 
 def page_metadata(pages: DataFrame) -> DataFrame:

@@ -128,3 +128,39 @@ def test_page_log_reports_have_feeds_without_responses(spark, sf):
     empty = brewery_pages(spark, sf).limit(0)
     rows = pagelog.feed_error_rates(empty, feeds).collect()
     assert rows[0].responses == 0 and rows[0].error_share is None
+
+
+def test_land_from_api_retries_a_failed_run(spark, scratch):
+    # Made-up source: the first request for page 2 fails with a 500 (a
+    # marker file remembers it across executor processes), later ones work.
+    marker = os.path.join(scratch, "page2-failed-once")
+
+    def flaky(url, timeout):
+        q = dict(p.split("=") for p in url.split("?")[1].split("&"))
+        page = int(q["page"])
+        if page == 2 and not os.path.exists(marker):
+            open(marker, "w").close()
+            return 500, '{"message": "upstream error"}'
+        return {1: (200, '[{"id": "a", "longitude": "1.5"}]'), 2: (200, '[{"id": "b"}]'), 3: (200, "[]")}.get(page, (404, ""))
+
+    runs = spark.createDataFrame(
+        [(7, "2026-03-01", "http://x/b?page={}&per_page={}", 1)],
+        "feed_id long, run_day string, url_template string, per_page int",
+    ).withColumn("run_day", F.to_date("run_day"))
+    landed = landing.land_from_api(
+        spark, runs, flaky, f"{scratch}/landing", stage_path=f"{scratch}/stage", pause_seconds=0.0, timeout=1.0
+    )
+    assert os.path.exists(marker)
+    assert sorted(r.id for r in landed.collect()) == ["a", "b"]
+    assert [r.longitude for r in landed.where(F.col("id") == "a").collect()] == [1.5]
+    staged = spark.read.parquet(f"{scratch}/stage")
+    assert sorted(r.attempt for r in staged.select("attempt").distinct().collect()) == [1, 2]
+
+    def always_failing(url, timeout):
+        return 500, ""
+
+    with pytest.raises(landing.LandingError, match="feed 7"):
+        landing.land_from_api(
+            spark, runs, always_failing, f"{scratch}/landing2", stage_path=f"{scratch}/stage2",
+            retries=1, pause_seconds=0.0, timeout=1.0,
+        )
