@@ -146,7 +146,7 @@ class ReconciliationError(RuntimeError):
 
 def assert_reconciled(report: DataFrame) -> None:
     """Fail the publish step when any country does not match."""
-    bad = report.where(~F.col("matches")).select("country").limit(20).collect()
+    bad = report.where(~F.col("matches")).select("country").orderBy("country").collect()
     if bad:
         raise ReconciliationError(
             "gold counts do not match silver for: " + ", ".join(repr(r.country) for r in bad)

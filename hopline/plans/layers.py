@@ -9,14 +9,16 @@ back with ``country_value`` NULL.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hopline.operators.cleaning import silver_rows
-from hopline.session import scratch_path
-from hopline.operators.metrics import gold_counts, sort_by_keys
-from hopline.sources.files import read_partitioned, write_parquet
+from hopline.session import delete_own, scratch_path
+from hopline.operators.metrics import assert_reconciled, gold_counts, gold_reconciliation, sort_by_keys
+from hopline.sources.files import read_partitioned, swap_in, write_parquet
 from hopline.sources.tables import table_path
 from hopline.spec import BREWERIES, PipelineSpec
 
@@ -77,9 +79,23 @@ def write_silver(silver: DataFrame, silver_path: str, spec: PipelineSpec = BREWE
     write_parquet(balanced_for_partitioned_write(silver, spec), silver_path, [spec.partition_column])
 
 
-def gold_job(spark: SparkSession, silver_path: str, gold_path: str, spec: PipelineSpec = BREWERIES) -> None:
-    """Silver -> gold counts, sorted and partitioned by country, replacing the table."""
-    write_gold(build_gold(read_silver(spark, silver_path), spec), gold_path, spec)
+def gold_job(
+    spark: SparkSession, silver_path: str, gold_path: str, spec: PipelineSpec = BREWERIES, reconcile: bool = True
+) -> None:
+    """Silver -> gold counts, sorted and partitioned by country, replacing the
+    table.  The new gold is written beside the old one and, with
+    ``reconcile``, published only if its counts add up to the silver rows of
+    every country; otherwise the previous gold stays and the job fails."""
+    silver = read_silver(spark, silver_path)
+    staged = f"{gold_path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    write_parquet(build_gold(silver, spec), staged, [spec.partition_column], staged=False)
+    if reconcile:
+        try:
+            assert_reconciled(gold_reconciliation(silver, restore_partition_copy(read_gold(spark, staged), spec)))
+        except Exception:
+            delete_own(spark, staged)
+            raise
+    swap_in(spark, staged, gold_path)
 
 
 def write_gold(gold: DataFrame, gold_path: str, spec: PipelineSpec = BREWERIES) -> None:

@@ -299,9 +299,15 @@ def corrupt_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def json_multiline_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-document landing files in tolerant mode.  Skipped files are
+    written, with their paths, to a report table next to the run's scratch
+    output and counted in the log."""
     rows, skipped = landing_files.multiline_scan(_lines(spark, root))
-    for r in skipped.orderBy("file_path").limit(100).collect():
-        log.warning("skipped landing file that is not one JSON array: %s", r.file_path)
+    report = scratch_path(spark, "skipped-files")
+    skipped.write.parquet(report)
+    n = spark.read.parquet(report).count()
+    if n:
+        log.warning("skipped %d landing file(s) that are not one JSON array; paths in %s", n, report)
     return rows
 
 

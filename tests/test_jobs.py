@@ -166,3 +166,12 @@ def test_streams_end_where_batch_does(spark, sf):
     assert diff(reports.stream_page_landing(spark, sf), sf, paging.LANDING_RECORDS_SQL) == ""
     windows = reports.stream_page_windows(spark, sf)
     assert windows.count() > 0
+
+
+def test_publish_fails_when_gold_does_not_add_up(spark):
+    silver = spark.createDataFrame([("A",), ("A",), ("B",)], "country string")
+    gold = spark.createDataFrame([("A", 2), ("B", 2)], "country string, total_breweries long")
+    report = metrics.gold_reconciliation(silver, gold)
+    assert {r.country: r.matches for r in report.collect()} == {"A": True, "B": False}
+    with pytest.raises(metrics.ReconciliationError, match="'B'"):
+        metrics.assert_reconciled(report)
