@@ -21,7 +21,8 @@ from hopline.functions import json as J
 from hopline.functions.text import normalise_country
 from hopline.operators.paging import RUN_KEY, landing_records
 from hopline.plans.landing import LANDING_SCHEMA
-from hopline.sources.files import read_parquet, swap_in
+from hopline.plans import layers
+from hopline.sources.files import overwrite_partitions, read_parquet
 from hopline.spec import BREWERIES, PipelineSpec
 
 
@@ -112,19 +113,27 @@ def stream_gold_counts(
         F.count(F.lit(1)).alias(spec.count_column)
     )
     keys = list(spec.group_keys)
+    part = spec.partition_column
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        # Counts in update mode are absolute, so merging a replayed batch
+        # again gives the same table.  Only the countries the batch touched
+        # are read (partition pruning) and rewritten (dynamic overwrite).
+        updates = S.cut_lineage(batch.select(*keys, spec.count_column).withColumn(part, F.col(spec.partition_source)))
+        touched = [r[0] for r in updates.select(part).distinct().collect()]
+        if not touched:
             return
-        updates = batch.select(*keys, spec.count_column)
+        merged = updates
         if S.path_exists(spark, paths.output):
-            old = read_parquet(spark, paths.output)
+            named = [c for c in touched if c != ""]
+            pick = F.col(part).isin(*named) if named else F.lit(False)
+            if "" in touched:
+                pick = pick | F.col(part).isNull()
+            old = layers.read_gold(spark, paths.output).where(pick)
+            old = layers.restore_partition_copy(old, spec)
             merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-        else:
-            merged = updates
-        staged = S.scratch_path(spark, f"gold-batch-{batch_id}")
-        merged.write.parquet(staged)
-        swap_in(spark, staged, paths.output)
+        merged = S.cut_lineage(merged)
+        overwrite_partitions(merged, paths.output, [part])
 
     q = (
         counts.writeStream.outputMode("update")
@@ -134,7 +143,7 @@ def stream_gold_counts(
         .start()
     )
     _run_to_end(q)
-    return read_parquet(spark, paths.output)
+    return layers.read_gold(spark, paths.output).select(*keys, spec.count_column)
 
 
 # ---- page responses -----------------------------------------------------------
@@ -151,14 +160,20 @@ def stream_page_landing(
     log_path = f"{paths.output.rstrip('/')}_log"
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        # The staged log is partitioned by run, so re-deciding the runs of
+        # this batch reads only their folders, however long the log grows.
+        batch = S.cut_lineage(batch)
+        touched = [tuple(r) for r in batch.select(*RUN_KEY).distinct().collect()]
+        if not touched:
             return
-        batch.write.mode("append").parquet(log_path)
-        touched = batch.select(*RUN_KEY).distinct()
-        log = read_parquet(spark, log_path).join(touched, RUN_KEY, "left_semi")
-        recs = landing_records(log)
+        batch.write.mode("append").partitionBy(*RUN_KEY).parquet(log_path)
+        wanted = F.lit(False)
+        for feed_id, run_day in touched:
+            wanted = wanted | ((F.col("feed_id") == F.lit(feed_id)) & (F.col("run_day") == F.lit(run_day)))
+        log = spark.read.schema(src.schema).parquet(log_path).where(wanted)
         (
-            recs.write.mode("overwrite")
+            landing_records(log)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*RUN_KEY)
             .parquet(paths.output)

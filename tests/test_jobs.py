@@ -175,3 +175,24 @@ def test_publish_fails_when_gold_does_not_add_up(spark):
     assert {r.country: r.matches for r in report.collect()} == {"A": True, "B": False}
     with pytest.raises(metrics.ReconciliationError, match="'B'"):
         metrics.assert_reconciled(report)
+
+
+def test_streams_restart_without_repeating(spark, sf, scratch):
+    from hopline.streaming import jobs as streams
+
+    records = brewery_records(spark, sf)
+    days = sorted(r[0] for r in records.select("landed_day").distinct().collect())
+    mid = days[len(days) // 2]
+    src_dir = f"{scratch}/incoming"
+    # New files arriving in two deliveries: the earlier days, then the rest.
+    records.where(F.col("landed_day") < mid).write.parquet(f"{src_dir}/delivery=1")
+    src = streams.StreamSource(f"{src_dir}/*", records.schema)
+    dedup_paths = streams.StreamPaths.under(f"{scratch}/dedup")
+    gold_paths = streams.StreamPaths.under(f"{scratch}/gold")
+    streams.stream_dedup_records(spark, src, dedup_paths)
+    streams.stream_gold_counts(spark, src, gold_paths)
+    records.where(F.col("landed_day") >= mid).write.parquet(f"{src_dir}/delivery=2")
+    out = streams.stream_dedup_records(spark, src, dedup_paths)
+    assert diff(out, sf, "SELECT DISTINCT * FROM brewery_records") == ""
+    gold = streams.stream_gold_counts(spark, src, gold_paths)
+    assert diff(gold, sf, metrics.GOLD_COUNTS_SQL) == ""
