@@ -105,10 +105,11 @@ def full_refresh(spark: SparkSession, pages_log: DataFrame, paths: LayerPaths) -
     return layers.restore_partition_copy(layers.read_gold(spark, paths.gold))
 
 
-def first_stale_layer(spark: SparkSession, paths: LayerPaths) -> str | None:
+def first_stale_layer(spark: SparkSession, paths: LayerPaths, input_time: int | None = None) -> str | None:
     """The first layer whose output is missing, incomplete or older than its
-    input; None when every layer is current."""
-    prev = None
+    input (``input_time``, in epoch milliseconds, for the page log itself);
+    None when every layer is current."""
+    prev = input_time
     for layer in LAYERS:
         marker = "_LAYER_DONE" if layer == "landing" else "_SUCCESS"
         t = S.modification_time(spark, f"{paths.of(layer).rstrip('/')}/{marker}")
@@ -118,11 +119,15 @@ def first_stale_layer(spark: SparkSession, paths: LayerPaths) -> str | None:
     return None
 
 
-def resume_refresh(spark: SparkSession, pages_log: DataFrame, paths: LayerPaths) -> DataFrame:
+def resume_refresh(
+    spark: SparkSession, pages_log: DataFrame, paths: LayerPaths, input_time: int | None = None
+) -> DataFrame:
     """Restart a stopped refresh from its first missing or stale layer,
     reusing the complete layers before it; gives the same gold as a full
-    refresh, however often it is repeated."""
-    first = first_stale_layer(spark, paths)
+    refresh, however often it is repeated.  Layer folders only ever appear
+    complete (staged writes), so a layer stopped part-way is simply missing
+    and is rebuilt; its staging leftovers are never read."""
+    first = first_stale_layer(spark, paths, input_time)
     if first is not None:
         _run_from(spark, pages_log, paths, first)
     return layers.restore_partition_copy(layers.read_gold(spark, paths.gold))

@@ -62,16 +62,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders directly under ``path`` (empty if absent)."""
-    fs, jpath = _hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return sorted(
-        st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()
-    )
-
-
 def modification_time(spark: SparkSession, path: str) -> int | None:
     fs, jpath = _hadoop_fs(spark, path)
     if not fs.exists(jpath):
@@ -88,18 +78,6 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(jpath)
-    try:
-        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
-
-
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, jsrc = _hadoop_fs(spark, src)
     _, jdst = _hadoop_fs(spark, dst)

@@ -10,7 +10,6 @@ previous table readable.
 
 from __future__ import annotations
 
-import logging
 import uuid
 from collections.abc import Sequence
 
@@ -20,8 +19,6 @@ from pyspark.sql import types as T
 
 from hopline import session as S
 
-log = logging.getLogger(__name__)
-
 
 def swap_in(spark: SparkSession, staged: str, target: str) -> None:
     """Move a fully written staging folder into place of ``target``."""

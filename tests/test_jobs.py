@@ -137,6 +137,8 @@ def test_resume_refresh_after_stop_in_each_layer(spark, sf, scratch):
         got = refresh.resume_refresh(spark, pages, paths)
         assert sorted(spark_rows(got.select("country", "state_province", "city", "brewery_type", "total_breweries"))[1], key=repr) == sorted(expected, key=repr)
         assert refresh.first_stale_layer(spark, paths) is None
+    # A page log newer than the landing layer makes everything stale.
+    assert refresh.first_stale_layer(spark, paths, input_time=2**62) == "landing"
 
 
 def test_empty_landing_raises_before_writing(spark, scratch):
