@@ -58,43 +58,53 @@ def _type_codes(spark: SparkSession, root: str) -> list[str]:
 
 
 def group_count(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows per stored (country, state, city, type), NULL a value of its own."""
     return profile.raw_group_count(_records(spark, root, ["country", "state_province", "city", "brewery_type"]))
 
 
 def multi_key_sort(spark: SparkSession, root: str) -> DataFrame:
+    """Gold rows with their 1-based place in binary order of the four keys."""
     ranked = metrics.with_positions(_gold(spark, root))
     return ranked.select("position", "country", "state_province", "city", "brewery_type", "total_breweries")
 
 
 def gold_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Silver counts at the total, country, state, city and full-key levels."""
     return metrics.gold_rollup(_gold(spark, root))
 
 
 def country_type_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """One row per country, one count column per documented type, plus other and total."""
     return metrics.country_type_pivot(_silver(spark, root), _type_codes(spark, root))
 
 
 def type_share_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Each type's share of a country's distinct breweries."""
     return metrics.type_share_by_country(_silver(spark, root))
 
 
 def top_cities_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """The five cities (dense rank, ties kept) with most distinct breweries per country."""
     return metrics.top_cities_per_country(_silver(spark, root))
 
 
 def type_rank_per_state(spark: SparkSession, root: str) -> DataFrame:
+    """Types ranked by silver rows within each state, with their share."""
     return metrics.type_rank_per_state(_gold(spark, root))
 
 
 def breweries_without_contact(spark: SparkSession, root: str) -> DataFrame:
+    """Silver breweries with neither phone nor website."""
     return metrics.breweries_without_contact(_silver(spark, root))
 
 
 def conflicting_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Ids that keep more than one distinct silver row."""
     return metrics.conflicting_ids(_silver(spark, root))
 
 
 def gold_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per country, silver rows against the gold total: the publish check."""
     silver = _silver(spark, root)
     return metrics.gold_reconciliation(silver, metrics.gold_counts(silver))
 
@@ -112,58 +122,72 @@ def gold_for_country(spark: SparkSession, root: str, country: str = "Norvania")
 
 
 def country_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Raw country spellings and the silver spelling each folds into."""
     return profile.country_spelling_variants(_records(spark, root, ["country"]))
 
 
 def coordinate_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, NaN, zero, out-of-range and usable coordinates per country."""
     return profile.coordinate_quality(_records(spark, root, ["country", "latitude", "longitude"]))
 
 
 def hot_key_skew_report(spark: SparkSession, root: str) -> DataFrame:
+    """Row concentration on (country, state), for planning around hot keys."""
     return profile.hot_key_skew_report(_records(spark, root, ["country", "state_province"]))
 
 
 def phone_normalize(spark: SparkSession, root: str) -> DataFrame:
+    """Phone digits per (id, phone), with ten-digit and international flags."""
     return profile.phone_normalize(_records(spark, root, ["id", "phone"]))
 
 
 def website_domain_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct breweries and countries per website host."""
     return profile.website_domain_counts(_records(spark, root, ["id", "website_url", "country"]))
 
 
 def name_token_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Word tokens of brewery names over distinct (id, name) pairs."""
     return profile.name_token_frequency(_records(spark, root, ["id", "name"]))
 
 
 def unknown_brewery_types(spark: SparkSession, root: str) -> DataFrame:
+    """Raw type codes the documented lookup does not know."""
     return profile.unknown_brewery_types(_records(spark, root, ["id", "brewery_type"]), brewery_types(spark, root))
 
 
 def first_last_seen(spark: SparkSession, root: str) -> DataFrame:
+    """First and last landed day, days seen and rows per id."""
     return profile.first_last_seen(_records(spark, root, ["id", "landed_day"]))
 
 
 def daily_country_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct breweries and rows per landed day and silver country."""
     return profile.daily_country_counts(_records(spark, root, ["landed_day", "country", "id"]))
 
 
 def new_breweries_running_total(spark: SparkSession, root: str) -> DataFrame:
+    """Ids first seen per landed day and the running total."""
     return profile.new_breweries_running_total(_records(spark, root, ["id", "landed_day"]))
 
 
 def missing_run_days(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar days inside the landed span with no rows at all."""
     return profile.missing_run_days(_records(spark, root, ["landed_day"]))
 
 
 def text_length_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Longest values, values over 255 and non-ASCII values per text column."""
     return profile.text_length_profile(_records(spark, root))
 
 
 def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """NULL, blank, NaN and distinct counts per bronze column."""
     return profile.column_null_profile(_records(spark, root))
 
 
 def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
+    """Exact and near repeated bronze rows per landed day."""
     return profile.duplicate_row_report(_records(spark, root))
 
 
@@ -171,27 +195,33 @@ def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Ids added, removed or changed between consecutive landed days."""
     return history.snapshot_diff(_records(spark, root))
 
 
 def attribute_change_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How often each silver column changes between consecutive landed days."""
     return history.attribute_change_counts(_records(spark, root))
 
 
 def brewery_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Validity-dated versions of name, type, phone and website per id."""
     cols = ["id", "landed_day", "name", "brewery_type", "phone", "website_url"]
     return history.brewery_history_scd2(_records(spark, root, cols))
 
 
 def removed_breweries(spark: SparkSession, root: str) -> DataFrame:
+    """Ids absent from the latest landed day, with their last day and country."""
     return history.removed_breweries(_records(spark, root, ["id", "landed_day", "country"]))
 
 
 def latest_snapshot_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Silver built from the latest landed day only."""
     return history.latest_snapshot_silver(_records(spark, root))
 
 
 def silver_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The current table after upserting each landed day in order."""
     return history.silver_upsert_merge(_records(spark, root))
 
 
@@ -203,32 +233,39 @@ def _locations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def brewery_locations(spark: SparkSession, root: str) -> DataFrame:
+    """One usable location per id from its most recent records."""
     return _locations(spark, root)
 
 
 def geo_grid_density(spark: SparkSession, root: str) -> DataFrame:
+    """Located breweries per one-degree cell."""
     return geo.geo_grid_density(_locations(spark, root))
 
 
 def nearest_brewery(spark: SparkSession, root: str) -> DataFrame:
+    """Each located brewery's nearest other located brewery (exact grid search)."""
     return geo.nearest_brewery(_locations(spark, root))
 
 
 def breweries_within_radius(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of located breweries within 100 metres."""
     return geo.breweries_within_radius(_locations(spark, root))
 
 
 def impute_coordinates_city_mean(spark: SparkSession, root: str) -> DataFrame:
+    """Locations with the place's mean filled in where an id has none."""
     recs = _records(spark, root, ["id", "landed_day", "country", "state_province", "city", "latitude", "longitude"])
     return geo.impute_coordinates_city_mean(recs, geo.brewery_locations(recs))
 
 
 def coordinate_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Located breweries more than 100 km from their place's centre."""
     recs = _records(spark, root, ["id", "landed_day", "country", "state_province", "city", "latitude", "longitude"])
     return geo.coordinate_outliers(recs, geo.brewery_locations(recs))
 
 
 def geo_kmeans_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Regional groups of locations by distributed k-means."""
     return geo.geo_kmeans_clusters(_locations(spark, root))
 
 
@@ -243,43 +280,53 @@ def _pages(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> DataF
 
 
 def run_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed run: attempts, landing, landed attempt, records and fetch span."""
     return pagelog.run_outcomes(_pages(spark, root, ("fetched_at",)))
 
 
 def feed_error_rates(spark: SparkSession, root: str) -> DataFrame:
+    """HTTP errors, bad bodies and empty pages per feed."""
     return pagelog.feed_error_rates(_pages(spark, root), brewery_feeds(spark, root))
 
 
 def api_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """p50/p95/p99 latency per feed and status class."""
     return pagelog.api_latency_percentiles(brewery_pages(spark, root, ["fetch_id", "feed_id", "status", "latency_ms"]))
 
 
 def late_page_report(spark: SparkSession, root: str) -> DataFrame:
+    """Responses logged late per feed and run day."""
     cols = ["fetch_id", "feed_id", "run_day", "fetched_at", "stored_at"]
     return pagelog.late_page_report(brewery_pages(spark, root, cols))
 
 
 def page_size_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted pages per feed by records on the page, short pages flagged."""
     return pagelog.page_size_histogram(_pages(spark, root), brewery_feeds(spark, root))
 
 
 def pages_past_stop(spark: SparkSession, root: str) -> DataFrame:
+    """Responses fetched beyond each attempt's stop page, per feed."""
     return pagelog.pages_past_stop(_pages(spark, root))
 
 
 def extraction_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Records landed per second for each landed run."""
     return pagelog.extraction_throughput(_pages(spark, root, ("fetched_at",)))
 
 
 def page_log_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts whose logged pages skip or repeat page numbers."""
     return pagelog.page_log_gaps(_pages(spark, root))
 
 
 def paged_api_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The requests a sequential scan would issue, answered from the page log."""
     return pagelog.logged_page_requests(_pages(spark, root), brewery_feeds(spark, root))
 
 
 def duplicate_records_across_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Ids a landed run delivered more than once, with their pages."""
     recs = paging.landing_records(_pages(spark, root))
     return pagelog.duplicate_records_across_pages(recs)
 
@@ -312,10 +359,12 @@ def json_multiline_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing file, missing, extra, quoted and all-null fields."""
     return landing_files.schema_drift(_lines(spark, root))
 
 
 def bronze_job(spark: SparkSession, root: str) -> DataFrame:
+    """Landing files -> bronze Parquet, with unparseable input quarantined."""
     return landing.bronze_job(
         spark, _lines(spark, root), scratch_path(spark, "bronze"), scratch_path(spark, "quarantine")
     )
@@ -334,6 +383,7 @@ def json_landing_sink(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parquet_scan(spark: SparkSession, root: str) -> DataFrame:
+    """brewery_records with only five columns read from storage."""
     return read_parquet(spark, table_path(root, "brewery_records"), ["id", "country", "state_province", "city", "brewery_type"])
 
 
@@ -346,6 +396,7 @@ def partitioned_parquet_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preview_limit(spark: SparkSession, root: str) -> DataFrame:
+    """The first 20 rows in a fixed order, for a quick look."""
     cols = ["id", "country", "state_province", "city", "brewery_type", "landed_day"]
     return preview(_records(spark, root, cols), 20, order_by=["landed_day", "id", "country", "state_province", "city", "brewery_type"])
 
@@ -361,6 +412,7 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Gold refreshed for a new landed day by rewriting only changed countries."""
     paths = refresh.LayerPaths.under(scratch_path(spark, "incremental"))
     return refresh.incremental_gold(spark, _records(spark, root), paths)
 
@@ -369,19 +421,23 @@ def incremental_gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_ids_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of distinct ids per country."""
     return sketches.approx_distinct_ids_per_country(_records(spark, root, ["id", "country"]))
 
 
 def approx_ids_per_state_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Daily and to-date distinct-id estimates per state from merged sketches."""
     cols = ["id", "landed_day", "country", "state_province"]
     return sketches.approx_ids_per_state_per_day(_records(spark, root, cols))
 
 
 def near_duplicate_breweries(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of ids whose name, city and country match ignoring case and spacing."""
     return matching.near_duplicate_pairs(_records(spark, root, ["id", "name", "city", "country"]))
 
 
 def duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Connected clusters of near-duplicate ids."""
     return matching.duplicate_clusters(_records(spark, root, ["id", "name", "city", "country"]))
 
 
@@ -394,21 +450,25 @@ def _stream_input(spark: SparkSession, root: str, name: str) -> streams.StreamSo
 
 
 def stream_dedup_records(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct records passed on once as files stream in."""
     src = _stream_input(spark, root, "brewery_records")
     return streams.stream_dedup_records(spark, src, streams.StreamPaths.under(scratch_path(spark, "stream-dedup")))
 
 
 def stream_gold_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Gold counts kept current as records stream in."""
     src = _stream_input(spark, root, "brewery_records")
     return streams.stream_gold_counts(spark, src, streams.StreamPaths.under(scratch_path(spark, "stream-gold")))
 
 
 def stream_page_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Landed records released as page responses stream in."""
     src = _stream_input(spark, root, "brewery_pages")
     return streams.stream_page_landing(spark, src, streams.StreamPaths.under(scratch_path(spark, "stream-landing")))
 
 
 def stream_page_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly per-feed response and error counts over the response stream."""
     src = _stream_input(spark, root, "brewery_pages")
     return streams.stream_page_windows(spark, src, streams.StreamPaths.under(scratch_path(spark, "stream-windows")))
 
@@ -417,6 +477,7 @@ def stream_page_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def brewery_type_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted types for listings whose type is missing or undocumented."""
     cols = ["id", "name", "website_url", "country", "state_province", "city", "brewery_type"]
     result = learning.brewery_type_classifier(_records(spark, root, cols), brewery_types(spark, root))
     log.info("type classifier held-out accuracy %s on %d listings", result.held_out_accuracy, result.held_out_rows)
@@ -424,6 +485,7 @@ def brewery_type_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_listing_matcher(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate duplicate-listing pairs scored by a learned model."""
     records = _records(spark, root)
     near = matching.near_duplicate_pairs(records).select("id_a", "id_b")
     close = geo.breweries_within_radius(geo.brewery_locations(records))
