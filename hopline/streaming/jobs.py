@@ -22,7 +22,7 @@ from hopline.functions.text import normalise_country
 from hopline.operators.paging import RUN_KEY, landing_records
 from hopline.plans.landing import LANDING_SCHEMA
 from hopline.plans import layers
-from hopline.sources.files import overwrite_partitions, read_parquet
+from hopline.sources.files import overwrite_partitions, read_parquet, swap_in
 from hopline.spec import BREWERIES, PipelineSpec
 
 
@@ -198,12 +198,15 @@ def stream_page_windows(
     window: str = "1 hour",
     lateness: str = "2 hours",
 ) -> DataFrame:
-    """Responses and errors per feed in hourly event-time windows.  The
-    watermark bounds the state and drops responses logged more than
-    ``lateness`` behind the newest fetch time seen; copies of a fetch_id are
-    dropped within the same bound."""
-    src = _source(spark, src).withWatermark("fetched_at", lateness)
-    unique = src.dropDuplicatesWithinWatermark(["fetch_id"])
+    """Responses and errors per feed in hourly event-time windows of
+    fetched_at.  The watermark bounds the state: a response fetched more
+    than ``lateness`` before the newest fetch time already seen is dropped,
+    and copies of a fetch_id are dropped within the same bound.  Window
+    counts are emitted in update mode and merged by (feed, window) into the
+    output table, so the table holds every window, including ones still
+    open when the stream stops, and a replayed batch changes nothing."""
+    stream = _source(spark, src).withWatermark("fetched_at", lateness)
+    unique = stream.dropDuplicatesWithinWatermark(["fetch_id"])
     counts = unique.groupBy("feed_id", F.window("fetched_at", window).alias("w")).agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_if(F.col("status") != 200).alias("http_errors"),
@@ -211,13 +214,33 @@ def stream_page_windows(
             "bad_bodies"
         ),
     )
+    keys = ["feed_id", "window_start", "window_end"]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        updates = S.cut_lineage(
+            batch.select(
+                "feed_id",
+                F.col("w.start").alias("window_start"),
+                F.col("w.end").alias("window_end"),
+                "responses",
+                "http_errors",
+                "bad_bodies",
+            )
+        )
+        if updates.isEmpty():
+            return
+        merged = updates
+        if S.path_exists(spark, paths.output):
+            old = read_parquet(spark, paths.output)
+            merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+        staged = S.scratch_path(spark, f"windows-batch-{batch_id}")
+        merged.write.parquet(staged)
+        swap_in(spark, staged, paths.output)
+
     q = (
-        counts.select("feed_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "responses", "http_errors", "bad_bodies")
-        .writeStream.format("parquet")
-        .option("path", paths.output)
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
-        .outputMode("append")
+        .foreachBatch(merge)
         .trigger(availableNow=True)
         .start()
     )

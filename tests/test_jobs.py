@@ -167,7 +167,15 @@ def test_streams_end_where_batch_does(spark, sf):
 
     assert diff(reports.stream_page_landing(spark, sf), sf, paging.LANDING_RECORDS_SQL) == ""
     windows = reports.stream_page_windows(spark, sf)
-    assert windows.count() > 0
+    # One batch holds the whole log, so no response is late: every window
+    # matches a batch count over distinct fetches.
+    hourly = """
+      WITH f AS (SELECT DISTINCT ON (fetch_id) * FROM brewery_pages ORDER BY fetch_id)
+      SELECT feed_id, time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start,
+             time_bucket(INTERVAL 1 HOUR, fetched_at) + INTERVAL 1 HOUR AS window_end,
+             count(*) AS responses, count_if(status <> 200) AS http_errors
+      FROM f GROUP BY ALL"""
+    assert diff(windows.drop("bad_bodies"), sf, hourly) == ""
 
 
 def test_publish_fails_when_gold_does_not_add_up(spark):
@@ -198,3 +206,40 @@ def test_streams_restart_without_repeating(spark, sf, scratch):
     assert diff(out, sf, "SELECT DISTINCT * FROM brewery_records") == ""
     gold = streams.stream_gold_counts(spark, src, gold_paths)
     assert diff(gold, sf, metrics.GOLD_COUNTS_SQL) == ""
+
+
+def test_kmeans_groups_every_location_once(spark, sf):
+    out = reports.geo_kmeans_clusters(spark, sf)
+    locs = reports.brewery_locations(spark, sf)
+    assert out.count() == locs.count() == out.select("id").distinct().count()
+    per = out.groupBy("cluster").agg(F.countDistinct("centre_lat", "centre_lon").alias("c")).collect()
+    assert len(per) <= 8 and all(r.c == 1 for r in per)
+    assert out.where(F.col("distance_km") < 0).count() == 0
+
+
+def test_json_files_read_in_their_layout(spark, scratch):
+    import os
+
+    # Made-up landing files: a whole-document array, a JSON Lines file, and
+    # a truncated document.
+    os.makedirs(f"{scratch}/array")
+    with open(f"{scratch}/array/part-0.json", "w", encoding="utf-8") as fh:
+        fh.write('[\n {"id": "1", "n": null, "x": 1},\n {"id": "2", "n": null, "x": 1.5}\n]\n')
+    os.makedirs(f"{scratch}/lines")
+    with open(f"{scratch}/lines/part-0.jsonl", "w", encoding="utf-8") as fh:
+        fh.write('{"id": "1", "x": 1}\n{"id": "2", "x": "a"}\n')
+    os.makedirs(f"{scratch}/cut")
+    with open(f"{scratch}/cut/part-0.json", "w", encoding="utf-8") as fh:
+        fh.write('[{"a":1},{"a":')
+    from hopline.sources.files import read_json, write_json_lines
+
+    arr = read_json(spark, f"{scratch}/array", multiline=True)
+    assert arr.count() == 2 and dict(arr.dtypes) == {"id": "string", "n": "string", "x": "double"}
+    lines = read_json(spark, f"{scratch}/lines")
+    assert dict(lines.dtypes)["x"] == "string" and lines.count() == 2
+    with pytest.raises(Exception):
+        read_json(spark, f"{scratch}/cut", multiline=True).collect()
+    # The JSON Lines writer keeps all-null columns.
+    write_json_lines(arr, f"{scratch}/out")
+    back = read_json(spark, f"{scratch}/out")
+    assert "n" in back.columns and back.where(F.col("n").isNotNull()).count() == 0
