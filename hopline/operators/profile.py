@@ -352,3 +352,20 @@ SELECT landed_day, row_count, distinct_rows, row_count - distinct_rows AS repeat
        distinct_rows - filled_rows AS near_repeats
 FROM per JOIN d USING (landed_day) JOIN f USING (landed_day)
 """
+
+# Stored columns of brewery_records with their kinds, in table order.
+_RECORD_COLUMNS = (
+    ("id", "s"), ("address_1", "s"), ("address_2", "s"), ("address_3", "s"), ("brewery_type", "s"),
+    ("city", "s"), ("country", "s"), ("latitude", "d"), ("longitude", "d"), ("name", "s"), ("phone", "s"),
+    ("postal_code", "s"), ("state", "s"), ("state_province", "s"), ("street", "s"), ("tags", "a"),
+    ("updated_at", "s"), ("website_url", "s"), ("landed_day", "t"),
+)
+
+COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS row_count, count_if({c} IS NULL) AS null_count, "
+    + (f"count_if({c} IS NOT NULL AND trim({c}, ' ') = '')" if k == "s" else "CAST(0 AS BIGINT)")
+    + " AS blank_count, "
+    + (f"count_if(isnan({c}))" if k == "d" else "CAST(0 AS BIGINT)")
+    + f" AS nan_count, count(DISTINCT {c}) AS distinct_count FROM brewery_records"
+    for c, k in _RECORD_COLUMNS
+)

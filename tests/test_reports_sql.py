@@ -33,6 +33,7 @@ CASES = {
     "missing_run_days": (reports.missing_run_days, profile.MISSING_RUN_DAYS_SQL),
     "text_length_profile": (reports.text_length_profile, profile.TEXT_LENGTH_PROFILE_SQL),
     "duplicate_row_report": (reports.duplicate_row_report, profile.DUPLICATE_ROW_REPORT_SQL),
+    "column_null_profile": (reports.column_null_profile, profile.COLUMN_NULL_PROFILE_SQL),
 }
 
 
