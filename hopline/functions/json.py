@@ -29,18 +29,34 @@ def json_array(c: Column) -> Column:
     return F.from_json(c, "array<variant>")
 
 
+def json_records(c: Column) -> Column:
+    """A JSON array of objects parsed in one pass into maps of field ->
+    variant.  NULL unless ``c`` is one valid array whose elements are all
+    objects (or JSON null, which gives a NULL element)."""
+    return F.from_json(c, "array<map<string,variant>>")
+
+
+def json_object(c: Column) -> Column:
+    """One JSON object as a map of field -> variant; NULL for anything else."""
+    return F.from_json(c, "map<string,variant>")
+
+
 def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
 def body_kind(body: Column) -> Column:
-    """Classify a response body into one of the kinds above."""
+    """Classify a response body into one of the kinds above.  The common
+    cases (an array of objects, an empty array) are settled by one parse
+    into maps; the other parses run only for the rest."""
+    recs = json_records(body)
     arr = json_array(body)
     parsed = F.try_parse_json(body)
     shape = F.schema_of_variant(parsed)
     return (
-        F.when(arr.isNotNull() & (F.size(arr) == 0), F.lit(EMPTY))
-        .when(arr.isNotNull() & F.forall(arr, is_object), F.lit(RECORDS))
+        F.when(recs.isNotNull() & (F.size(recs) == 0), F.lit(EMPTY))
+        .when(recs.isNotNull() & F.forall(recs, lambda m: m.isNotNull()), F.lit(RECORDS))
+        .when(arr.isNotNull() & (F.size(arr) == 0), F.lit(EMPTY))
         .when(arr.isNotNull(), F.lit(MIXED_ARRAY))
         .when(parsed.isNull(), F.lit(INVALID))
         .when(F.is_variant_null(parsed), F.lit(EMPTY))
@@ -52,7 +68,8 @@ def body_kind(body: Column) -> Column:
 
 def element_count(body: Column) -> Column:
     """Number of array elements, NULL when the body is not a JSON array."""
-    return F.size(json_array(body)).cast("int")
+    recs = json_records(body)
+    return F.when(recs.isNotNull(), F.size(recs)).otherwise(F.size(json_array(body))).cast("int")
 
 
 def field_text(v: Column, name: str) -> Column:
@@ -79,3 +96,25 @@ def api_record_columns(v: Column, numeric: tuple[str, ...] = ("longitude", "lati
     return [
         (field_number(v, f) if f in numeric else field_text(v, f)).alias(f) for f in API_FIELDS
     ]
+
+
+def map_value(m: Column, name: str) -> Column:
+    """A field of a parsed object (map of field -> variant); NULL if absent."""
+    return F.try_element_at(m, F.lit(name))
+
+
+def map_text(m: Column, name: str) -> Column:
+    """A field of a parsed object as text (strings exactly); NULL when absent or JSON null."""
+    return F.try_variant_get(map_value(m, name), "$", "string")
+
+
+def map_number(m: Column, name: str) -> Column:
+    """A numeric field of a parsed object: JSON numbers, and strings holding a
+    plain decimal number; any other value gives NULL."""
+    text = map_text(m, name)
+    return F.when(text.rlike(_NUMBER_TEXT), F.trim(text).cast("double"))
+
+
+def map_record_columns(m: Column, numeric: tuple[str, ...] = ("longitude", "latitude")) -> list[Column]:
+    """The 16 API fields of one parsed record object, coordinates as numbers."""
+    return [(map_number(m, f) if f in numeric else map_text(m, f)).alias(f) for f in API_FIELDS]

@@ -110,8 +110,8 @@ def accepted_pages(pages: DataFrame, landed: DataFrame) -> DataFrame:
 def decode_records(bodies: DataFrame, keep: list[str]) -> DataFrame:
     """One row per array element of each body: ``keep`` columns, pos (1-based)
     and the 16 API fields with numeric coordinates."""
-    exploded = bodies.select(*keep, F.posexplode(J.json_array(F.col("body"))).alias("pos0", "el"))
-    return exploded.select(*keep, (F.col("pos0") + 1).cast("int").alias("pos"), *J.api_record_columns(F.col("el")))
+    exploded = bodies.select(*keep, F.posexplode(J.json_records(F.col("body"))).alias("pos0", "el"))
+    return exploded.select(*keep, (F.col("pos0") + 1).cast("int").alias("pos"), *J.map_record_columns(F.col("el")))
 
 
 def records_of_pages(pages_log: DataFrame, accepted: DataFrame) -> DataFrame:
