@@ -95,17 +95,21 @@ def attribute_change_counts(records: DataFrame) -> DataFrame:
     days where the id is present on both, and the ids with any change.
 
     One aggregation builds, per (id, day), the sorted set of each column's
-    values; one join pairs each day with the previous landed day; the
-    comparison of all columns happens on that joined row, and only the final
-    counts are unpivoted."""
+    values; one window per id compares each day with the id's previous day;
+    only the final counts are unpivoted."""
     days = landed_days(records)
     cleaned = _cleaned(records).withColumnRenamed("id_brewery", "id")
     sets = cleaned.groupBy("id", "landed_day").agg(
         *[F.array_sort(F.collect_set(c)).alias(c) for c in _VALUE_COLS]
     ).join(days, "landed_day")
-    prev = sets.select("id", (F.col("day_no") + 1).alias("day_no"), *[F.col(c).alias(f"p_{c}") for c in _VALUE_COLS])
-    pairs = sets.join(prev, ["id", "day_no"])
-    flags = pairs.select("id", *[(F.col(c) != F.col(f"p_{c}")).cast("int").alias(c) for c in _VALUE_COLS])
+    # Each id's days in order: a day is compared with the id's previous
+    # present day only when that is the previous landed day.
+    w = Window.partitionBy("id").orderBy("day_no")
+    consecutive = F.lag("day_no").over(w) == F.col("day_no") - 1
+    flags = sets.select(
+        "id",
+        *[F.when(consecutive, (F.col(c) != F.lag(c).over(w)).cast("int")).alias(c) for c in _VALUE_COLS],
+    )
     per_id = flags.groupBy("id").agg(*[F.sum(c).alias(c) for c in _VALUE_COLS])
     counts = per_id.agg(
         *[F.sum(c).alias(f"{c}__changes") for c in _VALUE_COLS],
