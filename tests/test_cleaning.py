@@ -53,7 +53,8 @@ def test_numeric_fill_is_per_column_and_keeps_text(spark):
 
 
 def test_dedup_runs_before_cleaning(spark):
-    # Two rows that only become equal after cleaning both stay (NULL vs '').
+    # Made-up listings: two rows that only become equal after cleaning both
+    # stay (NULL against '').
     base = dict(id="1", name="n", brewery_type="micro", address_1=None, address_2=None, address_3=None,
                 city="Austin", state_province="Texas", postal_code=None, country="united states",
                 longitude=None, latitude=None, phone=None, website_url=None, street=None)

@@ -19,6 +19,7 @@ def _records(spark, rows):
 
 
 def test_silver_and_gold_on_edge_case_rows(spark):
+    # Made-up listings, one per cleaning rule.
     base = dict(brewery_type="micro", city="Austin", state_province="Texas")
     rows = [
         dict(base, id="1", country="United States", longitude=-97.75),
