@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hopline.functions.geo import haversine_km
 from hopline.operators import geo, history, landing_files, learning, matching, metrics, pagelog, paging, profile, sketches
 from hopline.operators.cleaning import silver_rows
-from hopline.plans import landing, layers, refresh
+from hopline.plans import landing, layers, refresh, upsert
 from hopline.session import scratch_path
 from hopline.sources.files import preview, read_json, read_parquet, write_json_lines, write_parquet
 from hopline.spec import GOLD_COUNT, GOLD_KEYS
@@ -221,8 +221,9 @@ def latest_snapshot_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The current table after upserting each landed day in order."""
-    return history.silver_upsert_merge(_records(spark, root))
+    """The current table after upserting each landed day in order, written
+    after every day into a new table under the checkpoint folder."""
+    return upsert.upsert_history(spark, _records(spark, root), scratch_path(spark, "current"))
 
 
 # ---- locations and distances ------------------------------------------------

@@ -92,3 +92,22 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, jpath = _hadoop_fs(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small marker file, None when it does not exist."""
+    fs, jpath = _hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    reader = spark.sparkContext._jvm.java.io.BufferedReader(
+        spark.sparkContext._jvm.java.io.InputStreamReader(fs.open(jpath), "UTF-8")
+    )
+    try:
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(str(line))
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        reader.close()

@@ -243,3 +243,18 @@ def test_json_files_read_in_their_layout(spark, scratch):
     write_json_lines(arr, f"{scratch}/out")
     back = read_json(spark, f"{scratch}/out")
     assert "n" in back.columns and back.where(F.col("n").isNotNull()).count() == 0
+
+
+def test_day_by_day_upsert_equals_the_aggregate_and_reruns_are_no_ops(spark, sf, scratch):
+    from hopline.operators import history
+    from hopline.plans import upsert
+
+    records = brewery_records(spark, sf)
+    table = f"{scratch}/current"
+    out = upsert.upsert_history(spark, records, table)
+    assert _same(out, history.silver_upsert_merge(records))
+    day_rows = upsert.best_rows_per_day(records)
+    last = upsert.merged_through(spark, table)
+    before = spark_rows(spark.read.parquet(table))[1]
+    assert upsert.upsert_day(spark, day_rows, last, table) is False
+    assert sorted(spark_rows(spark.read.parquet(table))[1], key=repr) == sorted(before, key=repr)
