@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,9 +46,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the checkpoint folder and return a
     DataFrame that reads it back, so iterative plans do not grow and lost
-    executors do not force recomputation from the start."""
+    executors do not force recomputation from the start.
+
+    The rows are persisted while the checkpoint is written, so the plan runs
+    once rather than once for the action and again for the checkpoint files;
+    the persisted copy is dropped as soon as the files exist."""
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
