@@ -285,7 +285,7 @@ def coordinate_outliers(records: DataFrame, locations: DataFrame, max_km: float
     )
 
 
-def geo_kmeans_clusters(locations: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 30) -> DataFrame:
+def geo_kmeans_clusters(locations: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 20) -> DataFrame:
     """Regional groups by k-means on the unit-sphere vectors of the locations
     (so longitudes wrap correctly), fitted with Spark ML's distributed
     k-means.  Returns each id's cluster, its centre and the distance to it."""

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopline.functions.text import digits_only, loose_form, normalise_country, url_host
+from hopline.session import cut_lineage
 
 
 @dataclass
@@ -59,7 +60,9 @@ def brewery_type_classifier(records: DataFrame, types: DataFrame) -> ModelResult
     codes = types.select(F.col("brewery_type").alias("_code"))
     known = listings.join(codes, listings.brewery_type == codes._code, "left_semi")
     unknown = listings.join(codes, listings.brewery_type == codes._code, "left_anti")
-    data = _type_features(known)
+    # Features are materialised once: fitting, held-out scoring and the
+    # baseline all read them.
+    data = cut_lineage(_type_features(known))
     train, test = data.where(~_held_out(F.col("id"))), data.where(_held_out(F.col("id")))
     indexer = StringIndexer(inputCol="brewery_type", outputCol="label", handleInvalid="keep").fit(train)
     # Multinomial naive Bayes: one distributed pass of token counts per type,
@@ -133,11 +136,12 @@ def duplicate_listing_matcher(records: DataFrame, candidates: DataFrame, distanc
         .cast("double")
         .alias("label"),
     )
+    feats = cut_lineage(feats)
     inputs = ["name_sim", "same_street", "same_postcode", "km", "no_distance"]
     train = feats.where(~_held_out(F.concat_ws("|", "id_a", "id_b")))
     test = feats.where(_held_out(F.concat_ws("|", "id_a", "id_b")))
     pipe = Pipeline(
-        stages=[VectorAssembler(inputCols=inputs, outputCol="features"), LogisticRegression(maxIter=50, regParam=0.01)]
+        stages=[VectorAssembler(inputCols=inputs, outputCol="features"), LogisticRegression(maxIter=30, regParam=0.01)]
     )
     if train.limit(1).count() == 0 or train.select("label").distinct().count() < 2:
         scored = feats.withColumn("score", F.lit(None).cast("double"))

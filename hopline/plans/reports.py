@@ -20,7 +20,7 @@ from hopline.functions.geo import haversine_km
 from hopline.operators import geo, history, landing_files, learning, matching, metrics, pagelog, paging, profile, sketches
 from hopline.operators.cleaning import silver_rows
 from hopline.plans import landing, layers, refresh, upsert
-from hopline.session import scratch_path
+from hopline.session import cut_lineage, scratch_path
 from hopline.sources.files import preview, read_json, read_parquet, write_json_lines, write_parquet
 from hopline.spec import GOLD_COUNT, GOLD_KEYS
 from hopline.streaming import jobs as streams
@@ -488,10 +488,10 @@ def brewery_type_classifier(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_listing_matcher(spark: SparkSession, root: str) -> DataFrame:
     """Candidate duplicate-listing pairs scored by a learned model."""
     records = _records(spark, root)
+    locs = cut_lineage(geo.brewery_locations(records))
     near = matching.near_duplicate_pairs(records).select("id_a", "id_b")
-    close = geo.breweries_within_radius(geo.brewery_locations(records))
-    candidates = near.unionByName(close.select("id_a", "id_b")).distinct()
-    locs = geo.brewery_locations(records)
+    close = geo.breweries_within_radius(locs)
+    candidates = cut_lineage(near.unionByName(close.select("id_a", "id_b")).distinct())
     la = locs.select(F.col("id").alias("id_a"), F.col("latitude").alias("lat_a"), F.col("longitude").alias("lon_a"))
     lb = locs.select(F.col("id").alias("id_b"), F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b"))
     dist = candidates.join(la, "id_a").join(lb, "id_b").select(
