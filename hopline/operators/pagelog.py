@@ -121,12 +121,14 @@ def late_page_report(pages_log: DataFrame, late_after_s: int = 3600) -> DataFram
     delay, and those logged after 04:00 of the next day."""
     rows = unique_fetches(pages_log.select("fetch_id", "feed_id", "run_day", "fetched_at", "stored_at"))
     delay = F.unix_micros("stored_at") - F.unix_micros("fetched_at")
-    next_run = F.timestamp_add("HOUR", F.lit(28), F.col("run_day").cast("timestamp"))
+    # 04:00 UTC of the day after run_day, in epoch microseconds, so the
+    # session's time zone plays no part.
+    next_run = (F.unix_date("run_day").cast("bigint") + 1) * 86_400_000_000 + 4 * 3_600_000_000
     return rows.groupBy("feed_id", "run_day").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_if(delay > late_after_s * 1_000_000).alias("late"),
         F.floor(F.max(delay) / 1_000_000).cast("bigint").alias("max_delay_s"),
-        F.count_if(F.col("stored_at") > next_run).alias("late_after_next_run"),
+        F.count_if(F.unix_micros("stored_at") > next_run).alias("late_after_next_run"),
     )
 
 
