@@ -69,7 +69,9 @@ def body_kind(body: Column) -> Column:
 def element_count(body: Column) -> Column:
     """Number of array elements, NULL when the body is not a JSON array."""
     recs = json_records(body)
-    return F.when(recs.isNotNull(), F.size(recs)).otherwise(F.size(json_array(body))).cast("int")
+    arr = json_array(body)
+    # Guarded so a non-array gives NULL whatever the session's size-of-null rule.
+    return F.when(recs.isNotNull(), F.size(recs)).when(arr.isNotNull(), F.size(arr)).cast("int")
 
 
 def field_text(v: Column, name: str) -> Column:
