@@ -247,3 +247,23 @@ SELECT country, silver_rows, gold_total, gold_groups, silver_rows = gold_total A
 """
 
 GOLD_FOR_COUNTRY_SQL = f"SELECT {_KEYS}, total_breweries FROM ({GOLD_COUNTS_SQL}) WHERE country = 'Norvania'"
+
+
+def partition_balance(silver: DataFrame, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Silver rows per country partition, their share of all rows, and the
+    number of files of about ``rows_per_file`` rows that partition should be
+    written as, to spot countries that need splitting over several tasks."""
+    per = silver.groupBy("country").agg(F.count(F.lit(1)).alias("rows"))
+    everything = Window.partitionBy()
+    return per.select(
+        "country",
+        "rows",
+        (F.col("rows") / F.sum("rows").over(everything)).alias("share"),
+        F.ceil(F.col("rows") / F.lit(rows_per_file)).cast("bigint").alias("suggested_files"),
+    )
+
+
+PARTITION_BALANCE_SQL = f"""
+WITH p AS (SELECT country, count(*) AS rows FROM ({SILVER_ROWS_SQL}) GROUP BY country)
+SELECT country, rows, rows / sum(rows) OVER () AS share, CAST(ceil(rows / 1000000) AS BIGINT) AS suggested_files FROM p
+"""

@@ -353,3 +353,38 @@ SELECT r.feed_id, r.run_day, r.attempt, r.page,
        coalesce(pf.status, 404) AS status, coalesce(pf.body, '') AS body
 FROM req r LEFT JOIN pf USING (feed_id, run_day, attempt, page) LEFT JOIN brewery_feeds b USING (feed_id)
 """
+
+
+def landing_freshness(pages_log: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Per feed: the latest run day that landed, the latest run day in the
+    log, and how many logged runs after the last landed one did not land
+    (0 when the newest run landed).  Feeds that never landed show NULL."""
+    facts = log_facts(pages_log)
+    landed = landed_attempts(page_cutoff(attempt_pages(facts))).groupBy("feed_id").agg(
+        F.max("run_day").alias("last_landed_day")
+    )
+    runs = facts.select(*RUN_KEY).distinct()
+    per = runs.join(landed, "feed_id", "left").groupBy("feed_id").agg(
+        F.max("run_day").alias("last_run_day"),
+        F.first("last_landed_day").alias("last_landed_day"),
+        F.count_if(F.col("last_landed_day").isNull() | (F.col("run_day") > F.col("last_landed_day"))).alias(
+            "runs_not_landed_since"
+        ),
+    )
+    return feeds.select("feed_id", "feed_name").join(per, "feed_id", "left").select(
+        "feed_id",
+        "feed_name",
+        "last_landed_day",
+        "last_run_day",
+        F.coalesce("runs_not_landed_since", F.lit(0)).cast("bigint").alias("runs_not_landed_since"),
+    )
+
+
+LANDING_FRESHNESS_SQL = PAGE_FACTS_SQL + LANDED_CTES_SQL + """,
+runs AS (SELECT DISTINCT feed_id, run_day FROM brewery_pages),
+ll AS (SELECT feed_id, max(run_day) AS last_landed_day FROM landed GROUP BY feed_id)
+SELECT b.feed_id, b.feed_name, ll.last_landed_day, max(r.run_day) AS last_run_day,
+       count(r.run_day) FILTER (WHERE ll.last_landed_day IS NULL OR r.run_day > ll.last_landed_day) AS runs_not_landed_since
+FROM brewery_feeds b LEFT JOIN ll USING (feed_id) LEFT JOIN runs r USING (feed_id)
+GROUP BY b.feed_id, b.feed_name, ll.last_landed_day
+"""

@@ -109,6 +109,11 @@ def gold_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return metrics.gold_reconciliation(silver, metrics.gold_counts(silver))
 
 
+def silver_partition_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows, share and suggested file count per country partition."""
+    return metrics.partition_balance(_silver(spark, root))
+
+
 def gold_for_country(spark: SparkSession, root: str, country: str = "Norvania") -> DataFrame:
     """Gold rows of one country, read from the partitioned gold table so that
     only that country's folder is scanned."""
@@ -321,6 +326,11 @@ def page_log_gaps(spark: SparkSession, root: str) -> DataFrame:
     return pagelog.page_log_gaps(_pages(spark, root))
 
 
+def landing_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed: latest landed run day, latest run day and runs not landed since."""
+    return pagelog.landing_freshness(_pages(spark, root), brewery_feeds(spark, root))
+
+
 def paged_api_scan(spark: SparkSession, root: str) -> DataFrame:
     """The requests a sequential scan would issue, answered from the page log."""
     return pagelog.logged_page_requests(_pages(spark, root), brewery_feeds(spark, root))

@@ -20,6 +20,7 @@ CASES = {
     "conflicting_ids": (reports.conflicting_ids, metrics.CONFLICTING_IDS_SQL),
     "gold_reconciliation": (reports.gold_reconciliation, metrics.GOLD_RECONCILIATION_SQL),
     "gold_for_country": (reports.gold_for_country, metrics.GOLD_FOR_COUNTRY_SQL),
+    "silver_partition_balance": (reports.silver_partition_balance, metrics.PARTITION_BALANCE_SQL),
     "country_spelling_variants": (reports.country_spelling_variants, profile.COUNTRY_SPELLING_VARIANTS_SQL),
     "coordinate_quality": (reports.coordinate_quality, profile.COORDINATE_QUALITY_SQL),
     "hot_key_skew_report": (reports.hot_key_skew_report, profile.HOT_KEY_SKEW_REPORT_SQL),
