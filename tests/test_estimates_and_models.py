@@ -121,6 +121,8 @@ def test_scan_api_with_a_fetcher_stops_at_first_empty_page(spark, scratch):
     assert seen == [(1, 1, 200), (1, 2, 200), (1, 3, 200), (1, 4, 200), (2, 1, 200), (2, 2, 500)]
     staged = spark.read.parquet(f"{scratch}/stage")
     assert staged.where((F.col("attempt") == 1) & (F.col("page") == 5)).count() == 0
+    # One page per attempt per wave: four waves were needed for attempt 1.
+    assert sorted(r.wave for r in staged.select("wave").distinct().collect()) == [1, 2, 3, 4]
 
 
 def test_page_log_reports_have_feeds_without_responses(spark, sf):
@@ -153,7 +155,7 @@ def test_land_from_api_retries_a_failed_run(spark, scratch):
     assert os.path.exists(marker)
     assert sorted(r.id for r in landed.collect()) == ["a", "b"]
     assert [r.longitude for r in landed.where(F.col("id") == "a").collect()] == [1.5]
-    staged = spark.read.parquet(f"{scratch}/stage")
+    staged = spark.read.schema("attempt int").parquet(f"{scratch}/stage")
     assert sorted(r.attempt for r in staged.select("attempt").distinct().collect()) == [1, 2]
 
     def always_failing(url, timeout):
