@@ -258,3 +258,15 @@ def test_day_by_day_upsert_equals_the_aggregate_and_reruns_are_no_ops(spark, sf,
     before = spark_rows(spark.read.parquet(table))[1]
     assert upsert.upsert_day(spark, day_rows, last, table) is False
     assert sorted(spark_rows(spark.read.parquet(table))[1], key=repr) == sorted(before, key=repr)
+
+
+def test_json_lines_keep_non_ascii_and_nulls_as_written(spark, sf, scratch):
+    from hopline.sources.files import write_json_lines
+
+    records = brewery_records(spark, sf)
+    write_json_lines(records, f"{scratch}/snap")
+    text = spark.read.text(f"{scratch}/snap")
+    assert text.where(F.col("value").rlike("[^\\\\x00-\\\\x7F]")).count() > 0
+    assert text.where(F.col("value").contains("\\\\u00")).count() == 0
+    assert text.where(F.col("value").contains('"address_3":null')).count() > 0
+    assert text.count() == records.count()
