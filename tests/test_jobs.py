@@ -266,7 +266,7 @@ def test_json_lines_keep_non_ascii_and_nulls_as_written(spark, sf, scratch):
     records = brewery_records(spark, sf)
     write_json_lines(records, f"{scratch}/snap")
     text = spark.read.text(f"{scratch}/snap")
-    assert text.where(F.col("value").rlike("[^\\\\x00-\\\\x7F]")).count() > 0
-    assert text.where(F.col("value").contains("\\\\u00")).count() == 0
+    assert text.where(F.col("value").rlike("[^\\x00-\\x7F]")).count() > 0
+    assert text.where(F.col("value").contains("\\u00")).count() == 0
     assert text.where(F.col("value").contains('"address_3":null')).count() > 0
     assert text.count() == records.count()
