@@ -117,8 +117,13 @@ def decode_records(bodies: DataFrame, keep: list[str]) -> DataFrame:
 def records_of_pages(pages_log: DataFrame, accepted: DataFrame) -> DataFrame:
     """Decode the bodies of the ``accepted`` pages (fetch_id, feed_id,
     run_day, page) into records.  Only these bodies are parsed a second time."""
-    keys = accepted.select("fetch_id", "feed_id", "run_day", "page")
-    bodies = unique_fetches(pages_log.select("fetch_id", "body")).join(keys, "fetch_id")
+    # Keep only the accepted responses first (a semi-join on fetch_id), so
+    # bodies of failed attempts and of pages past a stop are never hashed or
+    # shuffled; then drop logged copies.
+    keys = accepted.select("fetch_id")
+    bodies = unique_fetches(
+        pages_log.select("fetch_id", "feed_id", "run_day", "page", "body").join(keys, "fetch_id", "left_semi")
+    )
     return decode_records(bodies, ["feed_id", "run_day", "page"])
 
 
