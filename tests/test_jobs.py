@@ -270,3 +270,21 @@ def test_json_lines_keep_non_ascii_and_nulls_as_written(spark, sf, scratch):
     assert text.where(F.col("value").contains("\\u00")).count() == 0
     assert text.where(F.col("value").contains('"address_3":null')).count() > 0
     assert text.count() == records.count()
+
+
+def test_page_landing_stream_restarts_without_losing_or_repeating(spark, sf, scratch):
+    from hopline.operators import paging
+    from hopline.streaming import jobs as streams
+
+    pages = brewery_pages(spark, sf)
+    cut = sorted(r[0] for r in pages.select("stored_at").collect())[pages.count() // 2]
+    src_dir = f"{scratch}/pages"
+    # The log arrives in two deliveries ordered by arrival time; copies of a
+    # fetch_id and late rows fall on either side.
+    pages.where(F.col("stored_at") < cut).write.parquet(f"{src_dir}/delivery=1")
+    src = streams.StreamSource(f"{src_dir}/*", pages.schema)
+    paths = streams.StreamPaths.under(f"{scratch}/landing")
+    streams.stream_page_landing(spark, src, paths)
+    pages.where(F.col("stored_at") >= cut).write.parquet(f"{src_dir}/delivery=2")
+    out = streams.stream_page_landing(spark, src, paths)
+    assert diff(out, sf, paging.LANDING_RECORDS_SQL) == ""
