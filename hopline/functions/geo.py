@@ -46,3 +46,12 @@ def usable_location(lat: Column, lon: Column) -> Column:
         & lat.between(-90.0, 90.0)
         & lon.between(-180.0, 180.0)
     )
+
+
+def exact_mean(c: Column | str) -> Column:
+    """Mean of a coordinate column computed in exact decimal arithmetic, so
+    the result does not depend on the order in which partial sums from
+    different tasks are combined (a double sum can differ in its last bits
+    from run to run)."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.avg(col.cast("decimal(38,18)")).cast("double")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopline import session as S
-from hopline.functions.geo import EARTH_RADIUS_KM, chord_for_km, haversine_km, unit_vector, usable_location
+from hopline.functions.geo import EARTH_RADIUS_KM, chord_for_km, exact_mean, haversine_km, unit_vector, usable_location
 from hopline.functions.text import normalise_country, normalise_country_sql
 
 # Grid levels for the nearest-neighbour search: cube edges from about 10 m
@@ -249,8 +249,8 @@ def _place_centres(places: DataFrame, locations: DataFrame) -> DataFrame:
         places.join(locations, "id")
         .groupBy("country", "state_province", "city")
         .agg(
-            F.avg("latitude").alias("c_lat"),
-            F.avg("longitude").alias("c_lon"),
+            exact_mean("latitude").alias("c_lat"),
+            exact_mean("longitude").alias("c_lon"),
             F.count(F.lit(1)).alias("located"),
         )
     )
