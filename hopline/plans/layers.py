@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hopline.operators.cleaning import silver_rows
+from hopline.operators.cleaning import SILVER_ROWS_SQL, silver_rows
 from hopline.session import delete_own, scratch_path
 from hopline.operators.metrics import assert_reconciled, gold_counts, gold_reconciliation, sort_by_keys
 from hopline.sources.files import read_partitioned, swap_in, write_parquet
@@ -138,3 +138,20 @@ def partition_report(spark: SparkSession, path: str, spec: PipelineSpec = BREWER
     return table.groupBy(F.col(spec.partition_column).alias("partition_value")).agg(
         F.count(F.lit(1)).alias("row_count")
     )
+
+
+# ---- SQL statements of the same results (DuckDB), used as test oracles -----
+
+# Silver as read back from its partitioned table: '' country in the default
+# partition, whose folder value reads as NULL.
+PARTITIONED_SILVER_SQL = (
+    "SELECT * EXCLUDE (country_value), nullif(country_value, '') AS country_value FROM ("
+    + SILVER_ROWS_SQL
+    + ")"
+)
+
+PARTITION_REPORT_SQL = (
+    "SELECT nullif(country_value, '') AS partition_value, count(*) AS row_count FROM ("
+    + SILVER_ROWS_SQL
+    + ") GROUP BY 1"
+)

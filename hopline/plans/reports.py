@@ -510,3 +510,15 @@ def duplicate_listing_matcher(spark: SparkSession, root: str) -> DataFrame:
     result = learning.duplicate_listing_matcher(records, candidates, dist)
     log.info("listing matcher held-out accuracy %s on %d pairs", result.held_out_accuracy, result.held_out_rows)
     return result.predictions
+
+
+# ---- SQL statements of the same results (DuckDB), used as test oracles -----
+
+# A round trip through a sink returns the table itself.
+RECORDS_ROUND_TRIP_SQL = "SELECT * FROM brewery_records"
+
+PREVIEW_LIMIT_SQL = (
+    "SELECT id, country, state_province, city, brewery_type, landed_day FROM brewery_records "
+    "ORDER BY landed_day NULLS FIRST, id NULLS FIRST, country NULLS FIRST, state_province NULLS FIRST, "
+    "city NULLS FIRST, brewery_type NULLS FIRST LIMIT 20"
+)

@@ -288,3 +288,21 @@ def test_page_landing_stream_restarts_without_losing_or_repeating(spark, sf, scr
     pages.where(F.col("stored_at") >= cut).write.parquet(f"{src_dir}/delivery=2")
     out = streams.stream_page_landing(spark, src, paths)
     assert diff(out, sf, paging.LANDING_RECORDS_SQL) == ""
+
+
+@pytest.mark.parametrize(
+    "name,sql",
+    [
+        ("json_landing_sink", reports.RECORDS_ROUND_TRIP_SQL),
+        ("partitioned_parquet_scan", layers.PARTITIONED_SILVER_SQL),
+        ("preview_limit", reports.PREVIEW_LIMIT_SQL),
+    ],
+)
+def test_storage_queries_match_sql(spark, sf, name, sql):
+    assert diff(getattr(reports, name)(spark, sf), sf, sql) == ""
+
+
+def test_partition_report_matches_sql(spark, sf, scratch):
+    target = f"{scratch}/silver"
+    layers.silver_job(spark, table_path(sf, "brewery_records"), target)
+    assert diff(layers.partition_report(spark, target), sf, layers.PARTITION_REPORT_SQL) == ""
