@@ -55,7 +55,7 @@ def upsert_day(spark: SparkSession, day_rows: DataFrame, day: dt.date, table_pat
     if done is None:
         merged = incoming
     else:
-        current = spark.read.parquet(table_path)
+        current = spark.read.schema(day_rows.schema).parquet(table_path)
         merged = current.join(incoming.select("id_brewery"), "id_brewery", "left_anti").unionByName(incoming)
     staged = f"{table_path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     merged.write.parquet(staged)
