@@ -91,6 +91,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     cut after every round so long chains do not grow the plan."""
     current = S.cut_lineage(edges.where(F.col("u") != F.col("v")).select("u", "v").distinct())
     seen = _fingerprint(current)
+    if seen[0] == 0:
+        return current.select(F.col("u").alias("id"), F.col("v").alias("cluster_id"))
     for _ in range(max_rounds):
         current = S.cut_lineage(_small_star(_large_star(current)))
         now = _fingerprint(current)
