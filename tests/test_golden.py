@@ -104,3 +104,33 @@ def test_copies_and_repeated_pages(spark):
     log = _log(spark, [(1, 200, _page(2)), (1, 200, _page(5)), (2, 200, "[]")])
     log = log.unionByName(log.where(F.col("fetch_id") == 1))
     assert paging.landing_records(log).count() == 2
+
+
+def test_connected_components_on_long_chains(spark):
+    from hopline.operators.matching import connected_components
+
+    # A chain of 60 ids in shuffled order, a star and two separate pairs.
+    chain = [f"c{i:03d}" for i in range(60)]
+    order = chain[::7] + [c for c in chain if c not in chain[::7]]
+    edges = [(order[i], order[i + 1]) for i in range(len(order) - 1)]
+    edges += [("s0", f"s{i}") for i in range(1, 8)] + [("p1", "p2"), ("q2", "q1")]
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    expected = {}
+    for node in parent:
+        root = find(node)
+        members = sorted(n for n in parent if find(n) == root)
+        expected[node] = members[0]
+    df = spark.createDataFrame(edges, "u string, v string")
+    got = {r.id: r.cluster_id for r in connected_components(df).collect()}
+    assert got == expected
