@@ -134,3 +134,36 @@ def test_connected_components_on_long_chains(spark):
     df = spark.createDataFrame(edges, "u string, v string")
     got = {r.id: r.cluster_id for r in connected_components(df).collect()}
     assert got == expected
+
+
+def test_nearest_and_radius_match_brute_force_on_awkward_points(spark):
+    import math
+    import random
+
+    from hopline.operators import geo
+
+    rng = random.Random(5)
+    # Made-up locations: a dense cluster, points across the date line and near
+    # both poles, far-away singles, and listings stacked on one point.
+    pts = [(f"d{i:03d}", 52.0 + rng.random() * 0.002, 13.0 + rng.random() * 0.002) for i in range(60)]
+    pts += [(f"e{i}", rng.uniform(-1, 1), 179.9995 if i % 2 else -179.9995) for i in range(6)]
+    pts += [(f"n{i}", 89.9999, rng.uniform(-180, 180)) for i in range(4)]
+    pts += [(f"s{i}", -89.99, rng.uniform(-180, 180)) for i in range(3)]
+    pts += [(f"f{i}", rng.uniform(-60, 60), rng.uniform(-180, 180)) for i in range(20)]
+    pts += [(f"t{i}", 10.0, 10.0) for i in range(3)]
+    locs = spark.createDataFrame(pts, "id string, latitude double, longitude double")
+
+    def hav(a, b):
+        p1, p2 = math.radians(a[1]), math.radians(b[1])
+        dl = math.radians(b[2]) - math.radians(a[2])
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
+        return 2 * 6371.0 * math.asin(min(1.0, math.sqrt(h)))
+
+    got = {r.id: (r.nearest_id, r.distance_km) for r in geo.nearest_brewery(locs).collect()}
+    for p in pts:
+        best = min((hav(p, q), q[0]) for q in pts if q[0] != p[0])
+        assert got[p[0]][0] == best[1] or math.isclose(hav(p, next(q for q in pts if q[0] == got[p[0]][0])), best[0], rel_tol=1e-12)
+        assert math.isclose(got[p[0]][1], best[0], rel_tol=1e-9, abs_tol=1e-9)
+    pairs = {(r.id_a, r.id_b) for r in geo.breweries_within_radius(locs).collect()}
+    want = {(a[0], b[0]) for a in pts for b in pts if a[0] < b[0] and hav(a, b) <= 0.1}
+    assert pairs == want
