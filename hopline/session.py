@@ -120,3 +120,27 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         reader.close()
+
+
+def create_marker(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file unless it exists; false if it does.
+
+    Only one of several writers that try at once succeeds, on stores that can
+    create a file exclusively (HDFS, local disks, S3A with conditional writes)."""
+    fs, jpath = _hadoop_fs(spark, path)
+    if fs.exists(jpath):
+        return False
+    out = fs.create(jpath, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return True
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``, sorted; none if it doesn't exist."""
+    fs, jpath = _hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
