@@ -18,19 +18,17 @@ import base64
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 #: The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded pre-tokens that one Python worker remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -103,7 +101,7 @@ class ByteBPE:
         codes = {ord(letter): byte for byte, letter in self._letters.items()}
         size = self._processor.get_piece_size() - 1
         self._tokens = [self._processor.id_to_piece(i).translate(codes).encode("latin-1") for i in range(size)]
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> np.ndarray:
         parts = self._split(text or "")
@@ -113,15 +111,17 @@ class ByteBPE:
         new = [part for part in set(parts) if part not in known]
         if new:
             shown = [part.encode().decode("latin-1").translate(self._letters) for part in new]
-            known.update(zip(new, self._processor.encode(shown, num_threads=1)))
-        return np.fromiter(chain.from_iterable(map(known.__getitem__, parts)), np.int32)
+            ids = self._processor.encode(shown, num_threads=1)
+            known.update((part, struct.pack(f"<{len(own)}I", *own)) for part, own in zip(new, ids))
+        return np.frombuffer(b"".join(map(known.__getitem__, parts)), "<u4")
 
     def decode(self, ids: np.ndarray | None) -> bytes:
-        return b"" if ids is None else b"".join(map(self._tokens.__getitem__, ids))
+        return b"" if ids is None else b"".join(map(self._tokens.__getitem__, ids.tolist()))
 
 
 @lru_cache(maxsize=2)
-def _coder(model: bytes, split_pattern: str) -> ByteBPE:
+def coder(model: bytes, split_pattern: str = SPLIT_PATTERN) -> ByteBPE:
+    """The coder of a vocabulary, made once per Python worker."""
     return ByteBPE(model, split_pattern)
 
 
@@ -133,9 +133,9 @@ def encode(text: Column, model: bytes, split_pattern: str = SPLIT_PATTERN) -> Co
 
     @F.pandas_udf("array<int>")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = _coder(model, split_pattern)
+        bpe = coder(model, split_pattern)
         for texts in batches:
-            yield pd.Series([coder.encode(text) for text in texts], dtype=object)
+            yield pd.Series([bpe.encode(text).astype("int32") for text in texts], dtype=object)
 
     return encoded(text)
 
@@ -145,16 +145,22 @@ def decode(ids: Column, model: bytes) -> Column:
 
     @F.pandas_udf("binary")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = _coder(model, SPLIT_PATTERN)
+        bpe = coder(model)
         for rows in batches:
-            yield pd.Series([coder.decode(row) for row in rows], dtype=object)
+            yield pd.Series([bpe.decode(row) for row in rows], dtype=object)
 
     return decoded(ids)
 
 
-@F.pandas_udf(T.StringType())
-def ids_digest(ids: pd.Series) -> pd.Series:
-    """SHA-256 of the ids as little-endian unsigned 32-bit integers."""
-    import hashlib
+def encode_and_decode(text: Column, model: bytes, split_pattern: str = SPLIT_PATTERN) -> Column:
+    """A struct of the ``ids`` of ``text`` and the bytes that they stand for,
+    ``decoded``, for checks of the round trip in one pass."""
 
-    return ids.map(lambda row: hashlib.sha256(np.asarray(row, "<u4").tobytes()).hexdigest())
+    @F.pandas_udf("ids array<int>, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = coder(model, split_pattern)
+        for texts in batches:
+            ids = [bpe.encode(text) for text in texts]
+            yield pd.DataFrame({"ids": [i.astype("int32") for i in ids], "decoded": [bpe.decode(i) for i in ids]})
+
+    return both(text)

@@ -7,7 +7,10 @@ operator's full result over the whole table.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,13 +109,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Token counts of every document, with digests of its ids and of the text they decode to."""
+    """Token counts of every document, with digests of its ids (as little-endian
+    unsigned 32-bit integers) and of the bytes they decode to."""
     model = bpe_model()
+
+    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bpe = byte_bpe.coder(model)
+        for batch in batches:
+            rows = []
+            for text in batch["text"]:
+                ids = bpe.encode(text)
+                rows.append((len(ids), sha256(ids.astype("<u4").tobytes()).hexdigest(), sha256(bpe.decode(ids)).hexdigest()))
+            found = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+            yield pd.concat([batch[["doc_id"]], found], axis=1)
+
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
-    ids = docs.select("doc_id", byte_bpe.encode(F.col("text"), model).alias("ids"))
-    return ids.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        byte_bpe.ids_digest("ids").alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("ids"), model), 256).alias("decoded_sha256"),
-    )
+    return docs.mapInPandas(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
