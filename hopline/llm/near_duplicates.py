@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopline.llm.staging import staged
-from hopline.llm.text import WORDS, lower_ascii
+from hopline.llm.text import lower_words
 from hopline.operators.matching import connected_components
 
 #: Most fingerprints of one part of a shard.
@@ -34,13 +34,13 @@ def text_fingerprint(text: str | None, shingle_words: int = 3) -> int:
     """64 bits, each the majority among the text's shingle hashes; 0 without words."""
     import xxhash
 
-    words = WORDS.findall(lower_ascii(text or ""))
+    words = lower_words(text)
     if not words:
         return 0
     n = max(1, len(words) - shingle_words + 1)
     ones = np.zeros(64, np.int64)
     for start in range(0, n, 2**16):
-        shingles = (" ".join(words[i : i + shingle_words]) for i in range(start, min(n, start + 2**16)))
+        shingles = (b" ".join(words[i : i + shingle_words]) for i in range(start, min(n, start + 2**16)))
         hashes = np.array([xxhash.xxh64_intdigest(s, 42) for s in shingles], "<u8")
         ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
     return int(np.packbits(2 * ones > n, bitorder="little").view("<i8")[0])

@@ -7,7 +7,6 @@ for the plain ones, the optimiser adds a filter that makes the array once more.
 from __future__ import annotations
 
 import re
-import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,16 +15,13 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WORDS = re.compile(WORD_PATTERN)
 
-_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
+def lower_words(text: str | None) -> list[bytes]:
+    """The words of a text in UTF-8 with A-Z in lower case; none for a null.
 
-def lower_ascii(text: str) -> str:
-    """Lower-case A-Z only; every other letter stays as written."""
-    return text.translate(_LOWER) if not text.isascii() else text.lower()
-
-
-def lower_ascii_column(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    Bytes have just the rules wanted: only A-Z change case, and only the six
+    ASCII white-space characters part words."""
+    return (text or "").encode().lower().split()
 
 
 def words_column(text: Column) -> Column:
