@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopline.llm.staging import staged
+
 
 @dataclass(frozen=True)
 class SeedRules:
@@ -75,6 +77,7 @@ def leaks(
     hits = _seeds(words, rules, rules.step).join(F.broadcast(sought) if small else sought, "seed")
     # Hits on one alignment are one case, however many windows agree.
     cases = hits.select(F.col("id").alias("doc"), "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    cases = staged(cases, "alignments")
 
     suspects = words.join(cases.select("doc").distinct(), F.col("id").eqNullSafe(F.col("doc")), "left_semi")
     suspects = suspects.select(F.col("id").alias("doc_id_"), F.col("words").alias("doc_words"))
