@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded pre-tokens that one Python worker remembers before it starts afresh.
-REMEMBERED = 100_000
+REMEMBERED = 400_000
 
 
 def read_ranks(path: str) -> list[bytes]:
