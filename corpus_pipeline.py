@@ -71,12 +71,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> D
 def encode_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Add each text's ``token_ids``, their number ``n_tokens``, and ``intact``:
     whether they decode to the text.  A null text counts as empty."""
-    model = bpe_model()
-    coded = docs.select(F.struct("*").alias("row"), byte_bpe.encode_and_decode(F.col("text"), model).alias("coded"))
-    whole = F.col("coded.decoded") == F.encode(F.coalesce("row.text", F.lit("")), "UTF-8")
-    added = {"token_ids": F.col("coded.ids"), "n_tokens": F.size("coded.ids").cast("long"), "intact": whole}
-    kept = [F.col("row")[name].alias(name) for name in docs.columns if name not in added]
-    return coded.select(*kept, *[column.alias(name) for name, column in added.items()])
+    return byte_bpe.with_tokens(docs, "text", bpe_model())
 
 
 STAGES = [

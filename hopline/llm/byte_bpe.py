@@ -21,14 +21,22 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded pre-tokens that one Python worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
+
+#: Texts that are encoded before their ids leave Python.
+SLICE = 200
+
+#: What ``with_tokens`` adds.
+ADDED = {"token_ids": T.ArrayType(T.IntegerType()), "n_tokens": T.LongType(), "intact": T.BooleanType()}
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -152,15 +160,25 @@ def decode(ids: Column, model: bytes) -> Column:
     return decoded(ids)
 
 
-def encode_and_decode(text: Column, model: bytes, split_pattern: str = SPLIT_PATTERN) -> Column:
-    """A struct of the ``ids`` of ``text`` and the bytes that they stand for,
-    ``decoded``, for checks of the round trip in one pass."""
+def with_tokens(docs: DataFrame, text: str, model: bytes, split_pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``docs`` with ``token_ids``, their number ``n_tokens``, and ``intact``,
+    whether they decode to the text.  Columns that had these names are replaced.
 
-    @F.pandas_udf("ids array<int>, decoded binary")
-    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        bpe = coder(model, split_pattern)
-        for texts in batches:
-            ids = [bpe.encode(text) for text in texts]
-            yield pd.DataFrame({"ids": [i.astype("int32") for i in ids], "decoded": [bpe.decode(i) for i in ids]})
+    Rows go through Python a few at a time, so that long texts don't add up."""
 
-    return both(text)
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = coder(model, split_pattern)
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE):
+                rows = batch.slice(start, SLICE)
+                texts = [value or "" for value in rows.column(text).to_pylist()]
+                ids = [bpe.encode(value) for value in texts]
+                n = np.array([len(own) for own in ids])
+                lists = pa.ListArray.from_arrays(np.concatenate([[0], n.cumsum()]).astype("int32"), np.concatenate(ids).astype("int32"))
+                intact = [bpe.decode(own) == value.encode() for own, value in zip(ids, texts)]
+                columns = [rows.column(name) for name in kept]
+                yield pa.RecordBatch.from_arrays([*columns, lists, pa.array(n, pa.int64()), pa.array(intact)], names=[*kept, *ADDED])
+
+    kept = [name for name in docs.columns if name not in ADDED]
+    schema = T.StructType([*[docs.schema[name] for name in kept], *[T.StructField(name, kind) for name, kind in ADDED.items()]])
+    return docs.mapInArrow(encoded, schema)

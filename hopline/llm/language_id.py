@@ -155,4 +155,5 @@ def identify(text: Column, model: LanguageModel) -> Column:
     def identified(texts: pd.Series) -> pd.DataFrame:
         return judge(texts)
 
-    return identified(text)
+    # Else the optimiser would run it anew for each filter and column that uses it.
+    return identified.asNondeterministic()(text)
