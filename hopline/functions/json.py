@@ -24,21 +24,55 @@ INVALID = "invalid"  # not valid JSON (HTML, truncated text, '')
 _NUMBER_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
+# By default Spark takes single quotes and NaN, and ignores what follows the
+# first value.  So a text is parsed between brackets, with one more element at
+# the end: it is one valid JSON value only if exactly these two come out.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _only_value(c: Column, end: str, element: str) -> Column:
+    values = F.from_json(F.concat(F.lit("["), c, F.lit(f",{end}]")), f"array<{element}>", _STRICT)
+    return F.when(F.size(values) == 2, F.get(values, F.lit(0)))
+
+
 def json_array(c: Column) -> Column:
     """Elements of a JSON array as variants; NULL unless ``c`` is one valid array."""
-    return F.from_json(c, "array<variant>")
+    return _only_value(c, "[]", "array<variant>")
 
 
 def json_records(c: Column) -> Column:
     """A JSON array of objects parsed in one pass into maps of field ->
     variant.  NULL unless ``c`` is one valid array whose elements are all
     objects (or JSON null, which gives a NULL element)."""
-    return F.from_json(c, "array<map<string,variant>>")
+    return _only_value(c, "[]", "array<map<string,variant>>")
 
 
 def json_object(c: Column) -> Column:
     """One JSON object as a map of field -> variant; NULL for anything else."""
-    return F.from_json(c, "map<string,variant>")
+    return _only_value(c, "{}", "map<string,variant>")
+
+
+def json_value(c: Column) -> Column:
+    """Any one JSON value as a variant; NULL if ``c`` isn't valid JSON."""
+    values = F.try_parse_json(F.concat(F.lit("["), c, F.lit(",0]")))
+    second, third = (F.try_variant_get(values, f"$[{i}]", "variant") for i in (1, 2))
+    return F.when(second.isNotNull() & third.isNull(), F.try_variant_get(values, "$[0]", "variant"))
+
+
+def element_fields(c: Column, names: tuple[str, ...]) -> Column:
+    """Elements of a JSON array as structs of ``is_object`` and the named
+    fields, each NULL unless it is a JSON string.  Objects that repeat a key count."""
+
+    def text(v: Column) -> Column:
+        return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+    records = F.transform(
+        json_records(c), lambda m: F.struct(m.isNotNull().alias("is_object"), *[text(map_value(m, n)).alias(n) for n in names])
+    )
+    others = F.transform(
+        json_array(c), lambda v: F.struct(is_object(v).alias("is_object"), *[field_string(v, n).alias(n) for n in names])
+    )
+    return F.coalesce(records, others)
 
 
 def is_object(v: Column) -> Column:
@@ -51,7 +85,7 @@ def body_kind(body: Column) -> Column:
     into maps; the other parses run only for the rest."""
     recs = json_records(body)
     arr = json_array(body)
-    parsed = F.try_parse_json(body)
+    parsed = json_value(body)
     shape = F.schema_of_variant(parsed)
     return (
         F.when(recs.isNotNull() & (F.size(recs) == 0), F.lit(EMPTY))

@@ -139,15 +139,9 @@ def json_page_flatten(pages_log: DataFrame) -> DataFrame:
     """Every status-200 array body, one row per element, whatever its page or
     attempt: fetch_id, pos, is_object and the id/name/country strings."""
     bodies = unique_fetches(pages_log.where(F.col("status") == 200).select("fetch_id", "body"))
-    el = bodies.select("fetch_id", F.posexplode(J.json_array(F.col("body"))).alias("pos0", "el"))
-    return el.select(
-        "fetch_id",
-        (F.col("pos0") + 1).cast("int").alias("pos"),
-        J.is_object(F.col("el")).alias("is_object"),
-        J.field_string(F.col("el"), "id").alias("id"),
-        J.field_string(F.col("el"), "name").alias("name"),
-        J.field_string(F.col("el"), "country").alias("country"),
-    )
+    elements = J.element_fields(F.col("body"), ("id", "name", "country"))
+    el = bodies.select("fetch_id", F.posexplode_outer(elements).alias("pos0", "el")).where("el IS NOT NULL")
+    return el.select("fetch_id", (F.col("pos0") + 1).cast("int").alias("pos"), "el.*")
 
 
 def page_url(template: F.Column, page: F.Column, per_page: F.Column) -> F.Column:
