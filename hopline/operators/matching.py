@@ -86,21 +86,17 @@ def _fingerprint(edges: DataFrame) -> tuple[int, int]:
     return int(row[0]), int(row[1] or 0)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Per node of ``edges`` (u, v), its component's least node.  Lineage is
     cut after every round so long chains do not grow the plan."""
     current = S.cut_lineage(edges.where(F.col("u") != F.col("v")).select("u", "v").distinct())
     seen = _fingerprint(current)
     if seen[0] == 0:
         return current.select(F.col("u").alias("id"), F.col("v").alias("cluster_id"))
-    for _ in range(max_rounds):
+    before = None
+    while seen != before:
         current = S.cut_lineage(_small_star(_large_star(current)))
-        now = _fingerprint(current)
-        if now == seen:
-            break
-        seen = now
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        before, seen = seen, _fingerprint(current)
     # Converged: every node points at its component's least node.
     both = _both_ways(current)
     label = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("cluster_id"))

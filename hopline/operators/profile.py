@@ -98,8 +98,8 @@ def name_token_frequency(records: DataFrame) -> DataFrame:
     names over distinct (id, name) pairs."""
     pairs = records.where(F.col("name").isNotNull()).select("id", "name").distinct()
     tokens = pairs.select(
-        "id", F.explode(F.regexp_extract_all(F.lower("name"), F.lit(r"[\p{L}\p{Nd}]+"), 0)).alias("token")
-    )
+        "id", F.explode(F.regexp_extract_all("name", F.lit(r"[\p{L}\p{Nd}]+"), 0)).alias("token")
+    ).withColumn("token", F.lower("token"))
     return tokens.groupBy("token").agg(
         F.count_distinct("id").alias("breweries"), F.count(F.lit(1)).alias("occurrences")
     )
@@ -289,7 +289,7 @@ SELECT host, count(DISTINCT id) AS breweries, count(DISTINCT country) AS countri
 
 NAME_TOKEN_FREQUENCY_SQL = """
 WITH p AS (SELECT DISTINCT id, name FROM brewery_records WHERE name IS NOT NULL),
-t AS (SELECT id, unnest(regexp_extract_all(lower(name), '[\\p{L}\\p{Nd}]+')) AS token FROM p)
+t AS (SELECT id, lower(unnest(regexp_extract_all(name, '[\\p{L}\\p{Nd}]+'))) AS token FROM p)
 SELECT token, count(DISTINCT id) AS breweries, count(*) AS occurrences FROM t GROUP BY token
 """
 

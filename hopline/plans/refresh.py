@@ -43,6 +43,9 @@ class LayerPaths:
         return getattr(self, layer)
 
 
+LANDING_MARKER, UNFINISHED = "_LAYER_DONE", "unfinished"
+
+
 class RefreshError(RuntimeError):
     """A layer failed; earlier layers are complete, later ones untouched."""
 
@@ -51,25 +54,30 @@ class RefreshError(RuntimeError):
         super().__init__(f"refresh stopped in layer {layer!r}: {cause}")
 
 
-def latest_landed_runs(landed: DataFrame) -> DataFrame:
-    """Per feed, the records of its latest landed run day."""
-    latest = landed.groupBy("feed_id").agg(F.max("run_day").alias("run_day"))
-    return landed.join(latest, ["feed_id", "run_day"], "left_semi")
-
+def bronze_from_landing(records: DataFrame, runs: DataFrame) -> DataFrame:
+    """Bronze rows: the records of each feed's latest landed run, page and
+    position dropped.
 
-def bronze_from_landing(landed: DataFrame) -> DataFrame:
-    """Bronze rows: the latest landed run of each feed, page and position dropped."""
-    return latest_landed_runs(landed).select(*RUN_KEY, *API_FIELDS)
+    ``runs`` lists the runs of the current page log.  A feed of which none
+    landed has no rows, whatever earlier refreshes left in landing, and neither
+    has one whose latest run landed empty."""
+    latest = runs.where("landed").groupBy("feed_id").agg(F.max("run_day").alias("run_day"))
+    return records.join(latest, RUN_KEY, "left_semi").select(*RUN_KEY, *API_FIELDS)
 
 
 def _landing_step(spark: SparkSession, pages_log: DataFrame, paths: LayerPaths) -> None:
     # Each successful run replaces its own snapshot; failed runs are logged.
+    # Until it is done, the marker of an earlier refresh must not vouch for it.
+    marker = f"{paths.landing.rstrip('/')}/{LANDING_MARKER}"
+    if S.path_exists(spark, marker):
+        S.write_marker(spark, marker, UNFINISHED)
     landing.landing_job(spark, pages_log, paths.landing, raise_on_failed_runs=False)
-    S.write_marker(spark, f"{paths.landing.rstrip('/')}/_LAYER_DONE", "landing")
+    S.write_marker(spark, marker, "landing")
 
 
 def _bronze_step(spark: SparkSession, paths: LayerPaths) -> None:
-    write_parquet(bronze_from_landing(landing.read_landing(spark, paths.landing)), paths.bronze)
+    runs = spark.read.parquet(landing.runs_path(paths.landing))
+    write_parquet(bronze_from_landing(landing.read_landing(spark, paths.landing), runs), paths.bronze)
 
 
 def _silver_step(spark: SparkSession, paths: LayerPaths) -> None:
@@ -111,9 +119,9 @@ def first_stale_layer(spark: SparkSession, paths: LayerPaths, input_time: int |
     None when every layer is current."""
     prev = input_time
     for layer in LAYERS:
-        marker = "_LAYER_DONE" if layer == "landing" else "_SUCCESS"
-        t = S.modification_time(spark, f"{paths.of(layer).rstrip('/')}/{marker}")
-        if t is None or (prev is not None and t < prev):
+        marker = f"{paths.of(layer).rstrip('/')}/{LANDING_MARKER if layer == 'landing' else '_SUCCESS'}"
+        t = S.modification_time(spark, marker)
+        if t is None or layer == "landing" and S.read_text(spark, marker) == UNFINISHED or (prev is not None and t < prev):
             return layer
         prev = t
     return None

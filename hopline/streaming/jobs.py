@@ -163,16 +163,15 @@ def stream_page_landing(
         # The staged log is partitioned by run, so re-deciding the runs of
         # this batch reads only their folders, however long the log grows.
         batch = S.cut_lineage(batch)
-        touched = [tuple(r) for r in batch.select(*RUN_KEY).distinct().collect()]
-        if not touched:
+        touched = batch.select(*RUN_KEY).distinct()
+        if touched.isEmpty():
             return
         batch.write.mode("append").partitionBy(*RUN_KEY).parquet(log_path)
-        wanted = F.lit(False)
-        for feed_id, run_day in touched:
-            wanted = wanted | ((F.col("feed_id") == F.lit(feed_id)) & (F.col("run_day") == F.lit(run_day)))
-        log = spark.read.schema(src.schema).parquet(log_path).where(wanted)
+        log = spark.read.schema(src.schema).parquet(log_path).join(touched, RUN_KEY, "left_semi")
+        # A row without a page for each run: one that now has no records is replaced too.
         (
             landing_records(log)
+            .unionByName(touched, allowMissingColumns=True)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*RUN_KEY)
@@ -187,7 +186,7 @@ def stream_page_landing(
         .start()
     )
     _run_to_end(q)
-    out = spark.read.schema(LANDING_SCHEMA).parquet(paths.output)
+    out = spark.read.schema(LANDING_SCHEMA).parquet(paths.output).where("page IS NOT NULL")
     return out.select(*RUN_KEY, "page", "pos", *BREWERIES.api_fields)
 
 

@@ -121,8 +121,8 @@ def test_scan_api_with_a_fetcher_stops_at_first_empty_page(spark, scratch):
     assert seen == [(1, 1, 200), (1, 2, 200), (1, 3, 200), (1, 4, 200), (2, 1, 200), (2, 2, 500)]
     staged = spark.read.parquet(f"{scratch}/stage")
     assert staged.where((F.col("attempt") == 1) & (F.col("page") == 5)).count() == 0
-    # One page per attempt per wave: four waves were needed for attempt 1.
-    assert sorted(r.wave for r in staged.select("wave").distinct().collect()) == [1, 2, 3, 4]
+    # Each page up to the stop was asked for once.
+    assert sorted(r.page for r in staged.where("attempt = 1").collect()) == [1, 2, 3, 4]
 
 
 def test_page_log_reports_have_feeds_without_responses(spark, sf):
@@ -150,7 +150,7 @@ def test_land_from_api_retries_a_failed_run(spark, scratch):
         "feed_id long, run_day string, url_template string, per_page int",
     ).withColumn("run_day", F.to_date("run_day"))
     landed = landing.land_from_api(
-        spark, runs, flaky, f"{scratch}/landing", stage_path=f"{scratch}/stage", pause_seconds=0.0, timeout=1.0
+        spark, runs, flaky, f"{scratch}/landing", stage_path=f"{scratch}/stage", retry_wait_seconds=0.0, pause_seconds=0.0, timeout=1.0
     )
     assert os.path.exists(marker)
     assert sorted(r.id for r in landed.collect()) == ["a", "b"]
@@ -164,5 +164,5 @@ def test_land_from_api_retries_a_failed_run(spark, scratch):
     with pytest.raises(landing.LandingError, match="feed 7"):
         landing.land_from_api(
             spark, runs, always_failing, f"{scratch}/landing2", stage_path=f"{scratch}/stage2",
-            retries=1, pause_seconds=0.0, timeout=1.0,
+            retries=1, retry_wait_seconds=0.0, pause_seconds=0.0, timeout=1.0,
         )

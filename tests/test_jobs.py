@@ -1,5 +1,6 @@
 """Layer jobs, storage round trips, refreshes and streams."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -306,3 +307,28 @@ def test_partition_report_matches_sql(spark, sf, scratch):
     target = f"{scratch}/silver"
     layers.silver_job(spark, table_path(sf, "brewery_records"), target)
     assert diff(layers.partition_report(spark, target), sf, layers.PARTITION_REPORT_SQL) == ""
+
+
+def _log(spark, pages):
+    """A made-up page log of (feed, day, attempt, page, body) with status 200."""
+    rows = [(i, f, dt.date(2026, 3, d), a, p, 200, b) for i, (f, d, a, p, b) in enumerate(pages)]
+    return spark.createDataFrame(rows, "fetch_id long, feed_id long, run_day date, attempt int, page long, status int, body string")
+
+
+def test_a_run_that_lands_empty_replaces_its_records(spark, scratch):
+    a, b = '[{"id":"a"}]', '[{"id":"b"}]'
+    first = [(1, 1, 1, 1, a), (1, 1, 1, 2, "[]"), (2, 1, 1, 1, b), (2, 1, 1, 2, "[]")]
+    landed = landing.landing_job(spark, _log(spark, first), f"{scratch}/l")
+    assert sorted(r.id for r in landed.collect()) == ["a", "b"]
+    landed = landing.landing_job(spark, _log(spark, [*first, (1, 1, 2, 1, "[]")]), f"{scratch}/l")
+    assert [r.id for r in landed.collect()] == ["b"]
+
+
+def test_refresh_takes_only_runs_that_the_current_log_landed(spark, scratch):
+    rows = lambda name: f'[{{"id":"{name}","country":"{name}"}}]'
+    paths = refresh.LayerPaths.under(f"{scratch}/r")
+    first = [(f, 1, 1, p, rows(f"f{f}") if p == 1 else "[]") for f in (1, 2, 3) for p in (1, 2)]
+    assert refresh.full_refresh(spark, _log(spark, first), paths).count() == 3
+    # Feed 1 lands an empty run later, feed 2 now fails on every day, feed 3 stays.
+    second = [*[x for x in first if x[0] != 2], (1, 2, 1, 1, "[]"), (2, 1, 1, 1, "<html>")]
+    assert [r.country for r in refresh.full_refresh(spark, _log(spark, second), paths).collect()] == ["F3"]
