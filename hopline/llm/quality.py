@@ -34,7 +34,7 @@ class LineLimits:
     #: Distinct documents of one host that may share a line.
     documents: int = 20
     #: Least share of these documents that must differ in their other lines.
-    different: float = 0.5
+    different: float = 0.25
     #: Least share of a document's words outside furniture lines.
     remaining: float = 0.2
 
