@@ -168,6 +168,57 @@ def removed_breweries(records: DataFrame) -> DataFrame:
     )
 
 
+def type_transitions(records: DataFrame) -> DataFrame:
+    """Moves of ids from one brewery type to another between days on which they
+    have a type: how many, of how many ids, and the day of the latest."""
+    typed = records.where(F.trim("brewery_type") != "").select("id", "landed_day", F.lower("brewery_type").alias("to_type"))
+    daily = typed.groupBy("id", "landed_day").agg(F.max("to_type").alias("to_type"))
+    before = F.lag("to_type").over(Window.partitionBy("id").orderBy("landed_day"))
+    moves = daily.withColumn("from_type", before).where("from_type != to_type")
+    # Summed per id first, so that distinct ids need no set per pair of types.
+    per_id = moves.groupBy("from_type", "to_type", "id").agg(F.count("*").alias("n"), F.max("landed_day").alias("last_day"))
+    return per_id.groupBy("from_type", "to_type").agg(
+        F.sum("n").alias("transitions"), F.count("*").alias("ids"), F.max("last_day").alias("last_day")
+    )
+
+
+#: Landed days whose median is a country's usual size.
+USUAL_DAYS = 7
+
+
+class PartialSnapshotError(RuntimeError):
+    """The newest landed day lacks many breweries of some country."""
+
+
+def snapshot_volume_check(records: DataFrame) -> DataFrame:
+    """Per landed day but the first and country: distinct ids that day, the
+    median of the days before it, and whether more than a fifth is missing."""
+    # One value per landed day, so the list stays short at any data size.
+    days = [row[0] for row in records.select("landed_day").distinct().orderBy("landed_day").collect()]
+    ids = records.select(normalise_country("country").alias("country"), "landed_day", "id").distinct()
+    sizes = ids.groupBy("country", "landed_day").agg(F.count("*").alias("n")).groupBy("country").agg(
+        F.map_from_entries(F.collect_list(F.struct("landed_day", "n"))).alias("by_day")
+    )
+    every_day = F.array(*[F.lit(day) for day in days]).cast("array<date>")
+    all_sizes = sizes.select("country", F.transform(every_day, lambda day: F.coalesce(F.try_element_at("by_day", day), F.lit(0))).alias("sizes"), every_day.alias("days"))
+    rows = all_sizes.select("country", "sizes", F.posexplode("days").alias("i", "landed_day")).where("i > 0")
+    first = F.greatest(F.col("i") - USUAL_DAYS, F.lit(0))
+    earlier = rows.withColumn("earlier", F.array_sort(F.slice("sizes", first + 1, F.col("i") - first)))
+    k = F.size("earlier")
+    usual = (F.get("earlier", F.floor((k - 1) / 2).cast("int")) + F.get("earlier", F.floor(k / 2).cast("int"))) / F.lit(2.0)
+    judged = earlier.select("landed_day", "country", F.get("sizes", F.col("i")).alias("breweries"), usual.alias("usual"))
+    return judged.withColumn("suspicious", 5 * F.col("breweries") < 4 * F.col("usual"))
+
+
+def require_full_snapshot(records: DataFrame) -> None:
+    """Raise ``PartialSnapshotError`` when the newest landed day has lost more
+    than a fifth of some country; call it before publishing that day."""
+    newest = snapshot_volume_check(records).where((F.col("landed_day") == F.lit(last_landed_day(records))) & F.col("suspicious"))
+    lost = newest.agg(F.count("*"), F.min("country")).first()
+    if lost[0]:
+        raise PartialSnapshotError(f"{lost[0]} countries have lost over a fifth of their breweries, {lost[1]!r} among them")
+
+
 def latest_snapshot_silver(records: DataFrame) -> DataFrame:
     """Silver built from the rows of the greatest landed day only."""
     latest = records.where(F.col("landed_day") == F.lit(last_landed_day(records)))
@@ -272,3 +323,24 @@ r AS (
   FROM c)
 SELECT {", ".join(_SILVER_COLS)}, landed_day AS last_seen FROM r WHERE rk = 1
 """
+
+TYPE_TRANSITIONS_SQL = """
+WITH d AS (
+  SELECT id, landed_day, max(lower(brewery_type)) AS t FROM brewery_records
+  WHERE trim(brewery_type, ' ') <> '' GROUP BY ALL),
+m AS (SELECT id, landed_day, t, lag(t) OVER (PARTITION BY id ORDER BY landed_day) AS f FROM d)
+SELECT f AS from_type, t AS to_type, count(*) AS transitions, count(DISTINCT id) AS ids, max(landed_day) AS last_day
+FROM m WHERE f <> t GROUP BY ALL
+"""
+
+SNAPSHOT_VOLUME_CHECK_SQL = f"""
+WITH r AS (SELECT {_NORM_COUNTRY} AS country, landed_day, id FROM brewery_records),
+{_DAYS},
+g AS (SELECT landed_day, country FROM days CROSS JOIN (SELECT DISTINCT country FROM r)),
+n AS (SELECT g.landed_day, g.country, count(DISTINCT r.id) AS breweries FROM g LEFT JOIN r USING (landed_day, country) GROUP BY ALL),
+u AS (
+  SELECT *, median(breweries) OVER (PARTITION BY country ORDER BY landed_day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual
+  FROM n)
+SELECT landed_day, country, breweries, CAST(usual AS DOUBLE) AS usual, 5 * breweries < 4 * usual AS suspicious
+FROM u WHERE landed_day > (SELECT min(landed_day) FROM days)
+"""

@@ -215,6 +215,16 @@ def brewery_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     return history.brewery_history_scd2(_records(spark, root, cols))
 
 
+def type_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Moves of breweries between types, such as planned ones that opened."""
+    return history.type_transitions(_records(spark, root, ["id", "landed_day", "brewery_type"]))
+
+
+def snapshot_volume_check(spark: SparkSession, root: str) -> DataFrame:
+    """Landed days on which a country lost over a fifth of its usual breweries."""
+    return history.snapshot_volume_check(_records(spark, root, ["id", "landed_day", "country"]))
+
+
 def removed_breweries(spark: SparkSession, root: str) -> DataFrame:
     """Ids absent from the latest landed day, with their last day and country."""
     return history.removed_breweries(_records(spark, root, ["id", "landed_day", "country"]))

@@ -15,6 +15,8 @@ CASES = {
     "attribute_change_counts": (reports.attribute_change_counts, history.ATTRIBUTE_CHANGE_COUNTS_SQL),
     "brewery_history_scd2": (reports.brewery_history_scd2, history.BREWERY_HISTORY_SCD2_SQL),
     "silver_upsert_merge": (reports.silver_upsert_merge, history.SILVER_UPSERT_MERGE_SQL),
+    "type_transitions": (reports.type_transitions, history.TYPE_TRANSITIONS_SQL),
+    "snapshot_volume_check": (reports.snapshot_volume_check, history.SNAPSHOT_VOLUME_CHECK_SQL),
     "brewery_locations": (reports.brewery_locations, geo.BREWERY_LOCATIONS_SQL),
     "geo_grid_density": (reports.geo_grid_density, geo.GEO_GRID_DENSITY_SQL),
     "nearest_brewery": (reports.nearest_brewery, geo.NEAREST_BREWERY_SQL),
@@ -32,3 +34,15 @@ def test_matches_sql(spark, data_dir, name, which):
     root = os.path.join(data_dir, which)
     run, sql = CASES[name]
     assert diff(run(spark, root), root, sql) == ""
+
+
+def test_publishing_is_held_back_when_a_country_shrinks(spark):
+    full = [(str(i), day, "Norvania") for day in (1, 2, 3) for i in range(10)]
+    rows = lambda last: spark.createDataFrame(full + last, "id string, day int, country string").selectExpr(
+        "id", "country", "date_add(DATE'2026-01-01', day) AS landed_day"
+    )
+    history.require_full_snapshot(rows([(str(i), 4, " norvania") for i in range(8)]))
+    with pytest.raises(history.PartialSnapshotError, match="Norvania"):
+        history.require_full_snapshot(rows([(str(i), 4, "Norvania") for i in range(7)]))
+    with pytest.raises(history.PartialSnapshotError, match="Norvania"):
+        history.require_full_snapshot(rows([("a", 4, "Elsewhere")]))
