@@ -3,13 +3,15 @@ restartable and incremental variants.
 
 Every layer is written with a staged replace (new folder swapped in after a
 successful write), so a failed layer leaves the previous output of every
-layer readable, and a layer folder that exists is always complete.  A layer
-counts as current when its folder exists and is newer than its input's.
+layer readable.  Landing is replaced run by run instead, and a marker file says
+whether it is complete.  A layer counts as current when it is complete and newer
+than its input.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,13 +67,13 @@ def bronze_from_landing(records: DataFrame, runs: DataFrame) -> DataFrame:
     return records.join(latest, RUN_KEY, "left_semi").select(*RUN_KEY, *API_FIELDS)
 
 
-def _landing_step(spark: SparkSession, pages_log: DataFrame, paths: LayerPaths) -> None:
+def _landing_step(spark: SparkSession, land: Callable[[], DataFrame], paths: LayerPaths) -> None:
     # Each successful run replaces its own snapshot; failed runs are logged.
     # Until it is done, the marker of an earlier refresh must not vouch for it.
     marker = f"{paths.landing.rstrip('/')}/{LANDING_MARKER}"
     if S.path_exists(spark, marker):
         S.write_marker(spark, marker, UNFINISHED)
-    landing.landing_job(spark, pages_log, paths.landing, raise_on_failed_runs=False)
+    land()
     S.write_marker(spark, marker, "landing")
 
 
@@ -88,9 +90,9 @@ def _gold_step(spark: SparkSession, paths: LayerPaths) -> None:
     layers.gold_job(spark, paths.silver, paths.gold)
 
 
-def _run_from(spark: SparkSession, pages_log: DataFrame, paths: LayerPaths, first: str) -> None:
+def _run_from(spark: SparkSession, land: Callable[[], DataFrame], paths: LayerPaths, first: str) -> None:
     steps = {
-        "landing": lambda: _landing_step(spark, pages_log, paths),
+        "landing": lambda: _landing_step(spark, land, paths),
         "bronze": lambda: _bronze_step(spark, paths),
         "silver": lambda: _silver_step(spark, paths),
         "gold": lambda: _gold_step(spark, paths),
@@ -105,11 +107,32 @@ def _run_from(spark: SparkSession, pages_log: DataFrame, paths: LayerPaths, firs
             raise RefreshError(layer, e) from e
 
 
+def _land_log(spark: SparkSession, pages_log: DataFrame, paths: LayerPaths) -> Callable[[], DataFrame]:
+    return lambda: landing.landing_job(spark, pages_log, paths.landing, raise_on_failed_runs=False)
+
+
 def full_refresh(spark: SparkSession, pages_log: DataFrame, paths: LayerPaths) -> DataFrame:
     """Rebuild all four layers in order and return gold as stored.  Raises on
     an empty landing before anything is replaced, and stops at the first
     failed layer, naming it."""
-    _run_from(spark, pages_log, paths, "landing")
+    _run_from(spark, _land_log(spark, pages_log, paths), paths, "landing")
+    return layers.restore_partition_copy(layers.read_gold(spark, paths.gold))
+
+
+def refresh_from_api(
+    spark: SparkSession, runs: DataFrame, fetch: landing.Fetcher, paths: LayerPaths, **scan_options
+) -> DataFrame:
+    """``full_refresh`` from a live paged API: scan each of ``runs`` (feed_id,
+    run_day, url_template, per_page), again after a wait when it fails, and
+    rebuild all four layers.
+
+    Runs that failed every try have no rows and are listed beside landing, in
+    ``landing.runs_path``.  ``scan_options`` go to ``landing.land_from_api``."""
+
+    def land() -> DataFrame:
+        return landing.land_from_api(spark, runs, fetch, paths.landing, raise_on_failed_runs=False, **scan_options)
+
+    _run_from(spark, land, paths, "landing")
     return layers.restore_partition_copy(layers.read_gold(spark, paths.gold))
 
 
@@ -137,7 +160,7 @@ def resume_refresh(
     and is rebuilt; its staging leftovers are never read."""
     first = first_stale_layer(spark, paths, input_time)
     if first is not None:
-        _run_from(spark, pages_log, paths, first)
+        _run_from(spark, _land_log(spark, pages_log, paths), paths, first)
     return layers.restore_partition_copy(layers.read_gold(spark, paths.gold))
 
 

@@ -66,6 +66,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and, where it has one, its host."""
+    fs, jpath = _hadoop_fs(spark, path)
+    return str(fs.makeQualified(jpath).toString()).rstrip("/")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _hadoop_fs(spark, path)
     return bool(fs.exists(jpath))

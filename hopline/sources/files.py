@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,6 +114,35 @@ def read_json(
     return reader.json(path)
 
 
+def read_file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the text files below ``folder``, at any depth: ``line_id``
+    (unique), ``file_path`` below the folder, ``line_no`` from 1, and ``line``.
+
+    Lines end at a newline only.  Large files are read in blocks by several
+    tasks; lines are numbered from the blocks' line counts, so the text isn't
+    shuffled.  Files whose names start with ``_`` or ``.`` are left out, as Spark
+    does."""
+    text = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+    lines = text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("value").alias("line"),
+    )
+    # A block's lines have consecutive ids, as one task reads them in order.
+    blocks = lines.groupBy("file", "block").agg(F.min("line_id").alias("first_id"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("file").orderBy("block")) - F.col("n")
+    starts = blocks.select("file", "block", (before - F.col("first_id") + 1).alias("shift"))
+    # Spark escapes these paths but for the plus sign, which unescaping would turn into a space.
+    path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    return lines.join(starts, ["file", "block"]).select(
+        "line_id",
+        F.substr(path, F.lit(len(S.qualified_path(spark, folder)) + 2)).alias("file_path"),
+        (F.col("line_id") + F.col("shift")).alias("line_no"),
+        "line",
+    )
+
+
 def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -> DataFrame:
     """The first ``n`` rows for a quick look; repeatable when ``order_by`` is given."""
     if order_by:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hopline import session as S
 from hopline.operators import cleaning, metrics
 from hopline.plans import landing, layers, refresh, reports
-from hopline.sources.files import read_parquet, write_parquet
+from hopline.sources.files import read_file_lines, read_parquet, write_parquet
 from hopline.sources.tables import brewery_pages, brewery_records, table_path
 from tests.oracle import diff, spark_rows
 
@@ -332,3 +332,63 @@ def test_refresh_takes_only_runs_that_the_current_log_landed(spark, scratch):
     # Feed 1 lands an empty run later, feed 2 now fails on every day, feed 3 stays.
     second = [*[x for x in first if x[0] != 2], (1, 2, 1, 1, "[]"), (2, 1, 1, 1, "<html>")]
     assert [r.country for r in refresh.full_refresh(spark, _log(spark, second), paths).collect()] == ["F3"]
+
+
+def test_files_of_a_folder_are_read_in_numbered_lines(spark, scratch):
+    # Made-up files; the small blocks have several tasks read one file.
+    root = os.path.join(scratch, "raw 1+é%20")
+    long = [f"line {i} " + "x" * (i % 50) for i in range(3000)]
+    files = {"a/b c+d/é.jsonl": long, "top.txt": ["", "one\rtwo", ""], "a/empty.json": []}
+    for name, lines in files.items():
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with open(os.path.join(root, name), "w", newline="") as out:
+            out.writelines(f"{line}\n" for line in lines)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        found = read_file_lines(spark, root).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len({r.line_id for r in found}) == len(found)
+    assert sorted((r.file_path, r.line_no, r.line) for r in found) == sorted(
+        (name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1)
+    )
+
+
+def test_bronze_from_a_folder_without_records_keeps_the_last_table(spark, scratch):
+    # Made-up landing files.
+    folder, bronze, bad = f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/bad"
+    os.makedirs(f"{folder}/feed/day")
+    with open(f"{folder}/feed/day/1.jsonl", "w") as out:
+        out.write('{"id": "a"}\n\n[1]\n')
+    with open(f"{folder}/2.txt", "w") as out:
+        out.write('[{"id": "b"},\n{"id": "c"}]')
+    rows = landing.bronze_from_folder(spark, folder, bronze, bad).collect()
+    assert sorted((r.source_file, r.record_no, r.id) for r in rows) == [("2.txt", 1, "b"), ("2.txt", 2, "c"), ("feed/day/1.jsonl", 1, "a")]
+    assert [(r.file_path, r.line_no, r.reason) for r in spark.read.parquet(bad).collect()] == [("feed/day/1.jsonl", 3, "not_object")]
+    os.makedirs(f"{scratch}/blank")
+    with open(f"{scratch}/blank/1.jsonl", "w") as out:
+        out.write("no record\n")
+    with pytest.raises(landing.EmptyBronzeError):
+        landing.bronze_from_folder(spark, f"{scratch}/blank", bronze, bad)
+    assert spark.read.parquet(bronze).count() == 3
+
+
+def test_refresh_from_a_live_source(spark, scratch):
+    # A made-up source: feed 1 has two pages, feed 2 always fails.
+    def fetch(url, timeout):
+        feed, page, _ = url.split("/")
+        if feed == "2":
+            return 503, ""
+        return 200, {"1": '[{"id": "a", "country": " norvania"}]', "2": '[{"id": "b", "country": "Norvania"}]'}.get(page, "[]")
+
+    runs = spark.sql("SELECT id AS feed_id, DATE'2026-03-01' AS run_day, id || '/{}/{}' AS url_template, 1 AS per_page FROM range(1, 3)")
+    paths = refresh.LayerPaths.under(scratch)
+    options = dict(retries=1, pause_seconds=0.0, retry_wait_seconds=0.0)
+    for _ in range(2):
+        gold = refresh.refresh_from_api(spark, runs, fetch, paths, **options).collect()
+        assert [(r.country, r.total_breweries) for r in gold] == [("Norvania", 2)]
+    assert refresh.first_stale_layer(spark, paths) is None
+    assert {r.feed_id: r.landed for r in spark.read.parquet(landing.runs_path(paths.landing)).collect()} == {1: True, 2: False}
+    with pytest.raises(landing.EmptyLandingError):
+        refresh.refresh_from_api(spark, runs.where("feed_id = 2"), fetch, paths, **options)
+    assert refresh.layers.read_gold(spark, paths.gold).count() == 1
