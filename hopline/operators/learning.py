@@ -4,11 +4,9 @@
   words of the name, the website host and the place (multinomial naive
   Bayes over hashed tokens), then predicts it for listings whose type is
   missing or not a documented code.
-* ``duplicate_listing_matcher``: scores candidate pairs of listings (shared
-  normalised signature, or within 100 m) for being the same place.  The
-  tables carry no labelled pairs, so labels are derived with Spark from
-  contact details the features do not use: a pair sharing a ten-digit phone
-  number or a website host is labelled a match, any other candidate not.
+* ``duplicate_listing_matcher``: learns from the pairs of submitted listings
+  that editors have reviewed which listings describe one place, and scores
+  every pair that agrees in some contact detail or place and name.
 
 Both hold out a deterministic fifth of their examples (by a hash of the id)
 and report accuracy on it, so a change that hurts the model is visible.
@@ -22,10 +20,11 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopline.functions.text import digits_only, loose_form, normalise_country, url_host
+from hopline.functions.geo import haversine_km, usable_location
+from hopline.functions.text import digits_only, normalise_country, url_host
 from hopline.session import cut_lineage
 
 
@@ -92,67 +91,94 @@ def brewery_type_classifier(records: DataFrame, types: DataFrame) -> ModelResult
     return ModelResult(out, acc_row[0], int(acc_row[1]), baseline)
 
 
-def _listing_attributes(records: DataFrame) -> DataFrame:
-    """One row per id from its latest landed day (least values on ties)."""
-    attrs = F.struct(
-        loose_form("name").alias("nf"),
-        loose_form("street").alias("sf"),
-        F.coalesce("postal_code", F.lit("")).alias("pc"),
-        digits_only(F.coalesce("phone", F.lit(""))).alias("ph"),
-        F.coalesce(url_host("website_url"), F.lit("")).alias("host"),
+def _known(text: Column) -> Column:
+    return F.when(text != "", text)
+
+
+def listing_attributes(listings: DataFrame) -> DataFrame:
+    """Each listing's details in a form that can be compared, NULL where not known."""
+    plain = lambda column: _known(F.regexp_replace(F.lower(column), r"[^\p{L}\p{N}]", ""))
+    located = usable_location(F.col("latitude"), F.col("longitude"))
+    return listings.select(
+        "listing_id",
+        plain(F.regexp_replace(F.lower("name"), "^the ", "")).alias("name"),
+        plain(F.col("city")).alias("city"),
+        _known(F.regexp_extract("street", r"\d+", 0)).alias("house"),
+        _known(F.trim("postal_code")).alias("postcode"),
+        # The last ten digits leave out country codes.
+        _known(F.right(digits_only(F.coalesce("phone", F.lit(""))), F.lit(10))).alias("phone"),
+        _known(F.regexp_replace(url_host("website_url"), r"^www\.", "")).alias("site"),
+        F.when(located, F.col("latitude")).alias("latitude"),
+        F.when(located, F.col("longitude")).alias("longitude"),
     )
-    per_day = records.groupBy("id", "landed_day").agg(F.min(attrs).alias("a"))
-    return per_day.groupBy("id").agg(F.max(F.struct("landed_day", "a")).alias("m")).select("id", "m.a.*")
-
-
-def duplicate_listing_matcher(records: DataFrame, candidates: DataFrame, distances: DataFrame) -> ModelResult:
-    """Score candidate pairs (id_a, id_b) for describing the same place.
-
-    ``distances`` gives distance_km for located pairs (absent when either id
-    has no location)."""
-    attrs = _listing_attributes(records)
-    a = attrs.select(*[F.col(c).alias(f"a_{c}") for c in attrs.columns])
-    b = attrs.select(*[F.col(c).alias(f"b_{c}") for c in attrs.columns])
-    pairs = (
-        candidates.select("id_a", "id_b")
-        .distinct()
-        .join(a, F.col("id_a") == F.col("a_id"))
-        .join(b, F.col("id_b") == F.col("b_id"))
-        .join(distances.select("id_a", "id_b", "distance_km"), ["id_a", "id_b"], "left")
-    )
-    longest = F.greatest(F.length("a_nf"), F.length("b_nf"), F.lit(1))
-    feats = pairs.select(
-        "id_a",
-        "id_b",
-        (F.lit(1.0) - F.levenshtein("a_nf", "b_nf") / longest).alias("name_sim"),
-        (F.col("a_sf") == F.col("b_sf")).cast("double").alias("same_street"),
-        (F.col("a_pc") == F.col("b_pc")).cast("double").alias("same_postcode"),
-        F.coalesce(F.least(F.col("distance_km"), F.lit(10.0)), F.lit(10.0)).alias("km"),
-        F.col("distance_km").isNull().cast("double").alias("no_distance"),
-        (
-            ((F.length("a_ph") == 10) & (F.col("a_ph") == F.col("b_ph")))
-            | ((F.col("a_host") != "") & (F.col("a_host") == F.col("b_host")))
-        )
-        .cast("double")
-        .alias("label"),
-    )
-    feats = cut_lineage(feats)
-    inputs = ["name_sim", "same_street", "same_postcode", "km", "no_distance"]
-    train = feats.where(~_held_out(F.concat_ws("|", "id_a", "id_b")))
-    test = feats.where(_held_out(F.concat_ws("|", "id_a", "id_b")))
-    pipe = Pipeline(
-        stages=[VectorAssembler(inputCols=inputs, outputCol="features"), LogisticRegression(maxIter=30, regParam=0.01)]
+
+
+#: Side in degrees of the cells in which listings count as near each other.
+NEAR_CELL = 0.002
+
+
+def candidate_pairs(attributes: DataFrame) -> DataFrame:
+    """Pairs (listing_a < listing_b) that share a phone number, a postcode and
+    house number, a postcode or city and the start of the name, or a spot on the map.
+
+    Each key is as narrow as one place and its neighbours, so the pairs grow
+    with the listings and not with the size of a city."""
+    start = lambda n: F.left("name", F.lit(n))
+    cell = lambda c, shift: F.floor(F.col(c) / NEAR_CELL + shift)
+    # Two grids per axis, half a cell apart, so that no border parts near neighbours.
+    cells = [F.concat_ws(",", F.lit(f"spot{x}{y}"), cell("latitude", x / 2), cell("longitude", y / 2)) for x in (0, 1) for y in (0, 1)]
+    keys = [
+        F.concat(F.lit("phone "), "phone"),
+        F.concat(F.lit("house "), "postcode", F.lit(" "), "house"),
+        F.concat(F.lit("postcode "), "postcode", F.lit(" "), start(3)),
+        F.concat(F.lit("city "), "city", F.lit(" "), start(6)),
+        *[F.when(F.col("latitude").isNotNull(), c) for c in cells],
+    ]
+    keyed = attributes.select("listing_id", F.explode(F.array_compact(F.array(*keys))).alias("key"))
+    a, b = keyed.withColumnRenamed("listing_id", "listing_a"), keyed.withColumnRenamed("listing_id", "listing_b")
+    return a.join(b, "key").where("listing_a < listing_b").select("listing_a", "listing_b").distinct()
+
+
+def _pair_features(pairs: DataFrame, attributes: DataFrame) -> DataFrame:
+    """``pairs`` with, per detail, whether both sides know it and agree or differ."""
+    for side in "ab":
+        pairs = pairs.join(attributes.select(*[F.col(c).alias(c if c == "listing_id" else f"{side}_{c}") for c in attributes.columns])
+                           .withColumnRenamed("listing_id", f"listing_{side}"), f"listing_{side}")
+    km = haversine_km(F.col("a_latitude"), F.col("a_longitude"), F.col("b_latitude"), F.col("b_longitude"))
+    longest = F.greatest(F.length("a_name"), F.length("b_name"), F.lit(1))
+    same = {c: F.col(f"a_{c}") == F.col(f"b_{c}") for c in ("city", "house", "postcode", "phone", "site")} | {"spot": km < 0.3}
+    flag = lambda condition: F.coalesce(condition.cast("double"), F.lit(0.0))
+    return pairs.select(
+        "listing_a",
+        "listing_b",
+        "same_place",
+        F.coalesce(1 - F.levenshtein("a_name", "b_name") / longest, F.lit(0.0)).alias("name_similarity"),
+        *[flag(condition).alias(f"same_{c}") for c, condition in same.items()],
+        *[flag(~condition).alias(f"other_{c}") for c, condition in same.items()],
     )
-    if train.limit(1).count() == 0 or train.select("label").distinct().count() < 2:
-        scored = feats.withColumn("score", F.lit(None).cast("double"))
-        return ModelResult(scored.select("id_a", "id_b", "label", "score"), None, 0)
-    model = pipe.fit(train)
 
-    def score(df: DataFrame) -> DataFrame:
-        return model.transform(df).withColumn("score", vector_to_array("probability")[1])
 
-    acc = score(test).agg(
-        F.avg(((F.col("score") >= 0.5).cast("double") == F.col("label")).cast("double")), F.count(F.lit(1))
-    ).first()
-    out = score(feats).select("id_a", "id_b", F.col("label").cast("boolean").alias("label"), "score", *inputs)
-    return ModelResult(out, acc[0], int(acc[1]))
+def duplicate_listing_matcher(listings: DataFrame, reviewed: DataFrame) -> ModelResult:
+    """Score pairs of listings for describing one place: all candidates and all
+    ``reviewed`` pairs (listing_a, listing_b, same_place), from which it learns.
+
+    Pairs reviewed more than once count as one place if any review says so.
+    Raises ``ValueError`` unless there are reviewed pairs of both kinds."""
+    attributes = cut_lineage(listing_attributes(listings).dropDuplicates(["listing_id"]))
+    labels = reviewed.where("listing_a != listing_b AND same_place IS NOT NULL").groupBy(
+        F.least("listing_a", "listing_b").alias("listing_a"), F.greatest("listing_a", "listing_b").alias("listing_b")
+    ).agg(F.bool_or("same_place").alias("same_place"))
+    pairs = candidate_pairs(attributes).join(labels, ["listing_a", "listing_b"], "full")
+    features = cut_lineage(_pair_features(pairs, attributes))
+    known = features.where("same_place IS NOT NULL").withColumn("label", F.col("same_place").cast("double"))
+    held_out = _held_out(F.concat_ws("|", "listing_a", "listing_b"))
+    train = known.where(~held_out)
+    if train.select("label").distinct().count() < 2:
+        raise ValueError("reviewed pairs of both kinds are needed to learn from")
+    inputs = [c for c in features.columns if c not in ("listing_a", "listing_b", "same_place")]
+    assembled = VectorAssembler(inputCols=inputs, outputCol="features")
+    model = Pipeline(stages=[assembled, LogisticRegression(maxIter=50, regParam=0.01)]).fit(train)
+    scored = model.transform(features).withColumn("score", vector_to_array("probability")[1])
+    right = ((F.col("score") >= 0.5) == F.col("same_place")).cast("double")
+    accuracy, n = scored.where(F.col("same_place").isNotNull() & held_out).agg(F.avg(right), F.count("*")).first()
+    return ModelResult(scored.select("listing_a", "listing_b", "same_place", "score", *inputs), accuracy, int(n))

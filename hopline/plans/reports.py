@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from hopline.functions.geo import haversine_km
 from hopline.operators import geo, history, landing_files, learning, matching, metrics, pagelog, paging, profile, sketches
 from hopline.operators.cleaning import silver_rows
 from hopline.plans import landing, layers, refresh, upsert
@@ -30,6 +29,7 @@ from hopline.sources.tables import (
     brewery_records,
     brewery_types,
     landing_lines,
+    read_table,
     table_path,
 )
 
@@ -506,18 +506,9 @@ def brewery_type_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_listing_matcher(spark: SparkSession, root: str) -> DataFrame:
-    """Candidate duplicate-listing pairs scored by a learned model."""
-    records = _records(spark, root)
-    locs = cut_lineage(geo.brewery_locations(records))
-    near = matching.near_duplicate_pairs(records).select("id_a", "id_b")
-    close = geo.breweries_within_radius(locs)
-    candidates = cut_lineage(near.unionByName(close.select("id_a", "id_b")).distinct())
-    la = locs.select(F.col("id").alias("id_a"), F.col("latitude").alias("lat_a"), F.col("longitude").alias("lon_a"))
-    lb = locs.select(F.col("id").alias("id_b"), F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b"))
-    dist = candidates.join(la, "id_a").join(lb, "id_b").select(
-        "id_a", "id_b", haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b")).alias("distance_km")
-    )
-    result = learning.duplicate_listing_matcher(records, candidates, dist)
+    """Pairs of submitted listings with the probability that they describe one place."""
+    listings, reviewed = read_table(spark, root, "brewery_listings"), read_table(spark, root, "listing_pairs")
+    result = learning.duplicate_listing_matcher(listings, reviewed)
     log.info("listing matcher held-out accuracy %s on %d pairs", result.held_out_accuracy, result.held_out_rows)
     return result.predictions
 

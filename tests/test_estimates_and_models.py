@@ -87,12 +87,23 @@ def test_type_classifier_beats_majority_on_held_out(spark, sf):
     assert preds.where(F.col("predicted_type").isNull()).count() == 0
 
 
-def test_listing_matcher_scores_every_candidate(spark, data_dir):
-    root = os.path.join(data_dir, "odd")
-    out = reports.duplicate_listing_matcher(spark, root)
-    n = out.count()
-    assert n > 0
-    assert out.where(F.col("score").isNull() | (F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+def test_listing_matcher_finds_and_scores_repeated_listings(spark, sf):
+    listings, reviewed = spark.read.parquet(f"{sf}/brewery_listings.parquet"), spark.read.parquet(f"{sf}/listing_pairs.parquet")
+    found = learning.candidate_pairs(learning.listing_attributes(listings))
+    same = reviewed.where("same_place").select(F.least("listing_a", "listing_b").alias("listing_a"), F.greatest("listing_a", "listing_b").alias("listing_b")).distinct()
+    assert same.join(found, ["listing_a", "listing_b"]).count() >= 0.95 * same.count()
+    result = learning.duplicate_listing_matcher(listings, reviewed)
+    assert result.held_out_rows > 30 and result.held_out_accuracy >= 0.9
+    assert result.predictions.where("score IS NULL OR score < 0 OR score > 1").count() == 0
+    assert result.predictions.groupBy("listing_a", "listing_b").count().where("count > 1").count() == 0
+
+
+def test_listing_matcher_needs_reviewed_pairs_and_takes_odd_rows(spark, data_dir):
+    odd = os.path.join(data_dir, "odd")
+    assert reports.duplicate_listing_matcher(spark, odd).where("score IS NULL").count() == 0
+    listings, reviewed = spark.read.parquet(f"{odd}/brewery_listings.parquet"), spark.read.parquet(f"{odd}/listing_pairs.parquet")
+    with pytest.raises(ValueError, match="both kinds"):
+        learning.duplicate_listing_matcher(listings, reviewed.where("same_place"))
 
 
 def test_scan_api_with_a_fetcher_stops_at_first_empty_page(spark, scratch):
