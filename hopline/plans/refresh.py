@@ -1,5 +1,5 @@
 """The full refresh: page log -> landing -> bronze -> silver -> gold, and its
-restartable and incremental variants.
+restartable variant.
 
 Every layer is written with a staged replace (new folder swapped in after a
 successful write), so a failed layer leaves the previous output of every
@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopline import session as S
-from hopline.operators.cleaning import SILVER_ROWS_SQL, silver_rows
+from hopline.operators.cleaning import SILVER_ROWS_SQL
 from hopline.operators.paging import LANDING_RECORDS_SQL, RUN_KEY
 from hopline.plans import landing, layers
-from hopline.sources.files import overwrite_partitions, write_parquet
-from hopline.spec import API_FIELDS, BREWERIES
+from hopline.sources.files import write_parquet
+from hopline.spec import API_FIELDS
 
 log = logging.getLogger(__name__)
 
@@ -164,45 +164,6 @@ def resume_refresh(
     return layers.restore_partition_copy(layers.read_gold(spark, paths.gold))
 
 
-# ---- incremental gold -------------------------------------------------------
-
-
-def incremental_gold(spark: SparkSession, records: DataFrame, paths: LayerPaths) -> DataFrame:
-    """Build silver and gold from every landed day but the last, then add the
-    last day: only silver rows new to the table are appended, and only the
-    gold partitions of countries that gained rows are rewritten.  The result
-    equals gold built over the whole table."""
-    spec = BREWERIES
-    last = records.agg(F.max("landed_day")).first()[0]
-    before = records.where(F.col("landed_day") < F.lit(last))
-    layers.write_silver(silver_rows(before, spec), paths.silver, spec)
-    layers.write_gold(layers.build_gold(layers.read_silver(spark, paths.silver), spec), paths.gold, spec)
-
-    # Silver deduplicates raw projected rows over the whole history, so the
-    # new day only adds the projected rows not seen on any earlier day.
-    mapped = spec.source_columns
-    # EXCEPT DISTINCT compares NULL with NULL as equal, as silver's dedup does.
-    new_raw = records.where(F.col("landed_day") == F.lit(last)).select(*mapped).subtract(before.select(*mapped))
-    added = silver_rows(new_raw, spec)
-    added = S.cut_lineage(added)
-    changed = [r[0] for r in added.select(spec.partition_column).distinct().collect()]
-    if changed:
-        added.write.mode("append").partitionBy(spec.partition_column).parquet(paths.silver)
-        silver = layers.read_silver(spark, paths.silver)
-        part = F.col(spec.partition_column)
-        keys = [c for c in changed if c != ""]
-        pick = part.isin(*keys) if keys else F.lit(False)
-        if "" in changed:
-            pick = pick | part.isNull()
-        # Only the changed countries' folders are read (partition pruning)
-        # and only their gold partitions are replaced.
-        regold = layers.build_gold(layers.restore_partition_copy(silver.where(pick)), spec)
-        overwrite_partitions(regold, paths.gold, [spec.partition_column])
-    gold = layers.read_gold(spark, paths.gold)
-    return gold.select(*spec.group_keys, spec.count_column)
-
-
-
 # ---- SQL statement of the same result (DuckDB), used as a test oracle -------
 
 FULL_REFRESH_SQL = (

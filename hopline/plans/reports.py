@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hopline.operators import geo, history, landing_files, learning, matching, metrics, pagelog, paging, profile, sketches
 from hopline.operators.cleaning import silver_rows
-from hopline.plans import landing, layers, refresh, upsert
+from hopline.plans import directory, incremental, landing, layers, refresh, upsert
 from hopline.session import cut_lineage, scratch_path
 from hopline.sources.files import preview, read_json, read_parquet, write_json_lines, write_parquet
 from hopline.spec import GOLD_COUNT, GOLD_KEYS
@@ -434,8 +434,19 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_gold(spark: SparkSession, root: str) -> DataFrame:
     """Gold refreshed for a new landed day by rewriting only changed countries."""
-    paths = refresh.LayerPaths.under(scratch_path(spark, "incremental"))
-    return refresh.incremental_gold(spark, _records(spark, root), paths)
+    return incremental.incremental_gold(spark, _records(spark, root), scratch_path(spark, "history"), scratch_path(spark, "gold"))
+
+
+def master_directory(spark: SparkSession, root: str) -> DataFrame:
+    """The page log, the landing files and the bronze history merged into one
+    best record per brewery."""
+    lines = _lines(spark, root)
+    captures = [
+        landing.run_landing_job(spark, root).withColumn("day", F.col("run_day").cast("date")),
+        directory.file_days(bronze_job(spark, root), lines),
+        _records(spark, root).withColumn("day", F.col("landed_day")),
+    ]
+    return directory.master_directory(spark, captures, scratch_path(spark, "directory"))
 
 
 # ---- sketches and duplicate listings ------------------------------------------

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hopline import session as S
 from hopline.operators.cleaning import cleaned_row_values
-from hopline.sources.files import swap_in
+from hopline.sources.files import read_partitioned, swap_in, write_parquet
 from hopline.spec import BREWERIES
 
 _COLS = BREWERIES.silver_columns
@@ -66,9 +66,12 @@ def upsert_day(spark: SparkSession, day_rows: DataFrame, day: dt.date, table_pat
 
 def upsert_history(spark: SparkSession, records: DataFrame, table_path: str) -> DataFrame:
     """Merge every landed day in ascending order and return the table.  The
-    winning rows of all days are computed once and kept in the checkpoint
-    folder; each day then reads only its own slice."""
-    day_rows = S.cut_lineage(best_rows_per_day(records))
+    winning rows of all days are computed once and written with a folder per
+    day, so that each day reads only its own."""
+    best = best_rows_per_day(records)
+    winners = S.scratch_path(spark, "day-winners")
+    write_parquet(best.hint("rebalance", "last_seen"), winners, ["last_seen"])
+    day_rows = read_partitioned(spark, winners, best.schema)
     days = sorted(r[0] for r in day_rows.select("last_seen").distinct().collect())
     for day in days:
         upsert_day(spark, day_rows, day, table_path)
