@@ -4,10 +4,10 @@ Lines are normalised and hashed, and each host's distinct documents per line
 are counted.  Lines above the limits are page furniture.  They are taken out,
 and a document that keeps too little of its text is rejected.
 
-Copies of one page also share their lines, but they share all of them.  So a
-line counts as furniture only if the documents that hold it otherwise differ:
-each document is also known by its least line hash (the next one for that line
-itself), and enough different ones must stand beside the line.
+Copies of one page also share their lines, without making them furniture.  So
+documents are told apart by their own lines, and those without any count as one.
+A line is a document's own unless it is shared, or its start or end is: then it
+is a shared line in which some words were changed, as near copies have them.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hopline.llm.staging import staged
 from hopline.llm.text import WORDS, words_column
 
 _SYMBOLS = re.compile(r"[#*$%&|<>]")
@@ -31,10 +32,10 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 class LineLimits:
     """When a line is furniture, and how much of a text must remain."""
 
-    #: Distinct documents of one host that may share a line.
+    #: Documents of one host that may share a line, copies counted once.
     documents: int = 20
-    #: Least share of these documents that must differ in their other lines.
-    different: float = 0.25
+    #: The same for the start or end of a line.
+    ends: int = 10
     #: Least share of a document's words outside furniture lines.
     remaining: float = 0.2
 
@@ -79,14 +80,58 @@ def normal_line(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, key: str, text: str, host: str) -> DataFrame:
-    """Each document's lines with a word: hash, number of words, and the hash
-    of another line by which the document is known beside this one."""
-    lines = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda line: F.size(words_column(line)) > 0)
-    hashed = F.transform(lines, lambda line: F.struct(F.xxhash64(normal_line(line)).alias("line"), F.size(words_column(line)).alias("words")))
-    rows = docs.select(F.col(key).alias("key"), F.col(host).alias("host"), hashed.alias("lines"))
-    least = F.array_sort(F.array_distinct(F.col("lines.line")))
-    rows = rows.select("key", "host", F.get(least, F.lit(0)).alias("a"), F.get(least, F.lit(1)).alias("b"), F.explode_outer("lines").alias("l")).where("l IS NOT NULL")
-    return rows.select("key", "host", "l.line", "l.words", F.when(F.col("l.line") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("beside"))
+    """Each document's lines with a word: hashes of the line, its start and its
+    end, its number of words, and the hash of all the document's lines, ``page``."""
+    lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n")
+    counted = F.transform(lines, lambda line: F.struct(normal_line(line).alias("text"), F.size(words_column(line)).alias("words")))
+    parted = F.transform(
+        F.filter(counted, lambda line: line["words"] > 0),
+        lambda line: F.struct(F.xxhash64(line["text"]).alias("line"), line["words"].alias("words"), F.split(line["text"], " ").alias("parts")),
+    )
+
+    def hashed(line: Column) -> Column:
+        # The same length for lines that differ by a word or two.
+        size = F.size(line["parts"])
+        end = F.when(size >= 16, 8).when(size >= 8, 4).when(size >= 4, 2).otherwise(size)
+        first, last = F.slice(line["parts"], F.lit(1), end), F.slice(line["parts"], -end, end)
+        return F.struct(line["line"].alias("line"), line["words"].alias("words"), F.xxhash64(F.lit(0), first).alias("first"), F.xxhash64(F.lit(1), last).alias("last"))
+
+    rows = docs.select(F.col(key).alias("key"), F.col(host).alias("host"), F.transform(parted, hashed).alias("lines"))
+    page = F.xxhash64(F.array_sort(F.array_distinct(F.col("lines.line"))))
+    rows = rows.select("key", "host", page.alias("page"), F.explode_outer("lines").alias("l")).where("l IS NOT NULL")
+    return rows.select("key", "host", "page", "l.*")
+
+
+def _recurring(rows: DataFrame, part: str, document: str, limit: int) -> DataFrame:
+    """(host, ``part``) found beside over ``limit`` values of ``document``, marked ``recurs``.
+
+    Each pair is first summed up by itself, so that no task meets all rows of a line."""
+    once = rows.groupBy("host", part, document).agg(F.lit(1).alias("one"))
+    return once.groupBy("host", part).agg(F.count("one").alias("n")).where(F.col("n") > limit).select("host", part, F.lit(True).alias("recurs"))
+
+
+def _marked(rows: DataFrame, found: DataFrame, part: str, name: str) -> DataFrame:
+    """``rows`` with a column ``name``: whether their ``part`` is in ``found``."""
+    found = found.select(F.col("host").alias("host_"), F.col(part).alias("part_"), F.col("recurs").alias(name))
+    joined = rows.join(found, F.col("host").eqNullSafe(F.col("host_")) & (F.col(part) == F.col("part_")), "left")
+    return joined.select(*rows.columns, F.coalesce(name, F.lit(False)).alias(name))
+
+
+def _furniture(lines: DataFrame, limits: LineLimits) -> DataFrame:
+    """(host, line) of the lines that too many different documents share."""
+    pages = _marked(lines, _recurring(lines, "line", "page", limits.documents), "line", "shared")
+    pages = pages.groupBy("host", "page", "line").agg(*[F.first(c).alias(c) for c in ("first", "last", "shared")])
+    # Only pages with a shared line matter from here on.
+    holders = pages.where("shared").select(F.col("host").alias("host_"), F.col("page").alias("page_")).distinct()
+    pages = staged(pages.join(holders, F.col("host").eqNullSafe(F.col("host_")) & (F.col("page") == F.col("page_")), "left_semi"), "pages")
+
+    own = pages.where("NOT shared")
+    for end in ("first", "last"):
+        own = _marked(own, _recurring(pages, end, "page", limits.ends), end, f"{end}_shared")
+    own = own.where("NOT first_shared AND NOT last_shared").groupBy(F.col("host").alias("host_"), F.col("page").alias("page_"))
+    own = own.agg(F.bit_xor("line").alias("own"))
+    known = pages.where("shared").join(own, F.col("host").eqNullSafe(F.col("host_")) & (F.col("page") == F.col("page_")), "left")
+    return _recurring(known.select("host", "line", F.coalesce("own", F.lit(0)).alias("own")), "line", "own", limits.documents)
 
 
 def remaining_words(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source", limits: LineLimits = LineLimits()) -> DataFrame:
@@ -95,19 +140,8 @@ def remaining_words(docs: DataFrame, key: str = "doc_id", text: str = "text", ho
 
     Rows that share a key are judged together, null keys included, and a null
     host is a host.  Documents without a furniture line are left out."""
-    lines = _lines(docs, key, text, host)
-    # A document is counted once per line, and a pair (line, line beside it)
-    # is first summed up by itself, so that no task meets all rows of a line.
-    once = lines.groupBy("host", "line", "beside", "key").agg(F.lit(1).alias("one"))
-    beside = once.groupBy("host", "line", "beside").agg(F.count("one").alias("documents"))
-    furniture = (
-        beside.groupBy("host", "line")
-        .agg(F.sum("documents").alias("documents"), F.count("beside").alias("different"))
-        .where((F.col("documents") > limits.documents) & (F.col("different") >= limits.different * F.col("documents")))
-        .select("host", "line", F.lit(True).alias("furniture"))
-    )
-    same = lines["host"].eqNullSafe(furniture["host"]) & (lines["line"] == furniture["line"])
-    marked = lines.join(furniture, same, "left").select("key", "words", "furniture")
+    lines = staged(_lines(docs, key, text, host), "lines")
+    marked = _marked(lines.select("key", "host", "line", "words"), _furniture(lines, limits), "line", "furniture")
     return (
         marked.groupBy("key")
         .agg(F.sum("words").alias("line_words"), F.sum(F.when(F.col("furniture"), F.col("words"))).alias("furniture_words"))

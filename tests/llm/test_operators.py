@@ -138,6 +138,27 @@ def test_furniture_lines_deplete_a_document_but_copies_stay(spark):
     assert len(odd) == len(ODD) and all(r.base_failed and not r.kept for r in odd)
 
 
+def test_furniture_is_found_whatever_else_the_pages_share_or_repeat(spark):
+    rng = random.Random(8)
+    line = lambda n=12: " ".join(words(rng, n))
+    rows, gone = [], set()
+    for host in range(12):  # pages of ten shared lines and one of their own
+        menu = [line() for _ in range(10)]
+        rows += [("\n".join([*menu, line()]), f"menu {host}") for _ in range(30)]
+    menu = [line() for _ in range(6)]
+    rows += [("\n".join([*menu, line()]), "copied") for _ in range(60)]
+    gone.update(range(len(rows)))
+    page = "\n".join([*menu, *(line() for _ in range(8))])
+    rows += [(page, "copied")] * 200
+    article = [line(50) for _ in range(20)]
+    for i in range(60):  # near copies: one word differs
+        near = list(article)
+        near[i % 20] += f" {line(1)}"
+        rows.append(("\n".join(near), "near copies"))
+    docs = spark.createDataFrame([(i, text, host) for i, (text, host) in enumerate(rows)], "doc_id long, text string, source string")
+    assert {r.doc_id for r in quality.judge(docs).where("NOT kept").collect()} == gone
+
+
 def test_page_text_leaves_boilerplate_out():
     page = """<html><head><title>T</title><style>p{}</style></head><body><header class="site"><p>Site name</p></header><nav><a href=x>Home</a></nav>
     <div class="cookie-notice">We use cookies.</div><article><header><h1>A  head&amp;line</h1></header><p>First <b>bold<br>line<p>Second one.
