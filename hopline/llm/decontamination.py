@@ -6,12 +6,19 @@ of the benchmark meet those of the documents in a join.  Each hit names an
 alignment of a document with an item, and the alignment is then checked word by
 word: it is a leak if some stretch of the item agrees in most of its words.
 
+The masks lose nothing: wherever a stretch may differ and still be a leak, some
+window reads only words that agree.  Items shorter than a stretch have masks of
+their own length, which documents are searched for only if there are such items.
+
 Everything is DataFrame functions; no Python runs on the executors.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +28,9 @@ from hopline.llm.staging import staged
 
 @dataclass(frozen=True)
 class SeedRules:
-    #: 1: the position is read, 0: any word may stand there.
-    masks: tuple[str, ...] = ("111010011", "110010111", "101101101")
-    #: A document's windows start at every ``step``-th word, an item's at every word.
-    step: int = 2
+    #: 1: the position is read, 0: any word may stand there.  For every two
+    #: words of a stretch, one of these fits into it without reading them.
+    masks: tuple[str, ...] = ("11101011", "110100111")
     #: Words of an item that must appear in a document (all, if it has fewer) ...
     stretch: int = 13
     #: ... and the share of them that must agree.
@@ -32,9 +38,19 @@ class SeedRules:
     #: Seeds of the benchmark up to which they are broadcast (24 bytes each).
     broadcast_seeds: int = 2_000_000
 
-    @property
-    def span(self) -> int:
-        return max(map(len, self.masks))
+    #: Fewest words of an item that is searched for.
+    shortest: int = 9
+
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        """The masks for items of ``length`` words.
+
+        Those of short items leave out as many of five groups of words as words
+        may differ, in every way, so that one of them reads no such word."""
+        if length >= self.stretch:
+            return self.masks
+        differing = length - math.ceil(self.agreeing * length)
+        left_out = combinations(range(min(5, length)), differing)
+        return tuple("".join("0" if i * min(5, length) // length in groups else "1" for i in range(length)) for groups in left_out)
 
 
 def word_hashes(text: Column) -> Column:
@@ -43,19 +59,18 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.split(plain, " "), lambda word: F.xxhash64(word))
 
 
-def _seeds(rows: DataFrame, rules: SeedRules, step: int) -> DataFrame:
-    """(id, seed, at): the hash of every mask at every ``step``-th window of ``words``."""
-    last = F.size("words") - rules.span
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step))).otherwise(F.array().cast("array<int>"))
+def _seeds(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
+    """(id, seed, at): the hash of every mask at every word of ``words`` where it fits."""
 
-    def hashed(number: int, mask: str) -> Column:
+    def hashed(mask: str) -> Column:
         read = [i for i, bit in enumerate(mask) if bit == "1"]
-        return F.transform("starts", lambda s: F.xxhash64(F.lit(number), *[F.get("words", s + i) for i in read]))
+        last = F.size("words") - len(mask)
+        starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda s: F.xxhash64(F.lit(mask), *[F.get("words", s + i) for i in read]))
 
-    placed = rows.select("id", "words", starts.alias("starts"))
-    hashes = placed.select("id", F.size("starts").alias("n"), F.concat(*[hashed(i, m) for i, m in enumerate(rules.masks)]).alias("seeds"))
-    found = hashes.select("id", "n", F.posexplode_outer("seeds").alias("place", "seed"))
-    return found.select("id", "seed", (F.col("place") % F.col("n") * step).alias("at"))
+    # One mask's seeds follow the other's, so a seed's place in its own array is its word.
+    hashes = rows.select("id", F.explode_outer(F.array(*map(hashed, masks))).alias("seeds"))
+    return hashes.select("id", F.posexplode_outer("seeds").alias("at", "seed"))
 
 
 def leaks(
@@ -67,14 +82,20 @@ def leaks(
     from 0 (below 0 if the document starts inside the item), ``n_compared``
     and ``n_equal`` words of the best alignment.
 
-    Items with fewer words than a mask is long are too short to tell from
-    chance and are not searched for; null and empty texts hold nothing.  Null
-    ids are ids like others, and rows that share an id are judged together."""
+    Items with fewer than ``rules.shortest`` words are not searched for; null
+    and empty texts hold nothing.  Null ids are ids like others, and rows that
+    share an id are judged together."""
     items = benchmark.select(F.col(item).alias("id"), word_hashes(F.col(item_text)).alias("words"))
     words = docs.select(F.col(key).alias("id"), word_hashes(F.col(text)).alias("words"))
-    sought = _seeds(items, rules, 1).select("seed", F.col("id").alias("item"), F.col("at").alias("item_at")).persist()
+    length = F.least(F.size("words"), F.lit(rules.stretch))
+    lengths = sorted(n for (n,) in items.select(length).distinct().collect() if n >= rules.shortest)
+    masks = {n: rules.masks_for(n) for n in lengths}
+    none = _seeds(items.limit(0), rules.masks)
+    sought = reduce(DataFrame.unionByName, [_seeds(items.where(length == n), masks[n]) for n in lengths], none)
+    sought = sought.select("seed", F.col("id").alias("item"), F.col("at").alias("item_at")).persist()
     small = sought.count() <= rules.broadcast_seeds
-    hits = _seeds(words, rules, rules.step).join(F.broadcast(sought) if small else sought, "seed")
+    every = tuple(dict.fromkeys(chain.from_iterable(masks.values()))) or rules.masks
+    hits = _seeds(words, every).join(F.broadcast(sought) if small else sought, "seed")
     # Hits on one alignment are one case, however many windows agree.
     cases = hits.select(F.col("id").alias("doc"), "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     cases = staged(cases, "alignments")

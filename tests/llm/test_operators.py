@@ -125,6 +125,27 @@ def test_leaks_with_substituted_words_are_found_and_others_left(spark):
     assert sorted((r.doc_id, r.item_id, r.first_word, r.n_equal) for r in found) == [(0, 7, 40, 30), (1, 7, 9, 27)]
 
 
+def test_masks_fit_wherever_words_may_differ():
+    rules = decontamination.SeedRules()
+    for length in range(1, rules.stretch + 1):
+        most = max(n for n in range(length + 1) if length - n >= rules.agreeing * length)
+        reads = [{start + i for i, bit in enumerate(mask) if bit == "1"} for mask in rules.masks_for(length) for start in range(length - len(mask) + 1)]
+        assert all(any(not read & set(changed) for read in reads) for changed in combinations(range(length), most)), length
+
+
+def test_leaks_are_found_at_every_place_and_with_any_words_changed(spark):
+    rng = random.Random(9)
+    items = {n: words(rng, n, "abcdefghijklmnop") for n in (9, 13)}
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    texts = []
+    for n, most in ((9, 1), (13, 2)):
+        for changed in combinations(range(n), most):
+            copy = ["changed" if i in changed else word for i, word in enumerate(items[n])]
+            texts += [" ".join(["before"] * offset + copy + ["after"] * 9) for offset in (4, 5)]
+    found = decontamination.leaks(docs_of(spark, texts), benchmark).collect()
+    assert sorted(r.doc_id for r in found) == list(range(len(texts)))
+
+
 def test_furniture_lines_deplete_a_document_but_copies_stay(spark):
     rng = random.Random(5)
     line = lambda: " ".join(words(rng, 12))
