@@ -38,8 +38,6 @@ class SeedRules:
     #: Seeds of the benchmark up to which they are broadcast (24 bytes each).
     broadcast_seeds: int = 2_000_000
 
-    #: Fewest words of an item that is searched for.
-    shortest: int = 9
 
     def masks_for(self, length: int) -> tuple[str, ...]:
         """The masks for items of ``length`` words.
@@ -82,13 +80,15 @@ def leaks(
     from 0 (below 0 if the document starts inside the item), ``n_compared``
     and ``n_equal`` words of the best alignment.
 
-    Items with fewer than ``rules.shortest`` words are not searched for; null
-    and empty texts hold nothing.  Null ids are ids like others, and rows that
-    share an id are judged together."""
+    Items of any length are searched for, so an item of one word is found in
+    every document with this word.  Null and empty texts hold nothing and are
+    held by none.  Null ids are ids like others, and rows that share an id are
+    judged together."""
     items = benchmark.select(F.col(item).alias("id"), word_hashes(F.col(item_text)).alias("words"))
+    items = items.where(F.get("words", F.lit(0)) != F.xxhash64(F.lit("")))
     words = docs.select(F.col(key).alias("id"), word_hashes(F.col(text)).alias("words"))
     length = F.least(F.size("words"), F.lit(rules.stretch))
-    lengths = sorted(n for (n,) in items.select(length).distinct().collect() if n >= rules.shortest)
+    lengths = sorted(n for (n,) in items.select(length).distinct().collect())
     masks = {n: rules.masks_for(n) for n in lengths}
     none = _seeds(items.limit(0), rules.masks)
     sought = reduce(DataFrame.unionByName, [_seeds(items.where(length == n), masks[n]) for n in lengths], none)

@@ -146,6 +146,13 @@ def test_leaks_are_found_at_every_place_and_with_any_words_changed(spark):
     assert sorted(r.doc_id for r in found) == list(range(len(texts)))
 
 
+def test_short_items_are_found_and_empty_ones_are_not(spark):
+    items = [(1, "Oslo"), (2, "who won it"), (3, "one two three four five"), (4, ""), (5, None), (6, "?!")]
+    texts = ["from oslo.", "So, who won it?", "zero one two other four five six", "who won", "one other three four six", "", None]
+    found = decontamination.leaks(docs_of(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word) for r in found) == [(0, 1, 1), (1, 2, 1), (2, 3, 1)]
+
+
 def test_furniture_lines_deplete_a_document_but_copies_stay(spark):
     rng = random.Random(5)
     line = lambda: " ".join(words(rng, 12))
