@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopline.llm import byte_bpe, class_lm, decontamination, html_text, language_id, near_duplicates, quality, sharding, url_filter
+from hopline.llm import byte_bpe, class_lm, decontamination, html_text, language_id, license_scan, near_duplicates, quality, sharding, url_filter
 from hopline.llm.url_filter import Rule
 from hopline.sources.tables import read_table
 
@@ -125,3 +125,19 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
     return docs.mapInPandas(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences and rights notices in every document."""
+    found = license_scan.scan(read_table(spark, folder, "documents", ["doc_id", "text"]))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.first_word").cast("long").alias("first_word"),
+        F.array_max("phrases.first_word").cast("long").alias("last_word"),
+        joined(F.col("phrases.label")).alias("base_labels"),
+        joined(F.concat("phrases.label", "matches.label")).alias("labels"),
+        "score",
+    )
