@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -131,22 +132,31 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 def create_marker(spark: SparkSession, path: str, text: str) -> bool:
     """Write a small file unless it exists; false if it does.
 
-    Only one of several writers that try at once succeeds, on stores that can
-    create a file exclusively (HDFS, local disks, S3A with conditional writes)."""
+    The text is written under a hidden name and then renamed, so the file is
+    either whole or absent, and of several writers that try at once only one
+    succeeds (on stores that rename atomically)."""
     fs, jpath = _hadoop_fs(spark, path)
-    if fs.exists(jpath):
-        return False
-    out = fs.create(jpath, False)
+    hidden = f"{path.rsplit('/', 1)[0]}/.{uuid.uuid4().hex}"
+    write_marker(spark, hidden, text)
+    jvm = spark.sparkContext._jvm
+    never = jvm.org.apache.hadoop.fs.Options.Rename.NONE
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = never
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(jpath.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
     try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    return True
+        files.rename(_hadoop_fs(spark, hidden)[1], jpath, options)
+        return True
+    except Py4JJavaError as error:
+        delete_own(spark, hidden)
+        if fs.exists(jpath):
+            return False
+        raise error
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the files and folders in ``path``, sorted; none if it doesn't exist."""
+    """Names of the files and folders in ``path``, sorted, without hidden ones; none if it doesn't exist."""
     fs, jpath = _hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+    names = (status.getPath().getName() for status in fs.listStatus(jpath))
+    return sorted(name for name in names if not name.startswith("."))
