@@ -244,6 +244,36 @@ def silver_upsert_merge(records: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"m.row.{c}").alias(c) for c in _SILVER_COLS], F.col("m.landed_day").alias("last_seen"))
 
 
+def delivery_faults(delivered: DataFrame, records: DataFrame) -> DataFrame:
+    """Records the API delivered that bronze lacks, or holds with other values.
+
+    ``delivered`` are landed records, ``records`` the bronze history; they meet on
+    day and id.  On each side a field has the distinct values of all rows of that
+    day and id, compared by their hashes, with NULL as '' and no number as 0.0.
+    One row per faulty day and id: ``problem`` ('missing' or 'different') and the
+    ``fields`` that differ."""
+    fields = [c for c in BREWERIES.source_columns if c != "id"]
+
+    def value(c: str) -> F.Column:
+        if c not in BREWERIES.numeric_fill_columns:
+            return F.coalesce(F.col(c), F.lit(""))
+        return F.when(F.col(c).isNull() | F.isnan(c) | (F.col(c) == 0.0), F.lit(0.0)).otherwise(F.col(c))
+
+    def values(rows: DataFrame, day: str) -> DataFrame:
+        hashes = [F.array_sort(F.collect_set(F.xxhash64(value(c)))).alias(c) for c in fields]
+        return rows.where("id IS NOT NULL").groupBy(F.col(day).alias("day"), "id").agg(*hashes)
+
+    stored = values(records, "landed_day").select("day", "id", F.struct(*fields).alias("stored"))
+    both = values(delivered, "run_day").join(stored, ["day", "id"], "left")
+    differing = F.array_compact(F.array(*[F.when(F.col(c) != F.col(f"stored.{c}"), F.lit(c)) for c in sorted(fields)]))
+    missing = F.col("stored").isNull()
+    found = both.select(
+        "day", "id", F.when(missing, "missing").otherwise("different").alias("problem"),
+        F.when(missing, F.array().cast("array<string>")).otherwise(differing).alias("fields"),
+    )
+    return found.where((F.col("problem") == "missing") | (F.size("fields") > 0))
+
+
 # ---- SQL statements of the same results (DuckDB), used as test oracles -----
 
 _NORM_COUNTRY = normalise_country_sql("country")
@@ -344,3 +374,19 @@ u AS (
 SELECT landed_day, country, breweries, CAST(usual AS DOUBLE) AS usual, 5 * breweries < 4 * usual AS suspicious
 FROM u WHERE landed_day > (SELECT min(landed_day) FROM days)
 """
+
+
+def delivery_audit_sql(landing_records_sql: str) -> str:
+    """``delivery_faults`` of the landed records that the given statement selects."""
+    fields = sorted(c for c in BREWERIES.source_columns if c != "id")
+    clean = {c: f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END" if c in BREWERIES.numeric_fill_columns else f"coalesce({c}, '')" for c in fields}
+    sets = ", ".join(f"list_sort(list(DISTINCT {clean[c]})) AS {c}" for c in fields)
+    differ = ", ".join(f"CASE WHEN d.{c} <> s.{c} THEN '{c}' END" for c in fields)
+    return f"""
+WITH l AS ({landing_records_sql}),
+d AS (SELECT run_day AS day, id, {sets} FROM l WHERE id IS NOT NULL GROUP BY ALL),
+s AS (SELECT landed_day AS day, id, {sets} FROM brewery_records GROUP BY ALL),
+f AS (SELECT d.day, d.id, CASE WHEN s.id IS NULL THEN 'missing' ELSE 'different' END AS problem,
+  CASE WHEN s.id IS NULL THEN [] ELSE list_filter([{differ}], lambda x: x IS NOT NULL) END AS fields
+  FROM d LEFT JOIN s USING (day, id))
+SELECT * FROM f WHERE problem = 'missing' OR len(fields) > 0"""

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from hopline.operators import geo, history, landing_files, learning, matching, metrics, pagelog, paging, profile, sketches
-from hopline.operators.cleaning import silver_rows
-from hopline.plans import directory, incremental, landing, layers, refresh, upsert
+from hopline.operators import geo, history, landing_files, learning, matching, metrics, pagelog, paging, profile, sketches, spelling
+from hopline.operators.cleaning import SILVER_ROWS_SQL, silver_rows
+from hopline.plans import directory, incremental, landing, layers, map_store, refresh, upsert, wide_bronze
 from hopline.session import cut_lineage, scratch_path
 from hopline.sources.files import preview, read_json, read_parquet, write_json_lines, write_parquet
 from hopline.spec import GOLD_COUNT, GOLD_KEYS
@@ -280,6 +280,18 @@ def coordinate_outliers(spark: SparkSession, root: str) -> DataFrame:
     return geo.coordinate_outliers(recs, geo.brewery_locations(recs))
 
 
+def misspelled_cities(spark: SparkSession, root: str) -> DataFrame:
+    """City names one or two edits from a commoner city of their country."""
+    return spelling.misspelled_cities(_records(spark, root, ["id", "country", "city"]))
+
+
+def silver_in_map_window(spark: SparkSession, root: str, south: float = 40, north: float = 42, west: float = -97, east: float = -93) -> DataFrame:
+    """Silver breweries inside a map window, from a table stored by location."""
+    path = scratch_path(spark, "map-silver")
+    map_store.write_by_location(_silver(spark, root), path)
+    return map_store.in_window(spark, path, south, north, west, east)
+
+
 def geo_kmeans_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Regional groups of locations by distributed k-means."""
     return geo.geo_kmeans_clusters(_locations(spark, root))
@@ -352,6 +364,11 @@ def duplicate_records_across_pages(spark: SparkSession, root: str) -> DataFrame:
     return pagelog.duplicate_records_across_pages(recs)
 
 
+def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered records that the bronze history of their day lacks or holds changed."""
+    return history.delivery_faults(paging.landing_records(_pages(spark, root)), _records(spark, root))
+
+
 # ---- landing files ----------------------------------------------------------
 
 
@@ -391,6 +408,12 @@ def bronze_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def bronze_all_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Landing files -> bronze with every field, and the fields' inferred types."""
+    bronze, rejected = scratch_path(spark, "wide-bronze"), scratch_path(spark, "quarantine")
+    return wide_bronze.bronze_all_fields(spark, _lines(spark, root), bronze, rejected)
+
+
 # ---- storage round trips ----------------------------------------------------
 
 
@@ -534,3 +557,10 @@ PREVIEW_LIMIT_SQL = (
     "ORDER BY landed_day NULLS FIRST, id NULLS FIRST, country NULLS FIRST, state_province NULLS FIRST, "
     "city NULLS FIRST, brewery_type NULLS FIRST LIMIT 20"
 )
+
+DELIVERY_AUDIT_SQL = history.delivery_audit_sql(paging.LANDING_RECORDS_SQL)
+
+SILVER_IN_MAP_WINDOW_SQL = (
+    f"SELECT {', '.join(map_store.WINDOW_COLUMNS)} FROM ({SILVER_ROWS_SQL}) "
+    "WHERE latitude BETWEEN 40 AND 42 AND longitude BETWEEN -97 AND -93"
+)
