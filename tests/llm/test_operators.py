@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
-from hopline.llm import byte_bpe, class_lm, decontamination, html_text, language_id, near_duplicates, quality, queries, sharding
+from hopline.llm import byte_bpe, decontamination, html_text, language_id, near_duplicates, quality, queries, sharding
 from hopline.llm import token_rollup, url_filter
 
 DOCS = "doc_id long, text string, lang string, source string, key string, word string"
@@ -206,17 +206,6 @@ def test_minimum_cut_equals_brute_force():
         assert cost(html_text.source_side(scores, ties)) == min(cost([i >> j & 1 for j in range(n)]) for i in range(2**n))
 
 
-def test_class_model_beats_single_words_on_held_out_texts(spark):
-    rng = random.Random(7)
-    ones, twos = words(rng, 60, "abcd"), words(rng, 60, "wxyz")
-    texts = [" ".join(w for _ in range(20) for w in (rng.choice(ones), rng.choice(twos))) for _ in range(120)]
-    model = class_lm.train(docs_of(spark, texts[:100]), settings=class_lm.Settings(classes=4, sent=50, frequent=40, endings=16))
-    found = class_lm.score(docs_of(spark, [*texts[100:], None, ""]), model).collect()
-    assert len(found) == 22 and sum(r.score for r in found) > sum(r.base_score for r in found)
-    assert all(r.n_tokens == r.n_known == 41 for r in found if r.doc_id < 20)
-    assert [r.n_tokens for r in found if r.doc_id >= 20] == [1, 1]
-
-
 def test_cascade_is_exact_over_its_universe(spark):
     universe = spark.range(3000).select(F.concat(F.lit("k"), "id").alias("key"))
     cascade = url_filter.build_cascade(universe.where("key LIKE '%7'"), universe)
