@@ -7,7 +7,11 @@ tied by edges that are the stronger the nearer the blocks are in the document
 tree.  The minimum cut between the terminals is the cheapest labelling: it
 follows the classifier unless a block's neighbours outweigh it.
 
-A null or empty page, or one without content, has an empty text.
+What an element's name says is checked against the page: a wrapper that holds the
+article, or a form around most of the text, is no boilerplate whatever its name.
+
+A null or empty page, or one without content, has an empty text.  Equal pages
+have equal texts, and a page of any length is read whole.
 """
 
 from __future__ import annotations
@@ -50,13 +54,23 @@ BOILERPLATE = frozenset(
     "masthead toolbar widget dialog complementary contentinfo".split()
 )
 
+#: Words beside one of those in a name, as in has-sidebar, that make it describe the layout.
+MODIFIERS = frozenset("has no with without open closed enabled disabled layout".split())
+
+#: Names of what readers wrote, which may well be longer than the article.
+READERS = frozenset("comment comments disqus reply replies respond".split())
+
+#: Elements that hold the main part of a page.
+MAIN = frozenset("article main h1".split())
+
 #: Weights of the classifier, in hundredths of a log-odds unit.
-IN_CONTENT, IN_BOILERPLATE, ALL_LINKS, LONG_TEXT, SHORT_TEXT = 500, -1500, -300, 200, -100
+IN_CONTENT, IN_BOILERPLATE, ALL_LINKS, LONG_TEXT, SHORT_TEXT, SENTENCE = 500, -1500, -300, 200, -100, 100
 
-#: Capacity between adjacent blocks with the same parent.
-TIE = 150
+#: Capacity between adjacent parts of one block element; paragraphs side by side have a third of it.
+TIE = 450
 
 _WORDS = re.compile(r"[a-z]+")
+_SENTENCE = re.compile(r"\S+ \S+ \S+[.!?…。！？][\"'”’»)]*(?:\s|$)")
 
 
 @dataclass
@@ -64,8 +78,14 @@ class Element:
     tag: str
     parent: Element | None
     depth: int
-    evidence: int
+    #: Its tag and the words of its class, id and role.
+    signs: set[str]
     hidden: bool
+    #: What it adds to the score of the blocks inside, together with the elements around it.
+    evidence: int = 0
+    #: Characters of text inside, and whether one of ``MAIN`` is.
+    size: int = 0
+    holds_main: bool = False
 
 
 @dataclass
@@ -79,15 +99,34 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
-def _evidence(tag: str, attributes: dict[str, str | None], parent: Element | None) -> int:
-    """What an element adds to the score of the blocks inside."""
-    names = _WORDS.findall(re.sub(r"(?<=[a-z])(?=[A-Z])", " ", " ".join(attributes.get(a) or "" for a in ("class", "id", "role"))).lower())
-    signs = {tag, *names}
-    in_content = parent is not None and parent.evidence > 0
-    # An article's own header holds its headline; a page's is boilerplate.
-    if signs & BOILERPLATE and tag not in ("body", "html") or "header" in signs and not in_content:
-        return IN_BOILERPLATE
-    return IN_CONTENT if signs & CONTENT and not in_content else 0
+def _signs(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """The tag and all words in an element's names, without those that only modify."""
+    signs = {tag}
+    for name in " ".join(attributes.get(a) or "" for a in ("class", "id", "role")).split():
+        words = set(_WORDS.findall(re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower()))
+        signs |= words if not words & MODIFIERS else set()
+    return signs
+
+
+def _is_wrapper(element: Element, page_size: int) -> bool:
+    """Whether an element with a name of boilerplate is just what the page is wrapped in."""
+    named = element.tag not in BOILERPLATE and element.holds_main and not element.signs & READERS
+    return 2 * element.size >= page_size and (named or element.tag == "form")
+
+
+def weigh(elements: list[Element]) -> None:
+    """Set the evidence of all elements, of which parents come before their children."""
+    for element in reversed(elements[1:]):
+        element.parent.size += element.size
+        main = element.tag in MAIN and not element.signs & BOILERPLATE
+        element.parent.holds_main |= element.holds_main or main
+    for element in elements[1:]:
+        in_content = element.parent.evidence > 0
+        own = IN_CONTENT if element.signs & CONTENT and not in_content else 0
+        # An article's own header holds its headline; a page's is boilerplate.
+        if element.signs & BOILERPLATE and element.tag not in ("body", "html") or "header" in element.signs and not in_content:
+            own = 0 if _is_wrapper(element, elements[0].size) else IN_BOILERPLATE
+        element.evidence = element.parent.evidence + own
 
 
 class PageBlocks(HTMLParser):
@@ -95,7 +134,8 @@ class PageBlocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", None, 0, 0, False)]
+        self.open = [Element("", None, 0, set(), False)]
+        self.elements = list(self.open)
         self.blocks: list[Block] = []
         self.block: Block | None = None
         self.links = 0
@@ -110,8 +150,8 @@ class PageBlocks(HTMLParser):
         if tag in VOID:
             return
         top = self.open[-1]
-        evidence = top.evidence + _evidence(tag, dict(attrs), top)
-        self.open.append(Element(tag, top, top.depth + 1, evidence, top.hidden or tag in HIDDEN))
+        self.open.append(Element(tag, top, top.depth + 1, _signs(tag, dict(attrs)), top.hidden or tag in HIDDEN))
+        self.elements.append(self.open[-1])
         self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
@@ -133,8 +173,14 @@ class PageBlocks(HTMLParser):
             self.block = Block(top)
             self.blocks.append(self.block)
         self.block.parts.append(data)
+        top.size += len(data)
         self.block.linked += len(data) if self.links else 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>``, which browsers take for a comment."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else len(self.rawdata)
+
     def _pop(self) -> str:
         tag = self.open.pop().tag
         self.links -= tag == "a"
@@ -154,7 +200,8 @@ class PageBlocks(HTMLParser):
 def score(block: Block, text: str) -> int:
     """Log-odds in hundredths that the block is content."""
     length = LONG_TEXT if len(text) >= 80 else SHORT_TEXT if len(text) < 25 else 0
-    return block.parent.evidence + length + ALL_LINKS * min(block.linked, len(text)) // len(text)
+    sentence = SENTENCE if _SENTENCE.search(text) else 0
+    return block.parent.evidence + length + sentence + ALL_LINKS * min(block.linked, len(text)) // len(text)
 
 
 def tie(a: Element, b: Element) -> int:
@@ -214,6 +261,7 @@ def main_text(html: str | None) -> str:
     page = PageBlocks()
     page.feed(html or "")
     page.close()
+    weigh(page.elements)
     blocks = [(block, text) for block in page.blocks if (text := block.text)]
     ties, last_in = [], {}
     for i, (block, _) in enumerate(blocks):

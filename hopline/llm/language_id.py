@@ -35,7 +35,10 @@ _RUNS = re.compile(r"[^\W\d_]+")
 
 
 def letter_runs(text: str | None) -> list[str]:
-    return _RUNS.findall((text or "").lower())
+    """The runs of letters of a text in lower case; any other character parts them."""
+    runs = _RUNS.findall((text or "").lower())
+    # Superscripts, fractions and the like count as parts of words elsewhere.
+    return runs if all(map(str.isalpha, runs)) else "".join(c if c.isalpha() else " " for c in " ".join(runs)).split()
 
 
 class Vocabulary:
@@ -135,10 +138,11 @@ def identify(text: Column, model: LanguageModel) -> Column:
     if each language is as likely at first.
 
     A text without letters, a null one included, is ``und`` with score 0, and
-    so is every text if nothing was learned."""
+    so is every text if nothing was learned.  On a tie, the first language in
+    alphabetical order wins."""
 
     def judge(texts: pd.Series) -> pd.DataFrame:
-        runs = [[run for run in letter_runs(text) if run.isalpha()] for text in texts]
+        runs = list(map(letter_runs, texts))
         words = {word: i for i, word in enumerate(set(chain.from_iterable(runs)))}
         per_word = word_likelihoods(list(words), model)
         rows = []

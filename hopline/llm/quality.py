@@ -6,8 +6,10 @@ and a document that keeps too little of its text is rejected.
 
 Copies of one page also share their lines, without making them furniture.  So
 documents are told apart by their own lines, and those without any count as one.
-A line is a document's own unless it is shared, or its start or end is: then it
-is a shared line in which some words were changed, as near copies have them.
+A line is a document's own unless it is shared, or much of its start or end is: then
+it is a shared line in which some words were changed, as near copies have them.
+
+A table without rows has no furniture, and equal texts are judged alike.
 """
 
 from __future__ import annotations
@@ -90,9 +92,10 @@ def _lines(docs: DataFrame, key: str, text: str, host: str) -> DataFrame:
     )
 
     def hashed(line: Column) -> Column:
-        # The same length for lines that differ by a word or two.
+        # Half of a short line, so that a common opening doesn't count, and eight words of
+        # a long one; mostly the same length for lines that differ by a word.
         size = F.size(line["parts"])
-        end = F.when(size >= 16, 8).when(size >= 8, 4).when(size >= 4, 2).otherwise(size)
+        end = F.least(F.lit(8), 2 * F.ceil(size / 4), size).cast("int")
         first, last = F.slice(line["parts"], F.lit(1), end), F.slice(line["parts"], -end, end)
         return F.struct(line["line"].alias("line"), line["words"].alias("words"), F.xxhash64(F.lit(0), first).alias("first"), F.xxhash64(F.lit(1), last).alias("last"))
 

@@ -4,11 +4,13 @@ All texts and pages are made up for the tests.
 """
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from hopline import session
 from hopline.llm import byte_bpe, decontamination, html_text, language_id, near_duplicates, quality, queries, sharding
 from hopline.llm import token_rollup, url_filter
 
@@ -95,6 +97,18 @@ def test_languages_of_held_out_texts(spark):
     assert np.mean([r.lang == r.f.lang_pred for r in found]) >= 0.95
     odd = docs_of(spark, [None, "", "12 ½", "lamina"]).select(language_id.identify(F.col("text"), model).alias("f"), "doc_id").collect()
     assert [r.f.lang_pred for r in sorted(odd, key=lambda r: r.doc_id)] == ["und", "und", "und", "xx"]
+    beside_digits = docs_of(spark, ["lamina₂", "½lamina", "²", "2lamina"]).orderBy("doc_id").select(language_id.identify(F.col("text"), model).alias("f"))
+    assert [r.f.lang_pred for r in beside_digits.collect()] == ["xx", "xx", "und", "xx"]
+
+
+def test_languages_without_labels_or_rows_and_on_a_tie(spark):
+    vocabulary, docs = queries.piece_vocabulary(), docs_of(spark, ["lamina", None])
+    for rows in (docs, docs.limit(0)):  # no label, no row
+        model = language_id.train(rows, "text", "lang", vocabulary)
+        assert not model.languages and docs.select(language_id.identify(F.col("text"), model).alias("f")).where("f.lang_pred <> 'und'").count() == 0
+    both = docs_of(spark, ["lamina"], "zz").unionByName(docs_of(spark, ["lamina"], "aa"))
+    found = docs.select(language_id.identify(F.col("text"), language_id.train(both, "text", "lang", vocabulary)).alias("f")).first().f
+    assert (found.lang_pred, found.score) == ("aa", 0.5)
 
 
 def test_word_likelihood_sums_over_all_segmentations():
@@ -196,6 +210,54 @@ def test_page_text_leaves_boilerplate_out():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav>x</nav>") == ""
 
 
+def measured(text):
+    """The text measures, word by word and window by window."""
+    found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    windows = [tuple(found[i : i + 5]) for i in range(len(found) - 4)]
+    repeated = {i + k for i, window in enumerate(windows) if windows.count(window) > 1 for k in range(5)}
+    return len(found), sum(map(len, found)), sum(c in "#*$%&|<>" for c in text or ""), sum(line in lines[:i] for i, line in enumerate(lines)), len(repeated)
+
+
+def test_text_measures_equal_brute_force():
+    rng = random.Random(10)
+    for text in [*ODD[:3], *ODD[4:], *("".join(rng.choices(["a ", "b ", "#é ", "\n", "a b a b a\n"], k=rng.randint(0, 60))) for _ in range(300))]:
+        assert quality.measure(text) == measured(text)
+
+
+def test_pages_whose_own_lines_begin_alike_are_told_apart(spark):
+    rng = random.Random(11)
+    line = lambda n=12: " ".join(words(rng, n))
+    menu = [line() for _ in range(10)]
+    pages = ["\n".join([*menu, f"This page is about {line(8)}"]) for _ in range(300)]
+    copies = ["\n".join(line() for _ in range(11))] * 200
+    kept = {r.doc_id: r.kept for r in quality.judge(docs_of(spark, pages + copies)).collect()}
+    assert not any(kept[i] for i in range(300)) and all(kept[i] for i in range(300, 500))
+    assert quality.judge(docs_of(spark, []).limit(0)).count() == 0
+
+
+ARTICLE = """<article class="post comments-open"><h1>Head line</h1><p>First paragraph of the article, which has a sentence or two. And more.</p><p>Short one.</p></article>"""
+
+
+def test_wrappers_and_odd_declarations_keep_the_article():
+    remarks = f"<div id=comments><p>{'A reader says that this is wrong, at great length. ' * 9}</p></div><footer>Us</footer>"
+    wanted = "Head line\n\nFirst paragraph of the article, which has a sentence or two. And more.\n\nShort one."
+    for start in ('<div class="site has-sidebar">', '<form id="aspnetForm">', '<div class="no-comments layout">', '<div class="sidebar-page">', "<![ if !IE]>", "<![foo]>", "<![CDATA[ x ]]>"):
+        for rest in ("", remarks, "<![endif]>", "<![ unfinished"):
+            assert html_text.main_text(f"<body>{start}<nav><a href=x>Home</a></nav>{ARTICLE}{rest}") == wanted, (start, rest)
+    plain = f"<form id=f><div>{ARTICLE.replace('<article', '<div').replace('</article', '</div').replace('h1', 'p')}</div></form>"
+    assert html_text.main_text(plain) == wanted
+
+
+def test_very_long_pages_empty_tables_and_repeated_rows(spark):
+    blocks = [f"Paragraph {i} says something. It is text." for i in range(20_000)]
+    page = "<div class=post>" + "".join(f"<p>{b}</p>" for b in blocks) + "</div>"
+    rows = spark.createDataFrame([(1, page), (1, page), (2, None), (3, "<div>" * 5000 + "x")], "page_id long, html string")
+    found = [r.text for r in rows.orderBy("page_id").select(html_text.extract_text("html").alias("text")).collect()]
+    assert found[0] == found[1] == "\n\n".join(blocks) and found[2] == ""
+    assert rows.limit(0).select(html_text.extract_text("html").alias("text")).count() == 0
+
+
 def test_minimum_cut_equals_brute_force():
     rng = random.Random(6)
     for _ in range(60):
@@ -223,3 +285,26 @@ def test_totals_follow_changes_and_count_a_batch_once(spark, scratch):
     for batch, before, after in (("1", one.limit(0), one), ("2", one, two), ("1", one.limit(0), one)):
         token_rollup.commit(spark, f"{scratch}/t", batch, token_rollup.changes_between(before, after))
     assert [tuple(r) for r in token_rollup.totals(spark, f"{scratch}/t").collect()] == [("a", "x", "v", 2, 13)]
+
+
+def test_a_batch_that_stopped_anywhere_is_counted_once_when_sent_again(spark, scratch, monkeypatch):
+    schema = "doc_id long, source string, lang string, tokenizer string, n_tokens long"
+    rows = spark.createDataFrame([(1, "a", "x", "v", 5), (None, None, None, "v", 7), (None, None, None, "v", 7)], schema)
+    changes = token_rollup.changes_between(rows.limit(0), rows)
+    assert token_rollup.totals(spark, scratch).count() == 0
+
+    def stop(*args):
+        raise OSError("stopped")
+
+    for step in ("deltas", "create_marker"):
+        with monkeypatch.context() as patched:
+            patched.setattr(token_rollup, step, stop)
+            try:
+                token_rollup.commit(spark, scratch, "1", changes)
+            except OSError:
+                pass
+        assert token_rollup.totals(spark, scratch).count() == 0
+    # A marker that was being written when its job was lost.
+    session.write_marker(spark, f"{scratch}/batches/.half", "")
+    assert token_rollup.commit(spark, scratch, "1", changes) and not token_rollup.commit(spark, scratch, "1", changes)
+    assert sorted(map(tuple, token_rollup.totals(spark, scratch).collect()), key=str) == [("a", "x", "v", 1, 5), (None, None, "v", 1, 14)]
