@@ -21,6 +21,9 @@ from hopline.sources.tables import read_table
 #: A text whose best language is less probable than this has none.
 LEAST_LANGUAGE_SCORE = 0.5
 
+#: Words of a benchmark item that a document must share to be dropped: fewer occur in any text.
+LEAST_LEAKED_WORDS = 5
+
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` isn't among ``ids``, null being an id like any other."""
@@ -64,8 +67,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that hold a benchmark item; null and empty texts hold none."""
-    return without(docs, decontamination.leaks(docs, read_table(spark, tables, "benchmark", ["item_id", "text"])))
+    """Drop documents that hold a benchmark item; null and empty texts hold none.
+
+    Items of a few words don't count, as they would take every text that uses these words."""
+    found = decontamination.leaks(docs, read_table(spark, tables, "benchmark", ["item_id", "text"]))
+    return without(docs, found.where(F.col("n_equal") >= LEAST_LEAKED_WORDS))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
