@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from hopline import session as S
 from hopline.functions.text import normalise_country
 from hopline.operators.cleaning import silver_rows
+from hopline.operators.history import USUAL_DAYS, PartialSnapshotError, require_full_snapshot
 from hopline.plans import layers
 from hopline.sources.files import overwrite_partitions, read_partitioned, write_parquet
 from hopline.spec import BREWERIES
@@ -65,14 +66,32 @@ def start(records: DataFrame, history_path: str, gold_path: str) -> None:
     layers.write_gold(_gold(records), gold_path)
 
 
-def land_day(spark: SparkSession, records: DataFrame, day: dt.date, history_path: str, gold_path: str) -> None:
+def _require_full_day(new: DataFrame, history: DataFrame, day: dt.date) -> None:
+    """Raise unless the day's rows are as many as the days before it lead to expect."""
+    if new.isEmpty():
+        raise PartialSnapshotError(f"{day} has no records")
+    earlier = history.where(F.col("landed_day") < F.lit(day)).select("landed_day").distinct()
+    # What is usual shows in the last days, so only their folders are read.
+    recent = [found for (found,) in earlier.orderBy(F.desc("landed_day")).limit(USUAL_DAYS).collect()]
+    columns = ["id", "country", "landed_day"]
+    require_full_snapshot(history.where(F.col("landed_day").isin(recent)).select(*columns).unionByName(new.select(*columns)))
+
+
+def land_day(
+    spark: SparkSession, records: DataFrame, day: dt.date, history_path: str, gold_path: str, require_full: bool = False
+) -> None:
     """Make ``records`` the rows of ``day``, in place of any that it had.
 
     Gold then equals a full rebuild.  Partitions of countries whose silver rows
     stay the same aren't touched, those of countries without rows are moved out
-    of the table, and landing the same rows again changes nothing."""
+    of the table, and landing the same rows again changes nothing.
+
+    With ``require_full``, a day that lost over a fifth of some country, as
+    partial loads do, raises ``PartialSnapshotError`` before anything is written."""
     new = S.cut_lineage(_day_rows(records.withColumn("landed_day", F.lit(day))))
     history = read_partitioned(spark, history_path, new.schema)
+    if require_full:
+        _require_full_day(new, history, day)
     this_day, other_days = F.col("landed_day") == F.lit(day), F.col("landed_day") != F.lit(day)
     row = ["country_key", "digest"]
     had, has = history.where(this_day).select(*row), new.select(*row)

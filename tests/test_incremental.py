@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hopline.operators import metrics
 from hopline.operators.cleaning import silver_rows
+from hopline.operators.history import PartialSnapshotError
 from hopline.plans import directory, incremental, layers, reports
 from hopline.spec import API_FIELDS
 from tests.oracle import diff, spark_rows
@@ -61,6 +62,19 @@ def test_a_day_landed_again_replaces_its_rows(spark, scratch):
     check(tuesday)
 
 
+def test_a_partial_day_leaves_gold_and_history_as_they_were(spark, scratch):
+    history, gold = f"{scratch}/history", f"{scratch}/gold"
+    ten = [(f"n{i}", "Norvania") for i in range(10)] + [("s", "Sudland")]
+    incremental.start(landed(spark, MONDAY, *ten), history, gold)
+    before = partitions(gold)
+    for partial in (ten[3:], ten[:10], []):  # three of ten missing, a country missing, nothing at all
+        with pytest.raises(PartialSnapshotError):
+            incremental.land_day(spark, landed(spark, TUESDAY, *partial), TUESDAY, history, gold, require_full=True)
+        assert partitions(gold) == before and spark.read.parquet(history).where(F.col("landed_day") == F.lit(TUESDAY)).isEmpty()
+    incremental.land_day(spark, landed(spark, TUESDAY, *ten[2:], ("new", "Norvania")), TUESDAY, history, gold, require_full=True)
+    assert partitions(gold) != before
+
+
 def test_master_directory(spark, data_dir):
     for tables in (os.path.join(data_dir, "sf0.01"), os.path.join(data_dir, "odd")):
         if os.path.isdir(tables):
