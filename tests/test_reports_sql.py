@@ -34,6 +34,8 @@ CASES = {
     "missing_run_days": (reports.missing_run_days, profile.MISSING_RUN_DAYS_SQL),
     "text_length_profile": (reports.text_length_profile, profile.TEXT_LENGTH_PROFILE_SQL),
     "duplicate_row_report": (reports.duplicate_row_report, profile.DUPLICATE_ROW_REPORT_SQL),
+    "delivery_audit": (reports.delivery_audit, reports.DELIVERY_AUDIT_SQL),
+    "silver_in_map_window": (reports.silver_in_map_window, reports.SILVER_IN_MAP_WINDOW_SQL),
     "column_null_profile": (reports.column_null_profile, profile.COLUMN_NULL_PROFILE_SQL),
 }
 
