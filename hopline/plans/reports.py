@@ -11,18 +11,21 @@ write the layers under the session's checkpoint folder first.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from hopline.operators import geo, history, landing_files, learning, matching, metrics, pagelog, paging, profile, sketches, spelling
+from hopline.operators import frequent, geo, history, landing_files, learning, matching, metrics, pagelog, paging, places, profile, sketches, spelling
 from hopline.operators.cleaning import SILVER_ROWS_SQL, silver_rows
 from hopline.plans import directory, incremental, landing, layers, map_store, refresh, upsert, wide_bronze
 from hopline.session import cut_lineage, scratch_path
 from hopline.sources.files import preview, read_json, read_parquet, write_json_lines, write_parquet
 from hopline.spec import GOLD_COUNT, GOLD_KEYS
 from hopline.streaming import jobs as streams
+from hopline.streaming import stalled
+from hopline.streaming.replay import deliveries
 from hopline.sources.tables import (
     brewery_feeds,
     brewery_pages,
@@ -496,6 +499,11 @@ def duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
     return matching.duplicate_clusters(_records(spark, root, ["id", "name", "city", "country"]))
 
 
+def frequent_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values that fill much of a text column, per landed day and over all days so far."""
+    return frequent.frequent_values(_records(spark, root))
+
+
 # ---- streaming ------------------------------------------------------------------
 
 
@@ -522,10 +530,26 @@ def stream_page_landing(spark: SparkSession, root: str) -> DataFrame:
     return streams.stream_page_landing(spark, src, streams.StreamPaths.under(scratch_path(spark, "stream-landing")))
 
 
+def _replayed(log: DataFrame, stream: Callable[[streams.StreamSource, streams.StreamPaths], DataFrame], n: int = 4) -> DataFrame:
+    """The last result of a stream that is started anew after each of ``n`` deliveries of the log."""
+    folder = scratch_path(log.sparkSession, "replay")
+    src, paths = streams.StreamSource(f"{folder}/incoming", log.schema), streams.StreamPaths.under(folder)
+    for _ in deliveries(log, "stored_at", src.folder, n):
+        result = stream(src, paths)
+    return result
+
+
 def stream_page_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly per-feed response and error counts over the response stream."""
-    src = _stream_input(spark, root, "brewery_pages")
-    return streams.stream_page_windows(spark, src, streams.StreamPaths.under(scratch_path(spark, "stream-windows")))
+    """Hourly per-feed response and error counts over the response stream,
+    without responses that were stored too late."""
+    pages = _pages(spark, root, ("fetched_at", "stored_at"))
+    return _replayed(pages, lambda src, paths: streams.stream_page_windows(spark, src, paths))
+
+
+def stalled_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs that hadn't reached their last page two hours after their start."""
+    pages = _pages(spark, root, ("stored_at",))
+    return _replayed(pages, lambda src, paths: stalled.stream_stalled_runs(spark, src, paths))
 
 
 # ---- models ---------------------------------------------------------------------
@@ -547,6 +571,14 @@ def duplicate_listing_matcher(spark: SparkSession, root: str) -> DataFrame:
     return result.predictions
 
 
+def listing_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Submitted listings merged into one record per place, stored as a table."""
+    merged = places.listing_directory(read_table(spark, root, "brewery_listings"), read_table(spark, root, "listing_pairs"))
+    path = scratch_path(spark, "listing-directory")
+    write_parquet(merged, path)
+    return read_parquet(spark, path)
+
+
 # ---- SQL statements of the same results (DuckDB), used as test oracles -----
 
 # A round trip through a sink returns the table itself.

@@ -22,7 +22,7 @@ from hopline.functions.text import normalise_country
 from hopline.operators.paging import RUN_KEY, landing_records
 from hopline.plans.landing import LANDING_SCHEMA
 from hopline.plans import layers
-from hopline.sources.files import overwrite_partitions, read_parquet, swap_in
+from hopline.sources.files import overwrite_partitions, read_parquet, read_partitioned
 from hopline.spec import BREWERIES, PipelineSpec
 
 
@@ -50,7 +50,7 @@ class StreamSource:
     max_files: int | None = None
 
 
-def _source(spark: SparkSession, src: StreamSource) -> DataFrame:
+def file_stream(spark: SparkSession, src: StreamSource) -> DataFrame:
     reader = spark.readStream.schema(src.schema)
     if src.glob:
         reader = reader.option("pathGlobFilter", src.glob)
@@ -59,7 +59,7 @@ def _source(spark: SparkSession, src: StreamSource) -> DataFrame:
     return reader.parquet(src.folder)
 
 
-def _run_to_end(query) -> None:
+def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -74,7 +74,7 @@ def stream_dedup_records(
     """Pass each distinct record on the first time its exact values are seen.
     The set of seen rows is operator state in the checkpoint, so a restart
     never passes a row twice; the file sink commits each batch once."""
-    deduped = _source(spark, src).dropDuplicates()
+    deduped = file_stream(spark, src).dropDuplicates()
     q = (
         deduped.writeStream.format("parquet")
         .option("path", paths.output)
@@ -83,7 +83,7 @@ def stream_dedup_records(
         .trigger(availableNow=True)
         .start()
     )
-    _run_to_end(q)
+    run_to_end(q)
     return read_parquet(spark, paths.output).select(*src.schema.fieldNames())
 
 
@@ -109,7 +109,7 @@ def stream_gold_counts(
     """Keep gold counts current while bronze records stream in.  Counts are
     stateful (update mode); each batch's changed groups are merged into the
     stored gold table by key, which makes a replayed batch a no-op."""
-    counts = _clean_stream(_source(spark, src), spec).groupBy(*spec.group_keys).agg(
+    counts = _clean_stream(file_stream(spark, src), spec).groupBy(*spec.group_keys).agg(
         F.count(F.lit(1)).alias(spec.count_column)
     )
     keys = list(spec.group_keys)
@@ -142,7 +142,7 @@ def stream_gold_counts(
         .trigger(availableNow=True)
         .start()
     )
-    _run_to_end(q)
+    run_to_end(q)
     return layers.read_gold(spark, paths.output).select(*keys, spec.count_column)
 
 
@@ -179,13 +179,13 @@ def stream_page_landing(
         )
 
     q = (
-        _source(spark, src)
+        file_stream(spark, src)
         .writeStream.option("checkpointLocation", paths.checkpoint)
         .foreachBatch(land)
         .trigger(availableNow=True)
         .start()
     )
-    _run_to_end(q)
+    run_to_end(q)
     out = spark.read.schema(LANDING_SCHEMA).parquet(paths.output).where("page IS NOT NULL")
     return out.select(*RUN_KEY, "page", "pos", *BREWERIES.api_fields)
 
@@ -203,8 +203,9 @@ def stream_page_windows(
     and copies of a fetch_id are dropped within the same bound.  Window
     counts are emitted in update mode and merged by (feed, window) into the
     output table, so the table holds every window, including ones still
-    open when the stream stops, and a replayed batch changes nothing."""
-    stream = _source(spark, src).withWatermark("fetched_at", lateness)
+    open when the stream stops, and a replayed batch changes nothing.  The
+    table has a folder per day; a batch rewrites only those of its windows."""
+    stream = file_stream(spark, src).withWatermark("fetched_at", lateness)
     unique = stream.dropDuplicatesWithinWatermark(["fetch_id"])
     counts = unique.groupBy("feed_id", F.window("fetched_at", window).alias("w")).agg(
         F.count(F.lit(1)).alias("responses"),
@@ -224,17 +225,17 @@ def stream_page_windows(
                 "responses",
                 "http_errors",
                 "bad_bodies",
+                F.to_date("w.start").alias("day"),
             )
         )
-        if updates.isEmpty():
+        days = [day for (day,) in updates.select("day").distinct().collect()]
+        if not days:
             return
         merged = updates
         if S.path_exists(spark, paths.output):
-            old = read_parquet(spark, paths.output)
-            merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-        staged = S.scratch_path(spark, f"windows-batch-{batch_id}")
-        merged.write.parquet(staged)
-        swap_in(spark, staged, paths.output)
+            old = read_partitioned(spark, paths.output, updates.schema).where(F.col("day").isin(days))
+            merged = S.cut_lineage(old.join(updates.select(*keys), keys, "left_anti").unionByName(updates))
+        overwrite_partitions(merged, paths.output, ["day"])
 
     q = (
         counts.writeStream.outputMode("update")
@@ -243,5 +244,5 @@ def stream_page_windows(
         .trigger(availableNow=True)
         .start()
     )
-    _run_to_end(q)
-    return read_parquet(spark, paths.output)
+    run_to_end(q)
+    return read_parquet(spark, paths.output).drop("day")

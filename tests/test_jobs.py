@@ -161,15 +161,18 @@ def test_incremental_gold_equals_full_gold(spark, sf):
     assert diff(reports.incremental_gold(spark, sf), sf, metrics.GOLD_COUNTS_SQL) == ""
 
 
-def test_streams_end_where_batch_does(spark, sf):
+def test_streams_end_where_batch_does(spark, sf, scratch):
+    from hopline.streaming import jobs as streams
+
     assert diff(reports.stream_dedup_records(spark, sf), sf, "SELECT DISTINCT * FROM brewery_records") == ""
     assert diff(reports.stream_gold_counts(spark, sf), sf, metrics.GOLD_COUNTS_SQL) == ""
     from hopline.operators import paging
 
     assert diff(reports.stream_page_landing(spark, sf), sf, paging.LANDING_RECORDS_SQL) == ""
-    windows = reports.stream_page_windows(spark, sf)
     # One batch holds the whole log, so no response is late: every window
     # matches a batch count over distinct fetches.
+    src = reports._stream_input(spark, sf, "brewery_pages")
+    windows = streams.stream_page_windows(spark, src, streams.StreamPaths.under(f"{scratch}/windows"))
     hourly = """
       WITH f AS (SELECT DISTINCT ON (fetch_id) * FROM brewery_pages ORDER BY fetch_id)
       SELECT feed_id, time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start,
