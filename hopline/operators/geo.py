@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from hopline import session as S
 from hopline.functions.geo import EARTH_RADIUS_KM, chord_for_km, exact_mean, haversine_km, unit_vector, usable_location
 from hopline.functions.text import normalise_country, normalise_country_sql
+from hopline.operators.pairs import join_crowded
 
 # Grid levels for the nearest-neighbour search: cube edges from about 10 m
 # (as a chord on the unit sphere) growing 4x per level until one cell holds
@@ -206,7 +207,7 @@ def breweries_within_radius(locations: DataFrame, radius_km: float = 0.1) -> Dat
     )
     b = pts.select(F.col("site").alias("b"), F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"), "cx", "cy", "cz")
     close = (
-        q.join(b, ["cx", "cy", "cz"])
+        join_crowded(q, b, ["cx", "cy", "cz"])
         .where(F.col("a") < F.col("b"))
         .select("a", "b", haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon")).alias("distance_km"))
         .where(F.col("distance_km") <= radius_km)
@@ -223,10 +224,9 @@ def breweries_within_radius(locations: DataFrame, radius_km: float = 0.1) -> Dat
     stacked_sites = site_df.where(F.col("n") > 1).select("site")
     on_site = members.join(stacked_sites, "site")
     within = (
-        on_site.alias("l")
-        .join(on_site.alias("r"), "site")
-        .where(F.col("l.id") < F.col("r.id"))
-        .select(F.col("l.id").alias("id_a"), F.col("r.id").alias("id_b"), F.lit(0.0).alias("distance_km"))
+        join_crowded(on_site.withColumnRenamed("id", "id_a"), on_site.withColumnRenamed("id", "id_b"), ["site"])
+        .where(F.col("id_a") < F.col("id_b"))
+        .select("id_a", "id_b", F.lit(0.0).alias("distance_km"))
     )
     return across.unionByName(within)
 

@@ -94,13 +94,13 @@ def attribute_change_counts(records: DataFrame) -> DataFrame:
     """Per silver column: changes of its value set between consecutive landed
     days where the id is present on both, and the ids with any change.
 
-    One aggregation builds, per (id, day), the sorted set of each column's
-    values; one window per id compares each day with the id's previous day;
+    One aggregation builds, per (id, day), the sorted set of the hashes of each
+    column's values; one window per id compares each day with the id's previous day;
     only the final counts are unpivoted."""
     days = landed_days(records)
     cleaned = _cleaned(records).withColumnRenamed("id_brewery", "id")
     sets = cleaned.groupBy("id", "landed_day").agg(
-        *[F.array_sort(F.collect_set(c)).alias(c) for c in _VALUE_COLS]
+        *[F.array_sort(F.collect_set(F.xxhash64(c))).alias(c) for c in _VALUE_COLS]
     ).join(days, "landed_day")
     # Each id's days in order: a day is compared with the id's previous
     # present day only when that is the previous landed day.

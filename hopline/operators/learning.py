@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from hopline.functions.geo import haversine_km, usable_location
 from hopline.functions.text import digits_only, normalise_country, url_host
+from hopline.operators.pairs import join_crowded
 from hopline.session import cut_lineage
 
 
@@ -136,7 +137,7 @@ def candidate_pairs(attributes: DataFrame) -> DataFrame:
     ]
     keyed = attributes.select("listing_id", F.explode(F.array_compact(F.array(*keys))).alias("key"))
     a, b = keyed.withColumnRenamed("listing_id", "listing_a"), keyed.withColumnRenamed("listing_id", "listing_b")
-    return a.join(b, "key").where("listing_a < listing_b").select("listing_a", "listing_b").distinct()
+    return join_crowded(a, b, ["key"]).where("listing_a < listing_b").select("listing_a", "listing_b").distinct()
 
 
 def _pair_features(pairs: DataFrame, attributes: DataFrame) -> DataFrame:

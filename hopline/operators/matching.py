@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hopline import session as S
 from hopline.functions.text import loose_form
+from hopline.operators.pairs import join_crowded
 
 
 def signatures(records: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def near_duplicate_pairs(records: DataFrame) -> DataFrame:
     sig = signatures(records)
     a = sig.select(F.col("id").alias("id_a"), "nf", "cf", "kf")
     b = sig.select(F.col("id").alias("id_b"), "nf", "cf", "kf")
-    pairs = a.join(b, ["nf", "cf", "kf"]).where(F.col("id_a") < F.col("id_b"))
+    pairs = join_crowded(a, b, ["nf", "cf", "kf"]).where(F.col("id_a") < F.col("id_b"))
     return pairs.groupBy("id_a", "id_b").agg(F.min("nf").alias("name_key"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hopline.functions.text import digits_only, is_blank, normalise_country, normalise_country_sql, url_host
+from hopline.operators.metrics import with_positions
 
 
 def country_spelling_variants(records: DataFrame) -> DataFrame:
@@ -52,21 +53,19 @@ def coordinate_quality(records: DataFrame) -> DataFrame:
 
 
 def hot_key_skew_report(records: DataFrame) -> DataFrame:
-    """Rows per (silver country, raw state) with their share and rank.  The
-    ranking window runs over the aggregated groups, not the raw rows."""
+    """Rows per (silver country, raw state) with their share and rank.  Groups
+    are ranked by a sort over ranges, so no task holds all of them."""
     groups = records.groupBy(normalise_country("country").alias("country"), "state_province").agg(
         F.count(F.lit(1)).alias("row_count")
     )
-    everything = Window.partitionBy()
-    order = Window.orderBy(
-        F.col("row_count").desc(), F.col("country").asc_nulls_first(), F.col("state_province").asc_nulls_first()
-    )
-    return groups.select(
+    ranked = with_positions(groups.withColumn("_fewer", -F.col("row_count")), ["_fewer", "country", "state_province"])
+    total = records.count()
+    return ranked.select(
         "country",
         "state_province",
         "row_count",
-        (F.col("row_count") / F.sum("row_count").over(everything)).alias("share"),
-        F.row_number().over(order).cast("int").alias("rank"),
+        (F.col("row_count") / F.lit(total)).alias("share"),
+        F.col("position").cast("int").alias("rank"),
     )
 
 

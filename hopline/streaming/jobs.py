@@ -68,13 +68,23 @@ def run_to_end(query) -> None:
 # ---- records ----------------------------------------------------------------
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Each distinct row once over the whole stream.  The state holds a SHA-256
+    digest per row, so its size doesn't depend on how long the values are."""
+    is_number = lambda f: isinstance(f.dataType, (T.DoubleType, T.FloatType))
+    # Minus zero equals zero.
+    values = [F.when(F.col(f.name) == 0, 0.0).otherwise(F.col(f.name)).alias(f.name) if is_number(f) else F.col(f.name) for f in rows.schema.fields]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+    return rows.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+
+
 def stream_dedup_records(
     spark: SparkSession, src: StreamSource, paths: StreamPaths
 ) -> DataFrame:
     """Pass each distinct record on the first time its exact values are seen.
-    The set of seen rows is operator state in the checkpoint, so a restart
+    A digest of each seen row is operator state in the checkpoint, so a restart
     never passes a row twice; the file sink commits each batch once."""
-    deduped = file_stream(spark, src).dropDuplicates()
+    deduped = _distinct(file_stream(spark, src))
     q = (
         deduped.writeStream.format("parquet")
         .option("path", paths.output)
@@ -90,7 +100,7 @@ def stream_dedup_records(
 def _clean_stream(rows: DataFrame, spec: PipelineSpec) -> DataFrame:
     """Silver's cleaning on a stream: whole-stream dedup of the raw projected
     rows first, then fills and the country normalisation."""
-    projected = rows.select(*[F.col(s).alias(t) for s, t in spec.column_map]).dropDuplicates()
+    projected = _distinct(rows.select(*[F.col(s).alias(t) for s, t in spec.column_map]))
     exprs = []
     for t in spec.silver_columns:
         c = F.col(t)
