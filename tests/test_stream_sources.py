@@ -26,3 +26,9 @@ def _store_records(spark, scratch):
 def test_distinct_records(spark, scratch):
     _store_records(spark, scratch)
     assert sorted(r.id for r in reports.stream_dedup_records(spark, scratch).collect()) == ["1", "2", "3", "4"]
+
+
+def test_gold_counts(spark, scratch):
+    _store_records(spark, scratch)
+    found = {(r.country, r.city): r.total_breweries for r in reports.stream_gold_counts(spark, scratch).collect()}
+    assert found == {("Austria", "Graz"): 2, ("", ""): 1, ("Peru", ""): 1}
