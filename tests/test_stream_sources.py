@@ -1,5 +1,7 @@
 """Streams over tables that are stored as folders of several files."""
 
+import datetime as dt
+
 from hopline.plans import reports
 from hopline.spec import BREWERIES
 
@@ -32,3 +34,12 @@ def test_gold_counts(spark, scratch):
     _store_records(spark, scratch)
     found = {(r.country, r.city): r.total_breweries for r in reports.stream_gold_counts(spark, scratch).collect()}
     assert found == {("Austria", "Graz"): 2, ("", ""): 1, ("Peru", ""): 1}
+
+
+def test_page_landing(spark, scratch):
+    day, at = dt.date(2026, 3, 1), dt.datetime(2026, 3, 1, 4)
+    log = "fetch_id long, feed_id long, run_day date, attempt int, page long, status int, body string, fetched_at timestamp, stored_at timestamp"
+    response = lambda page, body: (page, 1, day, 1, page, 200, body, at, at)
+    _store(spark, f"{scratch}/brewery_pages.parquet", [[response(1, '[{"id":"a"}]')], [response(2, '[{"id":"b"}]'), response(3, "[]")]], log)
+    found = reports.stream_page_landing(spark, scratch).collect()
+    assert sorted((r.feed_id, r.run_day, r.page, r.id) for r in found) == [(1, day, 1, "a"), (1, day, 2, "b")]
