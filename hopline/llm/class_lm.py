@@ -6,30 +6,32 @@ Classes come from exchange clustering, which moves each word to the class that
 makes the training text most likely, given the classes of its neighbours.
 
 The most frequent words are exchanged with each other, round by round, with all
-others grouped by their ending: this bounds the table of neighbour counts by the
-square of ``Settings.units`` at any corpus size.  Each other word is then put in
-the class that its own neighbours make most likely.  So every training word has a
-class and a count of its own; endings only name the class of unseen words.  Those
-of the most frequent words are sent to the tasks that score texts, the rest are
-joined.
+others grouped by their ending.  Each other word is then put in the class that its
+own neighbours make most likely.  So every training word has a class and a count of
+its own, and the classes' transitions are counted over every pair of neighbouring
+training tokens; endings only name the class of unseen words.
+
+The rounds read texts in which words are numbers.  The most frequent words, which
+make up most of a text, are numbered by their rank; the rest are grouped and joined
+by Spark, both in training and in scoring.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopline.llm.staging import staged
-from hopline.llm.text import lower_words
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,7 @@ class ClassModel:
     #: (word, n, class) of every training word.
     words: DataFrame
     #: The same of the most frequent words.
-    sent: pd.DataFrame
+    sent: pa.Table
     #: The class of unseen words with each ending.
     endings: np.ndarray
     #: log10 of a class's probability after another (row: the one before); the
@@ -75,145 +77,224 @@ class ClassModel:
     texts: int
 
 
-#: The end of a text among words, none of which holds white space.
-END = b"\n"
+#: Bytes of text that a task works on at once.
+RUN = 2**23
 
-#: Words that a task works on at once.
-RUN = 2**16
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, a few texts at a time."""
+    for batch in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy())
+        cuts = np.flatnonzero(np.diff(size // RUN)) + 1
+        for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
+            yield batch.slice(start, stop - start)
 
-def token_runs(texts: pd.Series) -> Iterator[tuple[int, int, list[bytes]]]:
-    """(first text, text after the last, tokens) of a few texts at a time; each ends with ``END``."""
-    first, tokens = 0, []
-    for i, text in enumerate(texts):
-        tokens += lower_words(text)
-        tokens.append(END)
-        if len(tokens) >= RUN:
-            yield first, i + 1, tokens
-            first, tokens = i + 1, []
-    if tokens:
-        yield first, len(texts), tokens
 
+def _words(texts: pa.Array) -> pa.ListArray:
+    """The words of each text with A-Z in lower case; null without any."""
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(texts, ""), None, texts))
 
-class Codes(dict):
-    """A number for every token: a word's place among ``words``, or for others
-    their number plus that of the group of their ending; the end comes last."""
 
-    def __init__(self, words: Iterable[bytes], settings: Settings):
-        super().__init__((word, place) for place, word in enumerate(words))
-        self.known, self.n_endings = len(self), settings.endings
-        self[END] = self.end = self.known + self.n_endings
+@dataclass(frozen=True)
+class Codes:
+    """A number for every token: a word's place among ``listed``, or for others
+    their number plus that of the group of their ending; the end comes last."""
 
-    def __missing__(self, word: bytes) -> int:
-        return self.known + zlib.crc32(word[-3:]) % self.n_endings
+    listed: pa.Array
+    endings: int
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+    @property
+    def end(self) -> int:
+        return len(self.listed) + self.endings
+
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """(the texts' tokens one after the other, the place of each text's end, the words not listed)."""
+        lists = _words(texts)
+        words = pc.list_flatten(lists)
+        own = pc.fill_null(pc.index_in(words, value_set=self.listed), -1).to_numpy(zero_copy_only=False).astype(np.int32)
+        unlisted = np.flatnonzero(own < 0)
+        others = words.take(pa.array(unlisted))
+        last = pc.binary_slice(others.cast(pa.binary()), -3, None).dictionary_encode()
+        groups = np.array([zlib.crc32(ending) % self.endings for ending in last.dictionary.to_pylist()], np.int32)
+        own[unlisted] = len(self.listed) + groups[last.indices.to_numpy()]
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy() + 1) - 1
+        codes = np.full(len(own) + len(ends), self.end, np.int32)
+        is_word = np.ones(len(codes), bool)
+        is_word[ends] = False
+        codes[is_word] = own
+        return codes, ends, others
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
     """(word, n) over all texts, summed up within each task first."""
 
-    def counted(found: Counter) -> pd.DataFrame:
-        # Without the types, an empty frame's words would be numbers.
-        return pd.DataFrame({"word": pd.Series([word.decode() for word in found], dtype=object), "n": pd.Series(list(found.values()), dtype="int64")})
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = pa.table({"word": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
+        for run in _runs(batches):
+            counts = pc.value_counts(pc.list_flatten(_words(run["text"])))
+            new = pa.table({"word": counts.field("values").cast(pa.string()), "n": counts.field("counts")})
+            found = pa.concat_tables([found, new]).group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"])
+            if len(found) > 500_000:
+                yield from found.to_batches()
+                found = found.slice(0, 0)
+        yield from found.to_batches()
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: Counter = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                found.update(lower_words(text))
-                if len(found) > 500_000:
-                    yield counted(found)
-                    found.clear()
-        yield counted(found)
+    return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
-    return texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def _coded(texts: DataFrame, codes: Broadcast) -> DataFrame:
+    """Per text the codes of its tokens and, parted by spaces, its words that aren't listed."""
 
-def _neighbours(texts: DataFrame, frequent: Broadcast, settings: Settings) -> DataFrame:
-    """(unit, side, other, n): how often ``other`` stands before (0) or after (1) ``unit``."""
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in _runs(batches):
+            found, ends, others = codes.value.of(run["text"])
+            raw, bounds = found.tobytes(), [0, *((ends + 1) * found.itemsize).tolist()]
+            unlisted = np.cumsum((found >= len(codes.value.listed)) & (found < codes.value.end))
+            own = pa.ListArray.from_arrays(pa.array(np.r_[0, unlisted[ends]], pa.int32()), others.cast(pa.string()))
+            yield pa.RecordBatch.from_arrays([pa.array([raw[i:j] for i, j in pairwise(bounds)], pa.binary()), pc.binary_join(own, " ")], ["codes", "text"])
+
+    return texts.mapInArrow(code, "codes binary, text string")
+
+
+def _tokens(batch: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(batch["codes"].to_pylist()), np.int32)
+
+
+#: Rows of neighbour counts that are added up together.
+BLOCK = 2**11
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes = Codes(frequent.value, settings)
-        for batch in batches:
-            for _, _, tokens in token_runs(batch["text"]):
-                row = np.r_[codes.end, codes.of(tokens)]
-                pairs, n = np.unique(row[:-1] * settings.units + row[1:], return_counts=True)
-                yield pd.DataFrame({"pair": pairs.astype(np.int32), "n": n})
-
-    pairs = texts.mapInPandas(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    before, after = F.floor(F.col("pair") / settings.units).cast("int"), (F.col("pair") % settings.units).cast("int")
-    both = F.array(
-        F.struct(after.alias("unit"), F.lit(0).alias("side"), before.alias("other")),
-        F.struct(before.alias("unit"), F.lit(1).alias("side"), after.alias("other")),
-    )
-    return pairs.select("n", F.inline(both))
 
+def _beside(coded: DataFrame, rows: np.ndarray, classes: np.ndarray, then: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """``then`` of the counts [row, side, class] of the classes before (0) and after (1)
+    each row's tokens.  ``rows`` and ``classes`` hold those of every code; a row of -1 isn't counted.
 
-def _other_words(texts: DataFrame, frequent: Broadcast, classes: np.ndarray, transitions: np.ndarray, settings: Settings) -> DataFrame:
-    """(word, n, class) of the words that aren't ``frequent``: each has the class
+    Each task adds up one table, whose size doesn't depend on that of the texts."""
+    sc = coded.sparkSession.sparkContext
+    width, n_rows = int(classes.max()) + 1, int(rows.max()) + 1
+    shared = sc.broadcast((rows.astype(np.int32), classes.astype(np.int32)))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row_of, class_of = shared.value
+        total = np.zeros(n_rows * 2 * width, np.int64)
+        for batch in batches:
+            codes = _tokens(batch)
+            # The last token is an end, and an end stands before the first word.
+            before, after = class_of[np.roll(codes, 1)], class_of[np.roll(codes, -1)]
+            own = row_of[codes].astype(np.int64)
+            used = own >= 0
+            first = own[used] * (2 * width)
+            np.add.at(total, first + before[used], 1)
+            np.add.at(total, first + width + after[used], 1)
+        for block in range(0, n_rows, BLOCK):
+            part = total[block * 2 * width : (block + BLOCK) * 2 * width]
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": [part.tobytes()]})
+
+    def add_tasks(parts: pa.Table) -> pa.Table:
+        total = np.sum([np.frombuffer(part, np.int64) for part in parts["counts"].to_pylist()], axis=0)
+        return pa.table({"block": parts["block"][:1], "result": [then(total.reshape(-1, 2, width)).astype(np.int64).tobytes()]})
+
+    few = coded.select("codes").coalesce(max(1, sc.defaultParallelism))
+    sums = few.mapInArrow(add_up, "block int, counts binary").groupBy("block").applyInArrow(add_tasks, "block int, result binary")
+    found = {row.block: row.result for row in sums.collect()}
+    if not found:  # a table without any file
+        return then(np.zeros((n_rows, 2, width), np.int64))
+    out = np.frombuffer(b"".join(found[block] for block in sorted(found)), np.int64)
+    return out.reshape(n_rows, 2, width) if out.size != n_rows else out
+
+
+def _best_classes(transitions: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """The class that is most likely between the classes beside each row's tokens."""
+    # Whole numbers add up to the same sum in any order.
+    likely = np.rint(transitions * 2**20)
+    return lambda counts: (counts[:, 0] @ likely[:, :-1] + counts[:, 1] @ likely[:-1].T).argmax(1)
+
+
+def _follows(coded: DataFrame, classes: np.ndarray, sure: np.ndarray, width: int) -> np.ndarray:
+    """[before, class]: how often a class follows another among neighbours that are both ``sure``."""
+    known = np.where(sure, classes, width)
+    counts = _beside(coded, known, known, lambda counts: counts)
+    return counts[:width, 0, :width].T.copy()
+
+
+def _other_words(coded: DataFrame, codes: Broadcast, classes: np.ndarray, transitions: np.ndarray) -> DataFrame:
+    """(word, n, class, pair) of the words that aren't listed: each has the class
     that is most likely between the classes beside it, over all its places.
 
-    A word's places come to one task one after the other and are summed up as
-    they come.  No such word is frequent enough to hold a task up."""
-    width = settings.classes + 1
+    Rows without a word tell how often a class follows another (``pair``: the
+    first times the number of classes plus the second) where one of the two
+    tokens is such a word and the other is listed."""
+    n_listed, end, width = len(codes.value.listed), codes.value.end, len(transitions)
+    # A neighbour that isn't listed has the class of its ending for now, marked by adding ``width``.
+    marked = classes + np.where((np.arange(len(classes)) >= n_listed) & (np.arange(len(classes)) < end), width, 0)
+    likely = np.tile(np.rint(transitions * 2**20), (2, 2))
     # [before, after, class]: how likely a class is between two others.
-    between = (transitions[:, None, :-1] + transitions[:-1].T[None]).reshape(width * width, settings.classes)
+    between = (likely[:, None, : width - 1] + likely[: width - 1].T[None]).reshape(4 * width * width, width - 1)
 
-    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes = Codes(frequent.value, settings)
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, tokens in token_runs(batch["text"]):
-                own = codes.of(tokens)
-                path = np.r_[settings.classes, classes[own]]
-                other = np.flatnonzero((own >= codes.known) & (own < codes.end))
-                beside = path[other] * width + path[other + 2]
-                yield pd.DataFrame({"word": pd.Series([tokens[i].decode() for i in other.tolist()], dtype=object), "beside": beside.astype(np.int32)})
+            own = _tokens(batch)
+            before, after = marked[np.roll(own, 1)], marked[np.roll(own, -1)]
+            beside = (before * 2 * width + after)[(own >= n_listed) & (own < end)]
+            yield pa.RecordBatch.from_pydict({"word": pc.list_flatten(_words(batch["text"])), "beside": pa.array(beside, pa.int32())})
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(width * width, np.int64)
+
+        def settle(rows: pa.Table) -> pa.RecordBatch:
+            starts, beside = _starts(rows["word"]), rows["beside"].to_numpy()
+            n = np.diff(np.r_[starts, len(rows)])
+            own = np.add.reduceat(between[beside], starts, axis=0).argmax(1)
+            before, after, here = beside // (2 * width), beside % (2 * width), np.repeat(own, n)
+            np.add.at(pairs, (before * width + here)[before < width], 1)
+            np.add.at(pairs, (here * width + after)[after < width], 1)
+            words = rows["word"].take(pa.array(starts)).combine_chunks()
+            return _batch(words, n, own, np.full(len(n), -1))
+
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([rest, rows]) if rest is not None else rows
+            # The last word's places may go on in the next batch.
+            last = int(_starts(rows["word"])[-1]) if len(rows) else 0
+            if last:
+                yield settle(rows.slice(0, last))
+            rest = rows.slice(last)
+        if rest is not None and len(rest):
+            yield settle(rest)
+        used = np.flatnonzero(pairs)
+        yield _batch(pa.nulls(len(used), pa.string()), pairs[used], np.full(len(used), -1), used)
+
+    dealt = coded.where("text != ''").mapInArrow(places, "word string, beside int").repartition("word").sortWithinPartitions("word")
+    return dealt.mapInArrow(best, "word string, n long, class int, pair int")
+
+
+def _starts(words: pa.ChunkedArray) -> np.ndarray:
+    """Where another word begins than the one before."""
+    changes = pc.not_equal(words.slice(1), words.slice(0, max(len(words) - 1, 0))).to_numpy()
+    return np.r_[0, np.flatnonzero(changes) + 1]
+
 
-    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, last_n, last_sum = None, 0, np.zeros(settings.classes)
+def _batch(words: pa.Array, n: np.ndarray, classes: np.ndarray, pairs: np.ndarray) -> pa.RecordBatch:
+    columns = [words, pa.array(n, pa.int64()), pa.array(classes, pa.int32()), pa.array(pairs, pa.int32())]
+    return pa.RecordBatch.from_arrays(columns, ["word", "n", "class", "pair"])
 
-        def words(names: list, n: np.ndarray, sums: np.ndarray) -> pd.DataFrame:
-            return pd.DataFrame({"word": pd.Series(names, dtype=object), "n": n, "class": sums.argmax(1).astype(np.int32)})
 
+def _pairs_of_others(coded: DataFrame, codes: Broadcast, others: DataFrame, width: int) -> DataFrame:
+    """(pair, n) of neighbours that both aren't listed."""
+    n_listed, end = len(codes.value.listed), codes.value.end
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            names = batch["word"].to_numpy()
-            starts = np.flatnonzero(np.r_[True, names[1:] != names[:-1]])
-            n = np.diff(np.r_[starts, len(names)])
-            sums = np.add.reduceat(between[batch["beside"].to_numpy()], starts, axis=0)
-            if names[0] == last:
-                n[0] += last_n
-                sums[0] += last_sum
-            elif last is not None:
-                yield words([last], np.array([last_n]), last_sum[None])
-            last, last_n, last_sum = names[-1], n[-1], sums[-1]
-            yield words(names[starts[:-1]].tolist(), n[:-1], sums[:-1])
-        if last is not None:
-            yield words([last], np.array([last_n]), last_sum[None])
-
-    dealt = texts.mapInPandas(places, "word string, beside int").repartition("word").sortWithinPartitions("word")
-    return dealt.mapInPandas(best, "word string, n long, class int")
-
-
-def _class_contexts(neighbours: DataFrame, classes: np.ndarray, settings: Settings) -> np.ndarray:
-    """[unit, side, class]: counts of the classes before and after each unit."""
-    width = settings.classes + 1
-
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(settings.units * 2 * width)
-        for b in batches:
-            cell = (b["unit"].to_numpy() * 2 + b["side"].to_numpy()) * width + classes[b["other"].to_numpy()]
-            total += np.bincount(cell, b["n"].to_numpy(), len(total))
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"cell": used, "n": total[used]})
-
-    found = neighbours.mapInPandas(add_up, "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(settings.units * 2 * width)
-    out[found["cell"]] = found["n"]
-    return out.reshape(settings.units, 2, width)
+            own, words = _tokens(batch), pc.list_flatten(_words(batch["text"]))
+            other = np.flatnonzero((own >= n_listed) & (own < end))
+            first = np.flatnonzero(np.diff(other) == 1)
+            yield pa.RecordBatch.from_arrays([words.take(pa.array(first)), words.take(pa.array(first + 1))], ["word", "next_word"])
+
+    pairs = coded.where("text LIKE '% %'").mapInArrow(places, "word string, next_word string")
+    following = others.select(F.col("word").alias("next_word"), F.col("class").alias("next_class"))
+    placed = pairs.join(others.select("word", "class"), "word").select("class", "next_word").join(following, "next_word")
+    return placed.groupBy((F.col("class") * width + F.col("next_class")).alias("pair")).agg(F.count("*").alias("n"))
 
 
 def _weight(n: np.ndarray) -> np.ndarray:
@@ -256,31 +337,41 @@ def train(docs: DataFrame, text: str = "text", settings: Settings = Settings())
     spark = docs.sparkSession
     texts = docs.select(F.col(text).alias("text"))
     counts = staged(_word_counts(texts), "word-counts")
-    n_texts = texts.count()
     distinct, tokens = counts.agg(F.count("n"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(settings.frequent).toPandas()
-    # With fewer words than that, the places after them stay empty.
-    names = [word.encode() for word in top["word"]] + [b"\n%d" % i for i in range(settings.frequent - len(top))]
-    frequent = spark.sparkContext.broadcast(names)
-
-    neighbours = staged(_neighbours(texts, frequent, settings), "neighbours")
-    classes = np.arange(settings.units) % settings.classes
-    classes[settings.end] = settings.classes
+    top = counts.orderBy(F.desc("n"), "word").limit(max(settings.sent, settings.frequent)).toArrow()
+    codes = Codes(top["word"].combine_chunks(), settings.endings)
+    shared = spark.sparkContext.broadcast(codes)
+    coded = staged(_coded(texts, shared), "coded-texts")
+    n_texts = coded.count()
+
+    n_listed, width = len(codes.listed), settings.classes + 1
+    n_frequent = min(n_listed, settings.frequent)
+    # The unit of every code: frequent words are their own, others share that of their ending.
+    endings = np.array([zlib.crc32(word.encode()[-3:]) % settings.endings for word in codes.listed[n_frequent:].to_pylist()], int)
+    unit = settings.frequent + np.r_[np.arange(n_frequent) - settings.frequent, endings, np.arange(settings.endings + 1)].astype(int)
+    units = np.arange(settings.units) % settings.classes
+    units[settings.end] = settings.classes
     for _ in range(settings.rounds):
-        classes = exchange(_class_contexts(neighbours, classes, settings), classes, settings)
-    # Groups of endings mix words of several classes, so only frequent words teach what follows what.
-    sure = lambda unit: (F.col(unit) < settings.frequent) | (F.col(unit) == settings.end)
-    contexts = _class_contexts(neighbours.where(sure("unit") & sure("other")), classes, settings)
-
-    width = settings.classes + 1
-    follows = np.zeros((width, width))  # [before, class]
-    np.add.at(follows.T, classes, contexts[:, 0])
+        units = exchange(_beside(coded, unit, units[unit], lambda counts: counts), units, settings)
+
+    # Groups of endings mix words of several classes, so only words with a class of their own teach what follows what.
+    classes, place = units[unit], np.arange(len(unit))
+    sure = (place < n_frequent) | (place == codes.end)
+    rest = np.where((place >= n_frequent) & (place < n_listed), place - n_frequent, -1)
+    for _ in range(2 if n_listed > n_frequent else 0):  # the second time, by the neighbours' own classes
+        transitions = _transitions(_follows(coded, classes, sure, width), settings)
+        classes[n_frequent:n_listed] = _beside(coded, rest, classes, _best_classes(transitions))
+        sure[:n_listed] = True
+    follows = _follows(coded, classes, sure, width)
+    found = staged(_other_words(coded, shared, classes, _transitions(follows, settings)), "other-words")
+    others = found.where("word IS NOT NULL").select("word", "n", "class")
+    pairs = found.where("word IS NULL").select("pair", "n").unionByName(_pairs_of_others(coded, shared, others, width))
+    for pair, n in pairs.groupBy("pair").agg(F.sum("n")).collect():
+        follows[divmod(pair, width)] += n
     transitions = _transitions(follows, settings)
-    others = _other_words(texts, frequent, classes, transitions, settings)
-    clustered = spark.createDataFrame([(word.decode(), int(n), int(c)) for word, n, c in zip(names, top["n"], classes)], "word string, n long, class int")
-    words = staged(clustered.unionByName(others), "word-classes")
 
-    sent = words.orderBy(F.desc("n"), "word").limit(settings.sent).toPandas()
+    top = top.append_column("class", pa.array(classes[:n_listed], pa.int32()))
+    words = staged(spark.createDataFrame(top, "word string, n long, class int").unionByName(others), "word-classes")
     totals = words.groupBy("class").agg(F.sum("n"), F.count_if(F.col("n") == 1)).collect()
     size, once = np.zeros(width), np.zeros(width)
     for c, n, n_once in totals:
@@ -288,56 +379,60 @@ def train(docs: DataFrame, text: str = "text", settings: Settings = Settings())
     # Good and Turing: unknown words are as frequent as words seen once.
     new = np.where(size > 0, (once + 1) / (size + 2), 1)
     known, unknown = np.log10(np.where(size > 0, (1 - new) / np.maximum(size, 1), 1)), np.log10(new)
-    endings = classes[settings.frequent : settings.end]
-    return ClassModel(settings, words, sent, endings, transitions, known, unknown, int(tokens) + n_texts, distinct + (n_texts > 0), n_texts)
+    endings = units[settings.frequent : settings.end]
+    return ClassModel(settings, words, top.slice(0, settings.sent), endings, transitions, known, unknown, int(tokens) + n_texts, distinct + (n_texts > 0), n_texts)
 
 
 def _text_parts(rows: DataFrame, model: ClassModel) -> DataFrame:
     """Per text a row of sums over the words that were sent, and one row for each
     other word: with its class if it is unseen (``guess``), the classes beside it
     where they are known (else -1), and the word after it if that is another one."""
-    shared = rows.sparkSession.sparkContext.broadcast(model.sent)
     settings, endings, transitions = model.settings, model.endings, model.transitions
     known, base = model.known, _base_total(model)
     end, end_known, end_base = settings.classes, int(model.texts > 0), math.log10(model.texts + 1) - base
 
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sent = shared.value
-        codes = Codes((word.encode() for word in sent["word"]), settings)
-        n, own_class = sent["n"].to_numpy(), sent["class"].to_numpy()
+    codes = Codes(model.sent["word"].combine_chunks(), settings.endings)
+    shared = rows.sparkSession.sparkContext.broadcast((codes, model.sent["n"].to_numpy(), model.sent["class"].to_numpy()))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, n, own_class = shared.value
         nothing = np.zeros(settings.endings)
         in_base = np.r_[np.log10(n + 1) - base, nothing, end_base]
         in_class = np.r_[known[own_class] + np.log10(np.maximum(n, 1)), nothing, 0]
         class_of = np.r_[own_class, endings, end].astype(np.int64)
         is_known = np.r_[np.ones(len(n), np.int64), nothing.astype(np.int64), end_known]
-        for batch in batches:
-            keys = batch["key"].array
-            for first, after, tokens in token_runs(batch["text"]):
-                found = codes.of(tokens)
-                ends = np.flatnonzero(found == codes.end)
-                starts = np.r_[0, ends[:-1] + 1]
-                path = np.r_[end, class_of[found]]
-                sure = np.r_[True, (found < codes.known) | (found == codes.end)]
-                steps = np.where(sure[:-1] & sure[1:], transitions[path[:-1], path[1:]], 0)
-                own = {"n_tokens": ends - starts + 1}
-                own |= {c: np.add.reduceat(v, starts) for c, v in (("n_known", is_known[found]), ("base_score", in_base[found]), ("score", in_class[found] + steps))}
-                texts = pd.DataFrame(own).assign(key=keys[first:after], word=None, next_word=None, guess=-1, before=-1, after=-1, next_guess=-1)
-                yield texts[columns]
-
-                other = np.flatnonzero(~sure[1:])
-                beside = np.where(sure, path, -1)
-                rest = pd.DataFrame({"word": pd.Series([tokens[i].decode() for i in other.tolist()], dtype=object)})
-                rest = rest.assign(guess=path[other + 1], before=beside[other], after=beside[other + 2])
-                rest["next_guess"] = np.where(rest["after"] < 0, path[other + 2], -1)
-                # The word after one whose next class isn't sure is the next of these rows.
-                rest["next_word"] = rest["word"].shift(-1).where(rest["after"] < 0, None)
-                rest["key"] = keys[first:after].take(np.searchsorted(ends, other))
-                yield rest.assign(n_tokens=0, n_known=0, base_score=0.0, score=0.0)[columns]
-
-    kind = rows.schema["key"].dataType.simpleString()
-    schema = f"key {kind}, word string, next_word string, guess int, before int, after int, next_guess int, n_tokens long, n_known long, base_score double, score double"
-    columns = [part.split()[0] for part in schema.split(", ")]
-    return rows.mapInPandas(add_up, schema)
+        for run in _runs(batches):
+            if not len(run):
+                continue
+            found, ends, others = codes.of(run["text"])
+            starts = np.r_[0, ends[:-1] + 1]
+            path = np.r_[end, class_of[found]]
+            sure = np.r_[True, (found < len(n)) | (found == codes.end)]
+            steps = np.where(sure[:-1] & sure[1:], transitions[path[:-1], path[1:]], 0)
+            sums = {c: np.add.reduceat(v, starts) for c, v in (("n_known", is_known[found]), ("base_score", in_base[found]), ("score", in_class[found] + steps))}
+            yield filled({"key": run["key"], "n_tokens": ends - starts + 1, **sums}, len(run))
+
+            other = np.flatnonzero(~sure[1:])
+            beside = np.where(sure, path, -1)
+            after = beside[other + 2]
+            # The word after one whose next class isn't sure is the next of these.
+            following = pa.array(np.arange(1, len(other) + 1), mask=after >= 0)
+            rest = {
+                "key": run["key"].take(pa.array(np.searchsorted(ends, other))), "word": others, "next_word": others.take(following),
+                "guess": path[other + 1], "before": beside[other], "after": after, "next_guess": path[other + 2],
+            }
+            yield filled(rest, len(other))
+
+    schema = "word string, next_word string, guess int, before int, after int, next_guess int, n_tokens long, n_known long, base_score double, score double"
+    kinds = {"string": pa.string(), "int": pa.int32(), "long": pa.int64(), "double": pa.float64()}
+    columns = {name: kinds[kind] for name, kind in map(str.split, schema.split(", "))}
+
+    def filled(values: dict, n: int) -> pa.RecordBatch:
+        """A batch of ``n`` rows with nulls in the columns that have no values."""
+        cast = lambda name, kind: pa.array(values[name]).cast(kind) if name in values else pa.nulls(n, kind)
+        return pa.RecordBatch.from_arrays([values["key"], *(cast(*column) for column in columns.items())], ["key", *columns])
+
+    return rows.mapInArrow(add_up, f"key {rows.schema['key'].dataType.simpleString()}, {schema}")
 
 
 def _base_total(model: ClassModel) -> float:

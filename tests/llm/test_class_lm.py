@@ -66,6 +66,19 @@ def test_both_scores_equal_a_sum_over_the_tokens(spark, sent):
         assert (row.n_tokens, row.n_known) == want[:2] and np.allclose((row.base_score, row.score), want[2:])
 
 
+@pytest.mark.parametrize("sent", [0, 50, 10_000])
+def test_transitions_count_every_pair_of_neighbours(spark, sent):
+    texts = [*alternating(random.Random(3), 60), None, "once"]
+    settings = Settings(classes=4, sent=sent, frequent=40, endings=16)
+    model = class_lm.train(docs_of(spark, texts), settings=settings)
+    classes = {r.word.encode(): r["class"] for r in model.words.collect()} | {None: settings.classes}
+    follows = np.zeros((settings.classes + 1, settings.classes + 1))
+    for text in texts:
+        path = [classes[token] for token in [None, *tokens_of(text)]]
+        np.add.at(follows, (path[:-1], path[1:]), 1)
+    assert np.allclose(model.transitions, class_lm._transitions(follows, settings))
+
+
 def test_class_model_beats_single_words_on_held_out_texts(spark):
     texts = alternating(random.Random(7), 120)
     model = class_lm.train(docs_of(spark, texts[:100]), settings=SMALL)
