@@ -196,11 +196,10 @@ def _beside(coded: DataFrame, rows: np.ndarray, classes: np.ndarray, then: Calla
 
     few = coded.select("codes").coalesce(max(1, sc.defaultParallelism))
     sums = few.mapInArrow(add_up, "block int, counts binary").groupBy("block").applyInArrow(add_tasks, "block int, result binary")
-    found = {row.block: row.result for row in sums.collect()}
-    if not found:  # a table without any file
-        return then(np.zeros((n_rows, 2, width), np.int64))
-    out = np.frombuffer(b"".join(found[block] for block in sorted(found)), np.int64)
-    return out.reshape(n_rows, 2, width) if out.size != n_rows else out
+    found = {row.block: np.frombuffer(row.result, np.int64) for row in sums.collect()}
+    out = then(np.zeros((n_rows, 2, width), np.int64))
+    # Without any task, as for a table without files, nothing was counted.
+    return np.concatenate([found[block] for block in sorted(found)]).reshape(out.shape) if found else out
 
 
 def _best_classes(transitions: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
