@@ -77,14 +77,14 @@ class ClassModel:
     texts: int
 
 
-#: Bytes of text that a task works on at once.
-RUN = 2**23
+#: Bytes of text, or of its tokens' codes, that a task works on at once.
+RUN = 2**21
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _runs(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows, a few texts at a time."""
     for batch in batches:
-        size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy())
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy())
         cuts = np.flatnonzero(np.diff(size // RUN)) + 1
         for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
             yield batch.slice(start, stop - start)
@@ -163,6 +163,33 @@ def _tokens(batch: pa.RecordBatch) -> np.ndarray:
 
 #: Rows of neighbour counts that are added up together.
 BLOCK = 2**11
+#: Tokens that one table of 32-bit counts can take without an overflow.
+FULL = 2**31 - 1
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch], row_of: np.ndarray, class_of: np.ndarray, n_rows: int, width: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of the counts [row, side, class] of a task's tokens."""
+    total, one, added = np.zeros(n_rows * 2 * width, np.int32), np.int32(1), 0
+
+    def blocks() -> Iterator[pa.RecordBatch]:
+        for block in range(0, n_rows, BLOCK):
+            part = total[block * 2 * width : (block + BLOCK) * 2 * width]
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": [part.tobytes()]})
+
+    for run in _runs(batches, "codes"):
+        codes = _tokens(run)
+        if added + len(codes) > FULL:
+            yield from blocks()
+            total[:], added = 0, 0
+        added += len(codes)
+        # The last token is an end, and an end stands before the first word.
+        before, after = class_of[np.roll(codes, 1)], class_of[np.roll(codes, -1)]
+        own = row_of[codes].astype(np.int64)
+        used = own >= 0
+        first = own[used] * (2 * width)
+        np.add.at(total, first + before[used], one)
+        np.add.at(total, first + width + after[used], one)
+    yield from blocks()
 
 
 def _beside(coded: DataFrame, rows: np.ndarray, classes: np.ndarray, then: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
@@ -175,23 +202,10 @@ def _beside(coded: DataFrame, rows: np.ndarray, classes: np.ndarray, then: Calla
     shared = sc.broadcast((rows.astype(np.int32), classes.astype(np.int32)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row_of, class_of = shared.value
-        total = np.zeros(n_rows * 2 * width, np.int64)
-        for batch in batches:
-            codes = _tokens(batch)
-            # The last token is an end, and an end stands before the first word.
-            before, after = class_of[np.roll(codes, 1)], class_of[np.roll(codes, -1)]
-            own = row_of[codes].astype(np.int64)
-            used = own >= 0
-            first = own[used] * (2 * width)
-            np.add.at(total, first + before[used], 1)
-            np.add.at(total, first + width + after[used], 1)
-        for block in range(0, n_rows, BLOCK):
-            part = total[block * 2 * width : (block + BLOCK) * 2 * width]
-            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": [part.tobytes()]})
+        return _neighbours(batches, *shared.value, n_rows, width)
 
     def add_tasks(parts: pa.Table) -> pa.Table:
-        total = np.sum([np.frombuffer(part, np.int64) for part in parts["counts"].to_pylist()], axis=0)
+        total = np.sum([np.frombuffer(part, np.int32) for part in parts["counts"].to_pylist()], axis=0, dtype=np.int64)
         return pa.table({"block": parts["block"][:1], "result": [then(total.reshape(-1, 2, width)).astype(np.int64).tobytes()]})
 
     few = coded.select("codes").coalesce(max(1, sc.defaultParallelism))
@@ -231,11 +245,11 @@ def _other_words(coded: DataFrame, codes: Broadcast, classes: np.ndarray, transi
     between = (likely[:, None, : width - 1] + likely[: width - 1].T[None]).reshape(4 * width * width, width - 1)
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = _tokens(batch)
+        for run in _runs(batches, "codes"):
+            own = _tokens(run)
             before, after = marked[np.roll(own, 1)], marked[np.roll(own, -1)]
             beside = (before * 2 * width + after)[(own >= n_listed) & (own < end)]
-            yield pa.RecordBatch.from_pydict({"word": pc.list_flatten(_words(batch["text"])), "beside": pa.array(beside, pa.int32())})
+            yield pa.RecordBatch.from_pydict({"word": pc.list_flatten(_words(run["text"])), "beside": pa.array(beside, pa.int32())})
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros(width * width, np.int64)
@@ -284,8 +298,8 @@ def _pairs_of_others(coded: DataFrame, codes: Broadcast, others: DataFrame, widt
     n_listed, end = len(codes.value.listed), codes.value.end
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own, words = _tokens(batch), pc.list_flatten(_words(batch["text"]))
+        for run in _runs(batches, "codes"):
+            own, words = _tokens(run), pc.list_flatten(_words(run["text"]))
             other = np.flatnonzero((own >= n_listed) & (own < end))
             first = np.flatnonzero(np.diff(other) == 1)
             yield pa.RecordBatch.from_arrays([words.take(pa.array(first)), words.take(pa.array(first + 1))], ["word", "next_word"])

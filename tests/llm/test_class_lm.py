@@ -2,10 +2,12 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hopline.llm import class_lm
@@ -112,3 +114,28 @@ def test_tasks_without_rows_and_tables_without_words(spark):
         assert [(r.n_tokens, r.n_known) for r in found] == [(2, int(bool(train))), (1, int(bool(train)))]
         assert all(math.isfinite(r.score) and math.isfinite(r.base_score) for r in found)
     assert class_lm.score(docs_of(spark, ["x"]).limit(0), model).count() == 0
+
+
+def _neighbour_counts(texts):
+    """Counts of two words that take turns in every text: [row, side, class]."""
+    codes = np.r_[np.arange(1000) % 2, 2].astype(np.int32)
+    batch = pa.RecordBatch.from_pydict({"codes": [codes.tobytes()] * texts})
+    parts = class_lm._neighbours(iter([batch]), np.arange(3), np.arange(3), 3, 3)
+    return [np.frombuffer(part["counts"][0].as_py(), np.int32).reshape(3, 2, 3) for part in parts]
+
+
+def test_neighbours_are_counted_a_few_texts_at_a_time():
+    tracemalloc.start()
+    (counts,) = _neighbour_counts(10_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts.tolist() == [[[0, 4_990_000, 10_000], [0, 5_000_000, 0]], [[5_000_000, 0, 0], [4_990_000, 0, 10_000]], [[0, 10_000, 0], [10_000, 0, 0]]]
+    assert peak < 2**26
+
+
+def test_neighbour_counts_begin_anew_before_they_overflow(monkeypatch):
+    monkeypatch.setattr(class_lm, "FULL", 1_000_000)
+    parts = _neighbour_counts(3000)
+    assert len(parts) > 1 and all(part.sum() <= 2_000_000 for part in parts)
+    monkeypatch.undo()
+    assert np.array_equal(np.sum(parts, axis=0), _neighbour_counts(3000)[0])
