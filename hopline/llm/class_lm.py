@@ -79,6 +79,8 @@ class ClassModel:
 
 #: Bytes of text, or of its tokens' codes, that a task works on at once.
 RUN = 2**21
+#: Words whose counts a task holds before it passes them on.
+HELD = 100_000
 
 
 def _runs(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -88,6 +90,8 @@ def _runs(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[p
         cuts = np.flatnonzero(np.diff(size // RUN)) + 1
         for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
             yield batch.slice(start, stop - start)
+        # Python workers stay for later tasks, and with them memory that Arrow keeps at hand.
+        pa.default_memory_pool().release_unused()
 
 
 def _words(texts: pa.Array) -> pa.ListArray:
@@ -126,21 +130,23 @@ class Codes:
         return codes, ends, others
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """(word, n) over all texts, summed up within each task first."""
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(word, n) of a task's texts; a word may come again once its count was passed on."""
+    nothing = pa.table({"word": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
+    found = nothing
+    for run in _runs(batches):
+        counts = pc.value_counts(pc.list_flatten(_words(run["text"])))
+        new = pa.table({"word": counts.field("values").cast(pa.string()), "n": counts.field("counts")})
+        found = pa.concat_tables([found, new]).group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"])
+        if len(found) > HELD:
+            yield from found.to_batches()
+            found = nothing
+    yield from found.to_batches()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = pa.table({"word": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
-        for run in _runs(batches):
-            counts = pc.value_counts(pc.list_flatten(_words(run["text"])))
-            new = pa.table({"word": counts.field("values").cast(pa.string()), "n": counts.field("counts")})
-            found = pa.concat_tables([found, new]).group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"])
-            if len(found) > 500_000:
-                yield from found.to_batches()
-                found = found.slice(0, 0)
-        yield from found.to_batches()
 
-    return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """(word, n) over all texts, summed up within each task first."""
+    return texts.mapInArrow(_counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _coded(texts: DataFrame, codes: Broadcast) -> DataFrame:
@@ -162,7 +168,7 @@ def _tokens(batch: pa.RecordBatch) -> np.ndarray:
 
 
 #: Rows of neighbour counts that are added up together.
-BLOCK = 2**11
+BLOCK = 2**9
 #: Tokens that one table of 32-bit counts can take without an overflow.
 FULL = 2**31 - 1
 

@@ -5,6 +5,9 @@ import random
 import tracemalloc
 import zlib
 from collections import Counter
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -139,3 +142,39 @@ def test_neighbour_counts_begin_anew_before_they_overflow(monkeypatch):
     assert len(parts) > 1 and all(part.sum() <= 2_000_000 for part in parts)
     monkeypatch.undo()
     assert np.array_equal(np.sum(parts, axis=0), _neighbour_counts(3000)[0])
+
+
+def _word_batch(n):
+    """Texts of a thousand words each, in which no word comes twice."""
+    return pa.RecordBatch.from_pydict({"text": [" ".join(f"word-{i}" for i in range(j, j + 1000)) for j in range(0, n, 1000)]})
+
+
+def _own_memory():
+    """MB of this process that no file backs."""
+    status = Path("/proc/self/status").read_text().split()
+    return int(status[status.index("RssAnon:") + 1]) / 1e3
+
+
+def _kept_after_counting():
+    batch = _word_batch(450_000)
+    sum(map(len, class_lm._counted(iter([batch.slice(0, 1)]))))
+    before = _own_memory()
+    assert sum(map(len, class_lm._counted(iter([batch])))) == 450_000
+    return _own_memory() - before
+
+
+def test_a_worker_gives_back_memory_after_counting_words():
+    # A process of its own has no memory that other tests left.
+    with ProcessPoolExecutor(1, mp_context=get_context("spawn")) as worker:
+        assert worker.submit(_kept_after_counting).result() < 40
+
+
+def test_word_counts_passed_on_in_parts_are_whole(monkeypatch):
+    monkeypatch.setattr(class_lm, "HELD", 1000)
+    monkeypatch.setattr(class_lm, "RUN", 2**14)
+    found = Counter()
+    parts = list(class_lm._counted(iter([_word_batch(5000)] * 3)))
+    for part in parts:
+        for row in part.to_pylist():
+            found[row["word"]] += row["n"]
+    assert max(map(len, parts)) < 5000 and found == {f"word-{i}": 3 for i in range(5000)}
